@@ -47,3 +47,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
     ensure_utc(spark)
     return spark
+
+
+def checkpointed(df):
+    """Reliable checkpoint into the shared work folder, cutting the lineage."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
