@@ -46,7 +46,7 @@ def visibility_metres(value: str | Column) -> Column:
 def wind_category(speed: str | Column) -> Column:
     s = _col(speed)
     return (F.when(s.isNull(), "Unknown").when(s < 10, "Calm (<10kt)")
-            .when(s < 20, "Moderate (10-20kt)").otherwise("Strong (≥20kt)"))
+            .when(s < 20, "Moderate (10-20kt)").otherwise("Strong (>=20kt)"))
 
 
 def distance_band_index(distance: str | Column, width: int = 500) -> Column:

@@ -213,3 +213,19 @@ def top_k_frequent(df: DataFrame, column: str, k: int, sentinels: bool = True) -
     top = counts.orderBy(F.col("n").desc(), F.col("value").asc()).limit(k)
     w = Window.orderBy(F.col("n").desc(), F.col("value").asc())
     return top.select(F.row_number().over(w).alias("rank"), "value", "n")
+
+
+def grouped_histogram(long: DataFrame, keys: Sequence[str], value: str = "value", bins: int = 50) -> DataFrame:
+    """Equal-width histogram of ``value`` per group, each on its own [min, max]; the last bin is closed."""
+    v = long.where(F.col(value).isNotNull() & ~F.isnan(value))
+    rng = v.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
+    idx = F.when(width == 0, F.lit(1)).otherwise(
+        F.least(F.floor((F.col(value) - F.col("_lo")) / width).cast("int") + 1, F.lit(bins)))
+    counts = v.join(F.broadcast(rng), list(keys)).groupBy(*keys, idx.alias("bin")).agg(F.count("*").alias("n"))
+    grid = rng.select(*keys, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    out = grid.join(counts, [*keys, "bin"], "left")
+    w = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
+    return out.select(*keys, "bin", (F.col("_lo") + (F.col("bin") - 1) * w).alias("lower"),
+                      F.when(F.col("bin") == bins, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * w).alias("upper"),
+                      F.coalesce("n", F.lit(0)).cast("long").alias("n"))
