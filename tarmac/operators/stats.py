@@ -181,28 +181,28 @@ def box_stats(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame:
 # ---------------------------------------------------------------- correlations
 
 def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every ordered pair (a, b) of columns: pairwise n and Pearson correlation, in one aggregation."""
+    """Every ordered pair (a, b) of columns: pairwise n and Pearson correlation.
+
+    Each row is expanded in-task into one (pair, x, y) row per unordered pair,
+    and a grouped aggregation over the pair index (partial before the shuffle,
+    so only one row per pair and task crosses the network) computes the
+    co-moments over rows where both values are present. A single aggregation
+    with hundreds of buffers would exceed the code generator's field limit.
+    """
+    spark = df.sparkSession
     vals = {c: as_double(df, c) for c in columns}
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            pairs.append((a, b))
-            j = len(pairs) - 1
-            aggs.append(F.regr_count(vals[b], vals[a]).alias(f"_n{j}"))
-            aggs.append(safe_corr(vals[a], vals[b]).alias(f"_r{j}"))
-    row = df.agg(*aggs)
-    structs = []
-    for j, (a, b) in enumerate(pairs):
-        r = F.when(F.col(f"_n{j}") >= 2, F.col(f"_r{j}"))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                F.col(f"_n{j}").cast("long").alias("n"), r.alias("correlation")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"),
-                                    F.col(f"_n{j}").cast("long").alias("n"), r.alias("correlation")))
-    return row.select(_long_rows(structs))
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(j).alias("pair"), vals[a].alias("x"), vals[b].alias("y")) for j, (a, b) in enumerate(pairs)])))
+    g = long.groupBy("pair").agg(F.regr_count("y", "x").alias("n"), safe_corr(F.col("x"), F.col("y")).alias("r"))
+    names = spark.createDataFrame([(j, a, b) for j, (a, b) in enumerate(pairs)], "pair int, a string, b string")
+    j = names.join(g, "pair", "left").select(
+        "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.when(F.col("n") >= 2, F.when(F.col("a") == F.col("b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(
+            F.col("r"))).alias("correlation"))
+    mirrored = j.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "correlation")
+    return j.unionByName(mirrored).select(F.col("a").alias("column_a"), F.col("b").alias("column_b"), "n",
+                                          "correlation")
 
 
 def top_k_frequent(df: DataFrame, column: str, k: int, sentinels: bool = True) -> DataFrame:

@@ -185,3 +185,41 @@ def congestion_features(spark: SparkSession, root: str, hub: str = config.HUB) -
     return feats.select("flight_leg_key", "fl_sibt", "fl_block_delay_min", "fl_touchdown_delay_min",
                         "tma_arrivals_10min", *FOREST_FEATURES, "tma_arrivals_hour_avg", "tma_arrivals_normalized",
                         "traffic_x_wave", "traffic_x_spacing")
+
+
+# Reference SQL (DuckDB): movements per airport, direction and 15-minute bin over each airport's span.
+TRAFFIC_PER_BIN_SQL = r"""
+WITH mv AS (
+  SELECT ActualArrivalAirport AS airport, 'arrival' AS direction,
+         to_timestamp(floor(epoch(SIBT) / 900) * 900) AS bin_start, FlightLegUtcId AS leg
+  FROM legs WHERE SIBT IS NOT NULL AND ActualArrivalAirport IS NOT NULL
+  UNION ALL
+  SELECT DepartureAirport, 'departure', to_timestamp(floor(epoch(SOBT) / 900) * 900), FlightLegUtcId
+  FROM legs WHERE SOBT IS NOT NULL AND DepartureAirport IS NOT NULL
+), counts AS (
+  SELECT airport, direction, bin_start, count(DISTINCT leg) AS n FROM mv GROUP BY ALL
+), spans AS (
+  SELECT airport, min(bin_start) AS lo, max(bin_start) AS hi FROM counts GROUP BY airport
+), grid AS (
+  SELECT airport, d.direction, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS bin_start
+  FROM spans, (VALUES ('arrival'), ('departure')) d(direction)
+)
+SELECT g.airport, g.direction, g.bin_start, coalesce(c.n, 0) AS n
+FROM grid g LEFT JOIN counts c USING (airport, direction, bin_start)
+"""
+
+# Reference SQL (DuckDB): wave size and same-city-pair traffic of each hub arrival.
+ARRIVAL_WAVE_COUNTS_SQL = r"""
+WITH arr AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY FlightLegUtcId
+                                 ORDER BY AIBT DESC NULLS LAST, AOBT DESC NULLS LAST, ATDT DESC NULLS LAST) AS rn
+    FROM legs WHERE ActualArrivalAirport = 'LHI' AND SIBT IS NOT NULL) WHERE rn = 1
+), b AS (SELECT FlightLegUtcId, CityPair, to_timestamp(floor(epoch(SIBT) / 900) * 900) AS bin_start FROM arr)
+SELECT x.FlightLegUtcId AS flight_leg_key, x.bin_start,
+       (SELECT count(*) FROM b y WHERE y.bin_start = x.bin_start) AS wave_size,
+       CASE WHEN x.CityPair IS NULL THEN NULL
+            ELSE (SELECT count(*) FROM b y WHERE y.bin_start = x.bin_start AND y.CityPair = x.CityPair) END
+         AS direction_traffic
+FROM b x
+"""

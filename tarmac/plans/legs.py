@@ -227,3 +227,25 @@ def period_counts(spark: SparkSession, root: str,
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("period"), F.col(f"_p{i}").cast("long").alias("n"))
         for i, (name, _, _) in enumerate(periods)])))
+
+
+# Reference SQL (DuckDB): keys occurring more than once, with row and distinct-row counts.
+DUPLICATE_LEG_AUDIT_SQL = r"""
+WITH c AS (SELECT FlightLegUtcId, count(*) AS rows FROM legs GROUP BY 1 HAVING count(*) > 1),
+d AS (SELECT FlightLegUtcId, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM legs) GROUP BY 1)
+SELECT c.FlightLegUtcId AS flight_leg_key, rows, distinct_rows FROM c JOIN d USING (FlightLegUtcId)
+"""
+
+# Reference SQL (DuckDB): legs and share without a plan per owner, over deduplicated legs.
+MISSING_PLAN_BY_OWNER_SQL = r"""
+WITH l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY FlightLegUtcId
+      ORDER BY AIBT DESC NULLS LAST, AOBT DESC NULLS LAST, ATDT DESC NULLS LAST) AS rn FROM legs) WHERE rn = 1
+)
+SELECT CASE WHEN AircraftOwner IN ('NULL', 'None', 'NaN') OR regexp_full_match(AircraftOwner, '\s*') THEN NULL
+            ELSE AircraftOwner END AS owner,
+       count(*) AS legs,
+       100.0 * (1 - avg(CASE WHEN EXISTS (SELECT 1 FROM plans p WHERE p.FlightLegUtcLegId = l.FlightLegUtcLegId)
+                             THEN 1.0 ELSE 0.0 END)) AS pct_missing
+FROM l GROUP BY 1
+"""

@@ -189,3 +189,17 @@ def congestion_importance(spark: SparkSession, root: str, seed: int = 42) -> Dat
     out = spark.createDataFrame([(c, float(v)) for c, v in zip(cols, imp)], "feature string, importance double")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return out.select(F.row_number().over(w).alias("rank"), "feature", "importance")
+
+
+# Reference SQL (DuckDB): touchdown delay class balance per split and overall.
+DELAY_CLASS_BALANCE_SQL = r"""
+WITH s AS (
+  SELECT CASE WHEN date_sub('minute', EstimatedTouchDownTimeUtc, ActualTouchDownTimeUtc) > 0 THEN 1 ELSE 0 END AS label,
+         CASE WHEN month(HeadStationDepartureDateUtc) <= 10 THEN 'train'
+              WHEN month(HeadStationDepartureDateUtc) = 11 THEN 'validation' ELSE 'test' END AS split
+  FROM flight_schedule WHERE EstimatedTouchDownTimeUtc IS NOT NULL AND ActualTouchDownTimeUtc IS NOT NULL
+)
+SELECT split, count(*) AS n, sum(label) AS positives, sum(label) / count(*) AS rate FROM s GROUP BY split
+UNION ALL
+SELECT 'all', count(*), sum(label), sum(label) / count(*) FROM s
+"""

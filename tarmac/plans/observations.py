@@ -298,3 +298,14 @@ SELECT fl.flight_key_id, pick.metar AS report, pick.valid AS obs_timestamp,
        CASE WHEN pick.flight_key_id IS NULL THEN 0 ELSE 1 END AS has_report
 FROM fl LEFT JOIN pick USING (flight_key_id)
 """
+
+# Reference SQL for the archive station ranges.
+ARCHIVE_STATION_RANGES_SQL = r"""
+WITH a AS (
+  SELECT station, CAST(strptime(valid, '%Y-%m-%d %H:%M') AS TIMESTAMPTZ) AS t FROM station_archive
+  WHERE regexp_full_match(valid, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}') AND try_strptime(valid, '%Y-%m-%d %H:%M') IS NOT NULL
+)
+SELECT station, min(t) AS first_time, max(t) AS last_time, count(*) AS rows FROM a GROUP BY station
+UNION ALL
+SELECT NULL, min(t), max(t), count(*) FROM a HAVING count(*) > 0
+"""
