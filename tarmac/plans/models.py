@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from tarmac.operators.metrics import auc_and_average_precision, classification_report, confusion_matrix
 from tarmac.plans.cleaning import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from tarmac.plans.congestion import FOREST_FEATURES
-from tarmac.session import work_dir
+from tarmac.session import source_folder, work_dir
 from tarmac.sources.tables import table
 
 LABEL = "touchdown_delayed"
@@ -103,14 +103,14 @@ def _training(spark: SparkSession, root: str) -> DataFrame:
     return training_table(spark, root)
 
 
-def model_path(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/delay_classifier"
+def model_path(spark: SparkSession, root: str) -> str:
+    return source_folder(spark, "delay_classifier", root)
 
 
 def fit_and_save(spark: SparkSession, root: str):
     training = _training(spark, root)
     model, numeric, categorical = train_delay_classifier(training)
-    model.write().overwrite().save(model_path(spark))
+    model.write().overwrite().save(model_path(spark, root))
     return model, training
 
 
@@ -126,9 +126,9 @@ def delay_classifier_training(spark: SparkSession, root: str) -> DataFrame:
 
 def load_or_fit(spark: SparkSession, root: str):
     from tarmac.sources.store import _exists
-    if _exists(spark, model_path(spark)):
+    if _exists(spark, model_path(spark, root)):
         from tarmac.plans.cleaning import training_table
-        return PipelineModel.load(model_path(spark)), training_table(spark, root)
+        return PipelineModel.load(model_path(spark, root)), training_table(spark, root)
     return fit_and_save(spark, root)
 
 
@@ -154,7 +154,7 @@ def delay_feature_importance(spark: SparkSession, root: str, k: int = 25) -> Dat
     gain = gbt.featureImportances.toArray().tolist()
     gains = spark.createDataFrame([(names[i], float(v)) for i, v in enumerate(gain) if v > 0],
                                   "feature string, value double")
-    stage_dirs = f"{model_path(spark)}/stages"
+    stage_dirs = f"{model_path(spark, root)}/stages"
     jvm = spark.sparkContext._jvm
     fs_path = jvm.org.apache.hadoop.fs.Path(stage_dirs)
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

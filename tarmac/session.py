@@ -54,3 +54,16 @@ def checkpointed(df):
     """Reliable checkpoint into the shared work folder, cutting the lineage."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def source_folder(spark: SparkSession, name: str, root: str) -> str:
+    """A folder under the work folder for state that belongs to one source folder.
+
+    Stateful outputs (stream checkpoints, the incremental store) must not be
+    shared between different inputs, so the folder name carries a digest of
+    the source path.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/{name}/{tag}"

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from tarmac import config
 from tarmac.plans.observations import clean_archive, valid_airports
-from tarmac.session import checkpointed, work_dir
+from tarmac.session import checkpointed, source_folder
 from tarmac.sources.tables import table
 
 MANIFEST_SCHEMA = "station string, range_start timestamp, range_end timestamp, range_id string, written_at timestamp"
@@ -87,6 +87,6 @@ def read_station_store(spark: SparkSession, store: str) -> DataFrame:
 
 def station_store_refresh(spark: SparkSession, root: str, store: str | None = None, force: bool = False,
                           as_of: dt.datetime = config.AS_OF) -> DataFrame:
-    store = store or f"{work_dir(spark)}/station_store"
+    store = store or source_folder(spark, "station_store", root)
     ranges = station_ranges(table(spark, root, "flight_schedule"), table(spark, root, "airports"), as_of)
     return refresh_station_store(spark, ranges, table(spark, root, "station_archive"), store, force)
