@@ -18,7 +18,7 @@ from tarmac import config
 from tarmac.functions.timecols import bin_index, fractional_minutes
 from tarmac.operators import traffic
 from tarmac.operators.stats import dedupe_by_key, safe_corr
-from tarmac.plans.legs import latest_actuals_order
+from tarmac.plans.legs import LEG_ORDER_SQL, latest_actuals_order
 from tarmac.sources.tables import table
 
 ROLLING_WINDOWS = (10, 20, 30, 45, 60, 75, 90, 120)
@@ -58,7 +58,7 @@ def sparse_arrival_traffic(spark: SparkSession, root: str) -> DataFrame:
 def hub_arrivals(legs: DataFrame, hub: str = config.HUB, order=None) -> DataFrame:
     """One row per leg key arriving at the hub with a scheduled in-block time."""
     a = legs.where((F.col("ActualArrivalAirport") == hub) & F.col("SIBT").isNotNull())
-    return dedupe_by_key(a, "FlightLegUtcId", order or latest_actuals_order())
+    return dedupe_by_key(a, "FlightLegUtcId", order or latest_actuals_order(legs.columns))
 
 
 def wave_counts(arr: DataFrame) -> DataFrame:
@@ -212,8 +212,7 @@ FROM grid g LEFT JOIN counts c USING (airport, direction, bin_start)
 ARRIVAL_WAVE_COUNTS_SQL = r"""
 WITH arr AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY FlightLegUtcId
-                                 ORDER BY AIBT DESC NULLS LAST, AOBT DESC NULLS LAST, ATDT DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY FlightLegUtcId ORDER BY """ + LEG_ORDER_SQL + r""") AS rn
     FROM legs WHERE ActualArrivalAirport = 'LHI' AND SIBT IS NOT NULL) WHERE rn = 1
 ), b AS (SELECT FlightLegUtcId, CityPair, to_timestamp(floor(epoch(SIBT) / 900) * 900) AS bin_start FROM arr)
 SELECT x.FlightLegUtcId AS flight_leg_key, x.bin_start,

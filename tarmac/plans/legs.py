@@ -7,6 +7,7 @@ FlightLegUtcId, preferring the most recently updated actual times.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from tarmac.functions.weathercols import distance_band_index, distance_band_labe
 from tarmac.operators import stats
 from tarmac.sources.tables import require_columns, table
 
+_log = logging.getLogger(__name__)
+
 # Duration and delay columns of a leg, in minutes.
 DELAY_COLUMNS = (
     "ActualTaxiOutDuration", "ActualTaxiInDuration", "DepartureDelayDifference", "BlockDelayDifference",
@@ -36,15 +39,29 @@ DEFAULT_TREND_FEATURES = ("DepartureDelayDifference", "ActualTaxiOutDuration", "
                           "GreatCircleDistance")
 
 
-def latest_actuals_order() -> list:
-    """Most recently updated actual times first, nulls last."""
-    return [F.col("AIBT").desc_nulls_last(), F.col("AOBT").desc_nulls_last(), F.col("ATDT").desc_nulls_last()]
+# Columns of the legs table after the three actual times, in the order they break remaining ties.
+TIE_BREAK_COLUMNS = (
+    "FlightLegUtcLegId", "ActualArrivalAirport", "AIBT", "ArrivalDelayDifference", "DepartureDelayDifference",
+    "BlockDelayDifference", "ActualBlockTimeUtc", "ActualTaxiOutDuration", "ActualTaxiInDuration",
+    "ActualTripDuration", "FlightPlanVersion", "IsDiverted", "AircraftRegistration", "ArrivalRunway",
+)
+
+
+# The same order as SQL text, for the reference queries.
+LEG_ORDER_SQL = "AIBT DESC NULLS LAST, AOBT DESC NULLS LAST, ATDT DESC NULLS LAST, " + ", ".join(
+    f"{c} ASC NULLS LAST" for c in TIE_BREAK_COLUMNS)
+
+
+def latest_actuals_order(columns: Sequence[str] = ()) -> list:
+    """Most recently updated actual times first, nulls last; then fixed tie-breakers present in ``columns``."""
+    order = [F.col("AIBT").desc_nulls_last(), F.col("AOBT").desc_nulls_last(), F.col("ATDT").desc_nulls_last()]
+    return order + [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS if c in columns]
 
 
 def dedupe_legs(legs: DataFrame) -> DataFrame:
     """One row per FlightLegUtcId: latest AIBT, then AOBT, then ATDT, nulls last."""
     require_columns(legs, ["FlightLegUtcId", "AIBT", "AOBT", "ATDT"], "legs")
-    return stats.dedupe_by_key(legs, "FlightLegUtcId", latest_actuals_order())
+    return stats.dedupe_by_key(legs, "FlightLegUtcId", latest_actuals_order(legs.columns))
 
 
 def dedupe_legs_observed(legs: DataFrame) -> tuple[DataFrame, Observation, Observation]:
@@ -69,8 +86,11 @@ def deduped_legs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leg_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    """All legs columns, one row per leg key."""
-    return deduped_legs(spark, root)
+    """All legs columns, one row per leg key; logs how many rows were removed."""
+    legs = table(spark, root, "legs")
+    counts = legs.agg(F.count("*").alias("rows"), F.countDistinct("FlightLegUtcId").alias("keys")).first()
+    _log.info("leg_dedupe removes %d of %d rows", counts["rows"] - counts["keys"], counts["rows"])
+    return dedupe_legs(legs)
 
 
 def duplicate_leg_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +260,7 @@ SELECT c.FlightLegUtcId AS flight_leg_key, rows, distinct_rows FROM c JOIN d USI
 MISSING_PLAN_BY_OWNER_SQL = r"""
 WITH l AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY FlightLegUtcId
-      ORDER BY AIBT DESC NULLS LAST, AOBT DESC NULLS LAST, ATDT DESC NULLS LAST) AS rn FROM legs) WHERE rn = 1
+      ORDER BY """ + LEG_ORDER_SQL + r""") AS rn FROM legs) WHERE rn = 1
 )
 SELECT CASE WHEN AircraftOwner IN ('NULL', 'None', 'NaN') OR regexp_full_match(AircraftOwner, '\s*') THEN NULL
             ELSE AircraftOwner END AS owner,
@@ -249,3 +269,77 @@ SELECT CASE WHEN AircraftOwner IN ('NULL', 'None', 'NaN') OR regexp_full_match(A
                              THEN 1.0 ELSE 0.0 END)) AS pct_missing
 FROM l GROUP BY 1
 """
+
+# Deduplicated legs for the reference SQL below: latest AIBT, then AOBT, then ATDT.
+LEGS_DEDUPED_CTE = r"""
+WITH d AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY FlightLegUtcId
+                                 ORDER BY """ + LEG_ORDER_SQL + """) AS rn
+    FROM legs) WHERE rn = 1
+)
+"""
+
+# Reference SQL (DuckDB): summary statistics of the delay and duration columns.
+DELAY_SUMMARY_STATS_SQL = LEGS_DEDUPED_CTE + "\n UNION ALL \n".join(
+    f"""SELECT '{c}' AS "column", count({c}) AS count, avg({c}) AS mean,
+       CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, min({c})::DOUBLE AS min,
+       quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q75,
+       max({c})::DOUBLE AS max FROM d""" for c in DELAY_COLUMNS)
+
+# Reference SQL (DuckDB): legs per 500 nm band from the first band to the largest distance's band.
+DISTANCE_BAND_COUNTS_SQL = LEGS_DEDUPED_CTE + r"""
+, b AS (SELECT CAST(greatest(ceil(GreatCircleDistance / 500) - 1, 0) AS INT) AS band_index
+        FROM d WHERE GreatCircleDistance >= 0)
+SELECT i AS band_index, format('{}-{} nm', i * 500, (i + 1) * 500) AS band,
+       (SELECT count(*) FROM b WHERE b.band_index = i) AS n
+FROM (SELECT unnest(range(0, (SELECT max(band_index) FROM b) + 1)) AS i)
+"""
+
+# Reference SQL (DuckDB): the ten routes with the highest mean arrival delay.
+ROUTE_DELAY_RANKING_SQL = LEGS_DEDUPED_CTE + r"""
+, r AS (SELECT DepartureAirport AS origin, ActualArrivalAirport AS destination, count(*) AS legs,
+               avg(ArrivalDelayDifference) AS mean_delay
+        FROM d WHERE ArrivalDelayDifference IS NOT NULL AND DepartureAirport IS NOT NULL
+          AND ActualArrivalAirport IS NOT NULL GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY mean_delay DESC, legs DESC, origin, destination) AS rank, * FROM r
+ORDER BY rank LIMIT 10
+"""
+
+# Reference SQL (DuckDB): the fifteen commonest origins, sentinel text excluded.
+FREQUENT_CATEGORIES_SQL = LEGS_DEDUPED_CTE + r"""
+, v AS (SELECT DepartureAirport AS value FROM d
+        WHERE DepartureAirport IS NOT NULL AND DepartureAirport NOT IN ('NULL', 'None', 'NaN')
+          AND NOT regexp_full_match(DepartureAirport, '\s*'))
+SELECT row_number() OVER (ORDER BY count(*) DESC, value) AS rank, value, count(*) AS n
+FROM v GROUP BY value ORDER BY rank LIMIT 15
+"""
+
+# Reference SQL (DuckDB): legs per default departure-date period.
+PERIOD_COUNTS_SQL = LEGS_DEDUPED_CTE + "\n UNION ALL \n".join(
+    f"SELECT '{name}' AS period, count(*) FILTER (WHERE HeadStationDepartureDateUtc BETWEEN DATE '{s}' AND DATE '{e}')"
+    f" AS n FROM d" for name, s, e in DEFAULT_PERIODS)
+
+# Reference SQL (DuckDB): least-squares lines of arrival delay after listwise deletion.
+DELAY_TREND_LINES_SQL = LEGS_DEDUPED_CTE + r"""
+, l AS (SELECT * FROM d WHERE ArrivalDelayDifference IS NOT NULL AND DepartureDelayDifference IS NOT NULL
+          AND ActualTaxiOutDuration IS NOT NULL AND ActualTaxiInDuration IS NOT NULL AND GreatCircleDistance IS NOT NULL)
+""" + "\n UNION ALL \n".join(
+    f"""SELECT '{f}' AS feature, count(*) AS n,
+       CASE WHEN count(*) > 10 THEN regr_slope(ArrivalDelayDifference, {f}) END AS slope,
+       CASE WHEN count(*) > 10 THEN regr_intercept(ArrivalDelayDifference, {f}) END AS intercept,
+       CASE WHEN var_pop({f}) > 0 AND var_pop(ArrivalDelayDifference) > 0
+            THEN corr({f}, ArrivalDelayDifference) END AS r FROM l""" for f in DEFAULT_TREND_FEATURES)
+
+# Reference SQL (DuckDB): box statistics of block delay per origin.
+DELAY_BOX_STATS_SQL = LEGS_DEDUPED_CTE + r"""
+, v AS (SELECT DepartureAirport AS "group", CAST(BlockDelayDifference AS DOUBLE) AS v FROM d
+        WHERE DepartureAirport IS NOT NULL AND BlockDelayDifference IS NOT NULL)
+, q AS (SELECT "group", count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+               quantile_cont(v, 0.75) AS q3 FROM v GROUP BY 1)
+, w AS (SELECT q.*, (SELECT min(v) FROM v x WHERE x."group" = q."group" AND x.v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+               (SELECT max(v) FROM v x WHERE x."group" = q."group" AND x.v <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+        FROM q)
+SELECT w.*, (SELECT count(*) FROM v x WHERE x."group" = w."group"
+              AND (x.v < w.whisker_low OR x.v > w.whisker_high)) AS outliers FROM w
+"""

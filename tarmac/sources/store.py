@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tarmac import config
-from tarmac.plans.observations import clean_archive, valid_airports
+from tarmac.plans.observations import valid_airports
 from tarmac.session import checkpointed, source_folder
-from tarmac.sources.tables import table
+from tarmac.sources.tables import parse_archive_valid, table
 
 MANIFEST_SCHEMA = "station string, range_start timestamp, range_end timestamp, range_id string, written_at timestamp"
 
@@ -66,7 +66,9 @@ def refresh_station_store(spark: SparkSession, ranges: DataFrame, archive: DataF
                                             ["station", "range_start", "range_end", "range_id"], "left_anti")
     todo = checkpointed(todo)
     if todo.limit(1).count() > 0:
-        rows = clean_archive(archive).join(F.broadcast(todo), "station", "inner").where(
+        parsed = archive.select("station", parse_archive_valid("valid").alias("valid"), "metar").where(
+            F.col("valid").isNotNull()).distinct()
+        rows = parsed.join(F.broadcast(todo), "station", "inner").where(
             (F.col("valid") >= F.col("range_start")) & (F.col("valid") < F.col("range_end")))
         (rows.select("station", "range_id", F.to_date("valid").alias("date"), "valid", "metar")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

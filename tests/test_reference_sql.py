@@ -25,3 +25,21 @@ def test_query_equals_reference_sql(spark, data_root, job, sql, key, folder):
     got = job(spark, root).toPandas()
     want = duck(root, sql)
     assert_frames_equal(got, want, key)
+
+
+LEG_CASES = [
+    (legs.delay_summary_stats, legs.DELAY_SUMMARY_STATS_SQL, ["column"]),
+    (legs.distance_band_counts, legs.DISTANCE_BAND_COUNTS_SQL, ["band_index"]),
+    (legs.route_delay_ranking, legs.ROUTE_DELAY_RANKING_SQL, ["rank"]),
+    (legs.frequent_categories, legs.FREQUENT_CATEGORIES_SQL, ["rank"]),
+    (legs.period_counts, legs.PERIOD_COUNTS_SQL, ["period"]),
+    (legs.delay_trend_lines, legs.DELAY_TREND_LINES_SQL, ["feature"]),
+    (legs.delay_box_stats, legs.DELAY_BOX_STATS_SQL, ["group"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,key", LEG_CASES, ids=[c[0].__name__ for c in LEG_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_leg_query_equals_reference_sql(spark, data_root, job, sql, key, folder):
+    root = f"{data_root}/{folder}"
+    assert_frames_equal(job(spark, root).toPandas(), duck(root, sql), key)
