@@ -222,3 +222,61 @@ SELECT x.FlightLegUtcId AS flight_leg_key, x.bin_start,
          AS direction_traffic
 FROM b x
 """
+
+_HUB_ARRIVALS_CTE = r"""
+hub_arr AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY FlightLegUtcId ORDER BY """ + LEG_ORDER_SQL + r""") AS rn
+    FROM legs WHERE ActualArrivalAirport = 'LHI' AND SIBT IS NOT NULL) WHERE rn = 1
+)"""
+
+# Reference SQL (DuckDB): look-back sums over the hub's dense bin series, current bin excluded.
+ROLLING_HUB_TRAFFIC_SQL = "WITH t AS (" + TRAFFIC_PER_BIN_SQL + ")\nSELECT direction, bin_start, n, " + ", ".join(
+    f"sum(n) OVER (PARTITION BY direction ORDER BY bin_start ROWS BETWEEN {-(-w // 15)} PRECEDING AND 1 PRECEDING)"
+    f" AS prev_{w}" for w in ROLLING_WINDOWS) + "\nFROM t WHERE airport = 'LHI'"
+
+# Reference SQL (DuckDB): arrivals in the four previous non-empty bins per airport.
+SPARSE_ARRIVAL_TRAFFIC_SQL = r"""
+WITH c AS (
+  SELECT ActualArrivalAirport AS airport, to_timestamp(floor(epoch(SIBT) / 900) * 900) AS bin_start,
+         count(DISTINCT FlightLegUtcId) AS n
+  FROM legs WHERE SIBT IS NOT NULL AND ActualArrivalAirport IS NOT NULL GROUP BY ALL
+)
+SELECT airport, bin_start, n,
+       coalesce(sum(n) OVER (PARTITION BY airport ORDER BY bin_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING), 0)
+         AS prev4
+FROM c
+"""
+
+# Reference SQL (DuckDB): minutes since the previous scheduled hub arrival, clipped.
+ARRIVAL_SPACING_SQL = "WITH " + _HUB_ARRIVALS_CTE + r""",
+g AS (
+  SELECT FlightLegUtcId AS flight_leg_key, SIBT AS sibt,
+         (epoch(SIBT) - epoch(lag(SIBT) OVER (ORDER BY SIBT, FlightLegUtcId))) / 60.0 AS gap
+  FROM hub_arr
+)
+SELECT flight_leg_key, sibt,
+       CASE WHEN gap IS NULL THEN NULL ELSE least(greatest(CASE WHEN gap = 0 THEN 0.1 ELSE gap END, 0), 180) END
+         AS spacing_min
+FROM g
+"""
+
+# Reference SQL (DuckDB): preceding 90-minute arrivals over all hub arrivals of the same hour of day.
+HOURLY_NORMALIZED_TRAFFIC_SQL = "WITH r AS (" + ROLLING_HUB_TRAFFIC_SQL + "), " + _HUB_ARRIVALS_CTE + r""",
+h AS (SELECT hour(SIBT) AS hr, count(*) AS hour_total FROM hub_arr GROUP BY 1)
+SELECT a.FlightLegUtcId AS flight_leg_key, r.prev_90, h.hour_total, r.prev_90 / h.hour_total AS ratio
+FROM hub_arr a
+LEFT JOIN r ON r.direction = 'arrival' AND r.bin_start = to_timestamp(floor(epoch(a.SIBT) / 900) * 900)
+LEFT JOIN h ON h.hr = hour(a.SIBT)
+"""
+
+# Reference SQL (DuckDB): arrivals landing in the actual bin minus arrivals scheduled in the planned bin.
+PLANNED_VS_ACTUAL_TRAFFIC_SQL = "WITH " + _HUB_ARRIVALS_CTE + r""",
+b AS (SELECT FlightLegUtcId, floor(epoch(SIBT) / 900) AS pb, floor(epoch(AIBT) / 900) AS ab FROM hub_arr)
+SELECT x.FlightLegUtcId AS flight_leg_key,
+       CASE WHEN x.ab IS NULL THEN NULL ELSE (SELECT count(*) FROM b y WHERE y.ab = x.ab) END AS actual_n,
+       (SELECT count(*) FROM b y WHERE y.pb = x.pb) AS planned_n,
+       CASE WHEN x.ab IS NULL THEN NULL
+            ELSE (SELECT count(*) FROM b y WHERE y.ab = x.ab) - (SELECT count(*) FROM b y WHERE y.pb = x.pb) END AS diff
+FROM b x
+"""

@@ -309,3 +309,19 @@ SELECT station, min(t) AS first_time, max(t) AS last_time, count(*) AS rows FROM
 UNION ALL
 SELECT NULL, min(t), max(t), count(*) FROM a HAVING count(*) > 0
 """
+
+# Reference SQL for the exploded primary feed.
+PRIMARY_OBSERVATION_TABLE_SQL = r"""
+WITH obs AS (
+  SELECT sw.airport, u.e.value AS report, u.e.timestamp AS ingest_time,
+         nullif(regexp_extract(u.e.value, '\w{4}\s+(\d{6})\s', 1), '') AS token
+  FROM station_weather sw, unnest(sw.actual_metar__message) AS u(e)
+)
+SELECT airport, report, token, ingest_time,
+       (CASE WHEN CAST(substr(token, 1, 2) AS INT) > day(ingest_time) + 1
+             THEN date_trunc('month', ingest_time) - INTERVAL 1 MONTH
+             ELSE date_trunc('month', ingest_time) END)
+       + to_days(CAST(substr(token, 1, 2) AS INT) - 1) + to_hours(CAST(substr(token, 3, 2) AS INT))
+       + to_minutes(CAST(substr(token, 5, 2) AS INT)) AS obs_time
+FROM obs WHERE token IS NOT NULL
+"""

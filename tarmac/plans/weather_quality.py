@@ -223,3 +223,41 @@ def weather_dataset_snapshot(spark: SparkSession, root: str, version: str = "v1"
 
 def snapshot_metadata_json(row) -> str:
     return json.dumps({k: str(v) for k, v in row.asDict().items()})
+
+
+def _with_primary_match(tail: str) -> str:
+    from tarmac.plans.observations import PRIMARY_OBSERVATION_MATCH_SQL
+    return "WITH m AS (" + PRIMARY_OBSERVATION_MATCH_SQL + ")\n" + tail
+
+
+# Reference SQL (DuckDB): share of flights whose T0 and T30 primary reports are the same text.
+SAME_REPORT_RATE_SQL = _with_primary_match(r"""
+SELECT count(DISTINCT flight_key_id) AS flights,
+       count(*) FILTER (WHERE t0_report IS NOT NULL AND t30_report IS NOT NULL AND t0_report = t30_report) AS equal,
+       CAST(count(*) FILTER (WHERE t0_report IS NOT NULL AND t30_report IS NOT NULL AND t0_report = t30_report) AS DOUBLE)
+         / nullif(count(DISTINCT flight_key_id), 0) AS rate
+FROM m
+""")
+
+# Reference SQL (DuckDB): airports with the largest share of flights without a T0 report.
+MISSING_WEATHER_BY_AIRPORT_SQL = _with_primary_match(r"""
+, a AS (
+  SELECT s.ArrivalAirport AS airport, count(*) AS flights, count(*) FILTER (WHERE m.has_t0_report = 1) AS available
+  FROM m LEFT JOIN flight_schedule s ON s.FlightLegUtcId = m.flight_key_id GROUP BY 1
+)
+SELECT airport, flights, available, 1 - available / flights AS missing_share FROM a WHERE flights >= 50
+ORDER BY missing_share DESC, airport LIMIT 20
+""")
+
+# Reference SQL (DuckDB): touchdown delay of hub arrivals by clear or other weather at T0.
+DELAY_BY_CAVOK_SQL = _with_primary_match(r"""
+, h AS (
+  SELECT CASE WHEN m.t0_report IS NULL THEN 'unknown'
+              WHEN regexp_matches(m.t0_report, '(?i)\bCAVOK\b') THEN 'clear' ELSE 'other' END AS "group",
+         date_sub('minute', s.EstimatedTouchDownTimeUtc, s.ActualTouchDownTimeUtc) AS d
+  FROM m JOIN flight_schedule s ON s.FlightLegUtcId = m.flight_key_id WHERE s.ArrivalAirport = 'LHI'
+)
+SELECT "group", count(*) AS n, count(*) / sum(count(*)) OVER () AS share, avg(d) AS mean_delay,
+       CAST(count(*) FILTER (WHERE d > 0) AS DOUBLE) / nullif(count(d), 0) AS positive_share
+FROM h GROUP BY 1
+""")

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_frames_equal, duck
-from tarmac.plans import congestion, extracts, legs, models, observations
+from tarmac.plans import congestion, extracts, forecasts, legs, models, observations, weather_quality
 
 CASES = [
     (observations.archive_station_ranges, observations.ARCHIVE_STATION_RANGES_SQL, ["station"]),
@@ -43,3 +43,27 @@ LEG_CASES = [
 def test_leg_query_equals_reference_sql(spark, data_root, job, sql, key, folder):
     root = f"{data_root}/{folder}"
     assert_frames_equal(job(spark, root).toPandas(), duck(root, sql), key)
+
+
+MORE_CASES = [
+    (congestion.rolling_hub_traffic, congestion.ROLLING_HUB_TRAFFIC_SQL, ["direction", "bin_start"]),
+    (congestion.sparse_arrival_traffic, congestion.SPARSE_ARRIVAL_TRAFFIC_SQL, ["airport", "bin_start"]),
+    (congestion.arrival_spacing, congestion.ARRIVAL_SPACING_SQL, ["flight_leg_key"]),
+    (congestion.hourly_normalized_traffic, congestion.HOURLY_NORMALIZED_TRAFFIC_SQL, ["flight_leg_key"]),
+    (congestion.planned_vs_actual_traffic, congestion.PLANNED_VS_ACTUAL_TRAFFIC_SQL, ["flight_leg_key"]),
+    (observations.primary_observation_table, observations.PRIMARY_OBSERVATION_TABLE_SQL,
+     ["airport", "ingest_time", "report"]),
+    (weather_quality.same_report_rate, weather_quality.SAME_REPORT_RATE_SQL, ["flights"]),
+    (weather_quality.missing_weather_by_airport, weather_quality.MISSING_WEATHER_BY_AIRPORT_SQL, ["airport"]),
+    (weather_quality.delay_by_cavok, weather_quality.DELAY_BY_CAVOK_SQL, ["group"]),
+    (forecasts.forecast_long, forecasts.FORECAST_LONG_SQL, ["rowkey", "feature", "valid_time"]),
+    (forecasts.forecast_outlier_profile, forecasts.FORECAST_OUTLIER_PROFILE_SQL, ["feature"]),
+    (forecasts.runway_weather_features, forecasts.RUNWAY_WEATHER_FEATURES_SQL, ["flight_leg_key"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,key", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_queries_equal_reference_sql(spark, data_root, job, sql, key, folder):
+    root = f"{data_root}/{folder}"
+    assert_frames_equal(job(spark, root).toPandas(), duck(root, sql), key)
