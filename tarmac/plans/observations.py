@@ -325,3 +325,13 @@ SELECT airport, report, token, ingest_time,
        + to_minutes(CAST(substr(token, 5, 2) AS INT)) AS obs_time
 FROM obs WHERE token IS NOT NULL
 """
+
+
+def archive_match_sql(offset: int) -> str:
+    """Reference SQL for the archive match at ``offset`` minutes."""
+    return ARCHIVE_OBSERVATION_MATCH_SQL.replace(
+        "abs(epoch_us(a.valid) - epoch_us(fl.ata)) AS dist",
+        f"abs(epoch_us(a.valid) - (epoch_us(fl.ata) - {offset} * 60000000)) AS dist, "
+        "abs(epoch_us(fl.ata) - epoch_us(a.valid)) AS ata_dist").replace(
+        "CAST(round_even(pick.dist / 60000000.0, 0) AS BIGINT) AS ata_diff_minutes",
+        "CAST(round_even(pick.ata_dist / 60000000.0, 0) AS BIGINT) AS ata_diff_minutes")

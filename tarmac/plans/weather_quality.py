@@ -261,3 +261,66 @@ SELECT "group", count(*) AS n, count(*) / sum(count(*)) OVER () AS share, avg(d)
        CAST(count(*) FILTER (WHERE d > 0) AS DOUBLE) / nullif(count(d), 0) AS positive_share
 FROM h GROUP BY 1
 """)
+
+
+def _norm_metar_sql(c: str) -> str:
+    return f"upper(trim(regexp_replace(regexp_replace({c}, '\\b(\\d{{6}})Z\\b', '\\1'), '\\s+', ' ', 'g')))"
+
+
+def _sources_sql() -> str:
+    from tarmac.plans.observations import PRIMARY_OBSERVATION_MATCH_SQL, archive_match_sql
+    return ("WITH m AS (" + PRIMARY_OBSERVATION_MATCH_SQL
+            + "), a0 AS (" + archive_match_sql(0) + "), a30 AS (" + archive_match_sql(30) + r"""),
+lk AS (
+  SELECT IataAirportCode AS iata, min(IcaoAirportCode) AS icao FROM airports
+  WHERE DateFrom <= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-01-01 00:00:00+00' <= DateUntil
+  GROUP BY 1
+), s AS (
+  SELECT m.*, a0.report AS archive_t0_report, a0.has_report AS has_archive_t0_report,
+         a30.report AS archive_t30_report, a30.has_report AS has_archive_t30_report,
+         fs.ArrivalAirport AS arrival_iata, lk.icao AS arrival_icao
+  FROM m LEFT JOIN a0 USING (flight_key_id) LEFT JOIN a30 USING (flight_key_id)
+  LEFT JOIN flight_schedule fs ON fs.FlightLegUtcId = m.flight_key_id LEFT JOIN lk ON lk.iata = fs.ArrivalAirport
+)""")
+
+
+def _presence_sql(k: int) -> str:
+    p = f"(has_t{k}_report = 1 AND t{k}_report IS NOT NULL)"
+    a = f"(coalesce(has_archive_t{k}_report = 1, false) AND archive_t{k}_report IS NOT NULL)"
+    eq = f"({p} AND {a} AND {_norm_metar_sql(f't{k}_report')} = {_norm_metar_sql(f'archive_t{k}_report')})"
+    return f"""count(*) AS num_records, count(*) FILTER (WHERE {p}) AS num_primary_available,
+       count(*) FILTER (WHERE {a}) AS num_archive_available, count(*) FILTER (WHERE {p} AND {a}) AS num_both_present,
+       count(*) FILTER (WHERE {p} AND NOT {a}) AS num_only_primary,
+       count(*) FILTER (WHERE NOT {p} AND {a}) AS num_only_archive,
+       count(*) FILTER (WHERE NOT {p} AND NOT {a}) AS num_both_missing,
+       count(*) FILTER (WHERE {eq}) AS num_reports_equal,
+       count(*) FILTER (WHERE {p}) / nullif(count(*), 0) AS pct_primary_available,
+       count(*) FILTER (WHERE {a}) / nullif(count(*), 0) AS pct_archive_available,
+       count(*) FILTER (WHERE {eq}) / nullif(count(*) FILTER (WHERE {p} AND {a}), 0)
+         AS pct_reports_equal_of_both_present"""
+
+
+# Reference SQL (DuckDB): provider comparison at T0 and T30.
+OBSERVATION_SOURCE_QUALITY_SQL = _sources_sql() + "\n" + "\nUNION ALL\n".join(
+    f"SELECT 't{k}' AS target, {_presence_sql(k)} FROM s" for k in OFFSETS)
+
+# Reference SQL (DuckDB): provider comparison per arrival ICAO code at T0.
+OBSERVATION_QUALITY_BY_AIRPORT_SQL = _sources_sql() + r"""
+, g AS (SELECT CASE WHEN arrival_icao IS NULL OR trim(arrival_icao) = '' THEN 'MISSING' ELSE arrival_icao END AS icao,
+               * FROM s)
+SELECT icao, CASE WHEN icao = 'MISSING' THEN 'MISSING' ELSE coalesce(min(arrival_iata), 'MISSING') END AS iata,
+       """ + _presence_sql(0) + r"""
+FROM g GROUP BY icao
+"""
+
+# Reference SQL (DuckDB): availability per provider and offset over distinct flights, overall and at the hub.
+OBSERVATION_COVERAGE_SQL = _sources_sql() + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{scope}' AS scope, '{prov}' AS provider, {k} AS offset_minutes,
+       count(DISTINCT flight_key_id) AS flights,
+       count(DISTINCT flight_key_id) FILTER (WHERE {flag} = 1) AS available,
+       count(DISTINCT flight_key_id) - count(DISTINCT flight_key_id) FILTER (WHERE {flag} = 1) AS missing,
+       count(DISTINCT flight_key_id) FILTER (WHERE {flag} = 1) / nullif(count(DISTINCT flight_key_id), 0) AS share
+FROM s WHERE {cond}"""
+    for scope, cond in (("all", "true"), ("hub", "arrival_iata = 'LHI'"))
+    for prov, fmt in (("primary", "has_t{k}_report"), ("archive", "has_archive_t{k}_report"))
+    for k in OFFSETS for flag in [fmt.format(k=k)])

@@ -67,3 +67,24 @@ MORE_CASES = [
 def test_more_queries_equal_reference_sql(spark, data_root, job, sql, key, folder):
     root = f"{data_root}/{folder}"
     assert_frames_equal(job(spark, root).toPandas(), duck(root, sql), key)
+
+
+SOURCE_CASES = [
+    (forecasts.planning_forecast_match, forecasts.PLANNING_FORECAST_MATCH_SQL, ["flight_key_id"]),
+    (forecasts.forecast_source_reconcile, forecasts.FORECAST_SOURCE_RECONCILE_SQL,
+     ["flight_key_id", "taf_report", "vendor_taf_report"]),
+    (forecasts.forecast_coverage, forecasts.FORECAST_COVERAGE_SQL, ["source"]),
+    (forecasts.forecast_agreement, forecasts.FORECAST_AGREEMENT_SQL, ["total"]),
+    (weather_quality.observation_source_quality, weather_quality.OBSERVATION_SOURCE_QUALITY_SQL, ["target"]),
+    (weather_quality.observation_quality_by_airport, weather_quality.OBSERVATION_QUALITY_BY_AIRPORT_SQL, ["icao"]),
+    (weather_quality.observation_coverage, weather_quality.OBSERVATION_COVERAGE_SQL,
+     ["scope", "provider", "offset_minutes"]),
+    (observations.archive_observation_match_t30, observations.archive_match_sql(30), ["flight_key_id"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,key", SOURCE_CASES, ids=[c[0].__name__ for c in SOURCE_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_source_queries_equal_reference_sql(spark, data_root, job, sql, key, folder):
+    root = f"{data_root}/{folder}"
+    assert_frames_equal(job(spark, root).toPandas(), duck(root, sql), key)
