@@ -1,0 +1,21 @@
+"""Broadcast of small join sides, behind a row-count check.
+
+Dimension tables (airport versions, route regions, station lookups, store
+manifests) are small in practice but nothing in their schema bounds them. A
+broadcast hint on a table that turns out large would ship it to every
+executor, so the hint is given only after counting at most ``max_rows + 1``
+of its rows; a larger side is returned unhinted and the join shuffles.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarmac import config
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else ``df`` itself."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -173,8 +173,10 @@ def top_origin_legs(spark: SparkSession, root: str, column: str = "DepartureAirp
 
 def long_flight_profile(spark: SparkSession, root: str, q: float = 0.9, k: int = 5) -> DataFrame:
     legs = deduped_legs(spark, root)
-    thr = legs.agg(F.percentile(F.col("FlightPlanTripDuration").cast("double"), q).alias("threshold"))
-    long_legs = legs.join(F.broadcast(thr), F.col("FlightPlanTripDuration") > F.col("threshold"), "inner")
+    # The threshold is one scalar; it returns to the plan as a literal filter.
+    thr = legs.agg(F.percentile(F.col("FlightPlanTripDuration").cast("double"), q)).first()[0]
+    long_legs = legs.where(F.col("FlightPlanTripDuration") > F.lit(thr).cast("double")).withColumn(
+        "threshold", F.lit(thr).cast("double"))
     kinds = {
         "aircraft_type": null_if_sentinel("AircraftType"),
         "route": F.concat_ws("-", "DepartureAirport", "ActualArrivalAirport"),

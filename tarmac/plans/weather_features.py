@@ -183,10 +183,11 @@ def delay_by_wind_and_traffic(spark: SparkSession, root: str, hub: str = config.
     sparse = traffic.sparse_previous(counts.select("airport", "bin", "n"), 4).select("bin", "prev4")
     df = m.join(sibt, "flight_key_id", "left").join(sparse, "bin", "left").withColumns({
         "wind_category": wind_category(speed), "traffic": F.coalesce("prev4", F.lit(0)).cast("double")})
-    edges = df.agg(F.percentile("traffic", [0.2, 0.4, 0.6, 0.8]).alias("_e"))
-    # One row of four quantile edges, attached to every flight through a constant key.
-    df = df.withColumn("_k", F.lit(1)).join(F.broadcast(edges.withColumn("_k", F.lit(1))), "_k").drop("_k")
-    bucket = F.lit(1) + F.aggregate(F.col("_e"), F.lit(0), lambda acc, e: acc + F.when(F.col("traffic") > e, 1).otherwise(0))
+    # Only the four quintile edges reach the driver; they come back as literals.
+    edges = df.agg(F.percentile("traffic", [0.2, 0.4, 0.6, 0.8]).alias("_e")).first()["_e"] or []
+    bucket = F.lit(1)
+    for e in edges:
+        bucket = bucket + F.when(F.col("traffic") > F.lit(float(e)), 1).otherwise(0)
     df = df.withColumn("quintile", F.concat(F.lit("q"), bucket.cast("string")))
     cats = ["Unknown", "Calm (<10kt)", "Moderate (10-20kt)", "Strong (>=20kt)"]
     piv = df.groupBy("wind_category").pivot("quintile", ["q1", "q2", "q3", "q4", "q5"]).agg(

@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from tarmac import config
 from tarmac.functions.text import normalize_metar
+from tarmac.operators.small import broadcast_if_small
 from tarmac.plans.observations import (
     icao_lookup, match_archive, primary_observation_match, scoped_schedule)
 from tarmac.session import work_dir
@@ -43,7 +44,7 @@ def flights_with_sources(spark: SparkSession, root: str, start: dt.date = config
     airports = sched.select(F.col("FlightLegUtcId").alias("flight_key_id"), F.col("ArrivalAirport").alias("arrival_iata"))
     out = out.join(airports, "flight_key_id", "left")
     lk = icao_lookup(table(spark, root, "airports"), as_of)
-    return out.join(F.broadcast(lk), F.col("arrival_iata") == F.col("iata"), "left").drop("iata").withColumnRenamed(
+    return out.join(broadcast_if_small(lk), F.col("arrival_iata") == F.col("iata"), "left").drop("iata").withColumnRenamed(
         "icao", "arrival_icao")
 
 

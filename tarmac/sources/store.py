@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tarmac import config
+from tarmac.operators.small import broadcast_if_small
 from tarmac.plans.observations import valid_airports
 from tarmac.session import checkpointed, source_folder
 from tarmac.sources.tables import parse_archive_valid, table
@@ -30,7 +31,7 @@ def station_ranges(schedule: DataFrame, airports: DataFrame, as_of: dt.datetime
     lk = valid_airports(airports, as_of).select(F.col("IataAirportCode").alias("_iata"),
                                                 F.col("IcaoAirportCode").alias("station")).distinct()
     f = schedule.where(F.col("ActualArrivalTimeUtc").isNotNull()).join(
-        F.broadcast(lk), F.col("ArrivalAirport") == F.col("_iata"), "inner")
+        broadcast_if_small(lk), F.col("ArrivalAirport") == F.col("_iata"), "inner")
     g = f.groupBy("station").agg(F.min("ActualArrivalTimeUtc").alias("_lo"), F.max("ActualArrivalTimeUtc").alias("_hi"))
     one_day = F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     g = g.select("station",
@@ -68,7 +69,7 @@ def refresh_station_store(spark: SparkSession, ranges: DataFrame, archive: DataF
     if todo.limit(1).count() > 0:
         parsed = archive.select("station", parse_archive_valid("valid").alias("valid"), "metar").where(
             F.col("valid").isNotNull()).distinct()
-        rows = parsed.join(F.broadcast(todo), "station", "inner").where(
+        rows = parsed.join(broadcast_if_small(todo), "station", "inner").where(
             (F.col("valid") >= F.col("range_start")) & (F.col("valid") < F.col("range_end")))
         (rows.select("station", "range_id", F.to_date("valid").alias("date"), "valid", "metar")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -84,7 +85,7 @@ def read_station_store(spark: SparkSession, store: str) -> DataFrame:
     if not _exists(spark, f"{store}/data"):
         return spark.createDataFrame([], "station string, valid timestamp, metar string")
     data = spark.read.parquet(f"{store}/data")
-    return data.join(F.broadcast(cur), ["station", "range_id"], "left_semi").select("station", "valid", "metar").distinct()
+    return data.join(broadcast_if_small(cur), ["station", "range_id"], "left_semi").select("station", "valid", "metar").distinct()
 
 
 def station_store_refresh(spark: SparkSession, root: str, store: str | None = None, force: bool = False,
