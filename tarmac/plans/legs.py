@@ -47,15 +47,39 @@ TIE_BREAK_COLUMNS = (
 )
 
 
+# Columns of the legs table in table order; the last ties are broken on those not used above.
+LEGS_COLUMNS = (
+    "FlightLegUtcId", "FlightLegUtcLegId", "Season", "Airline", "FlightCode", "Suffix", "ServiceType",
+    "FlightProduct", "CityPair", "Direction", "DepartureAirport", "PlannedArrivalAirport", "ActualArrivalAirport",
+    "AircraftType", "AircraftSubType", "AircraftRegistration", "AircraftOwner", "FlightPlanSTAR",
+    "FlightPlanDepartureRunway", "FlightPlanArrivalRunway", "ArrivalRunway", "HeadStationDepartureDateUtc", "SDD",
+    "ScheduledArrivalDateUtc", "SOBT", "AOBT", "SIBT", "AIBT", "ATDT", "ScheduledBlockTimeUtc", "ActualBlockTimeUtc",
+    "ActualTaxiOutDuration", "ActualTaxiInDuration", "FlightPlanTripDuration", "ActualTripDuration",
+    "DepartureDelayDifference", "BlockDelayDifference", "ArrivalDelayDifference", "FlightNumber", "FlightPlanVersion",
+    "GreatCircleDistance", "TheoreticalAbnormalPhaseFuel", "AbnormalPhaseFuel", "IsDiverted",
+)
+
+_LATEST = ("AIBT", "AOBT", "ATDT")
+
+
+def _remaining(columns: Sequence[str]) -> list[str]:
+    used = set(_LATEST) | set(TIE_BREAK_COLUMNS) | {"FlightLegUtcId"}
+    return [c for c in columns if c not in used]
+
+
 # The same order as SQL text, for the reference queries.
-LEG_ORDER_SQL = "AIBT DESC NULLS LAST, AOBT DESC NULLS LAST, ATDT DESC NULLS LAST, " + ", ".join(
-    f"{c} ASC NULLS LAST" for c in TIE_BREAK_COLUMNS)
+LEG_ORDER_SQL = ", ".join([f"{c} DESC NULLS LAST" for c in _LATEST] + [
+    f"{c} ASC NULLS LAST" for c in (*TIE_BREAK_COLUMNS, *_remaining(LEGS_COLUMNS))])
 
 
 def latest_actuals_order(columns: Sequence[str] = ()) -> list:
-    """Most recently updated actual times first, nulls last; then fixed tie-breakers present in ``columns``."""
-    order = [F.col("AIBT").desc_nulls_last(), F.col("AOBT").desc_nulls_last(), F.col("ATDT").desc_nulls_last()]
-    return order + [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS if c in columns]
+    """Most recently updated actual times first, nulls last; then fixed tie-breakers present in ``columns``.
+
+    The remaining columns close the order, so the kept row is the same on every
+    run even when two rows agree on all the times and tie-breakers.
+    """
+    order = [F.col(c).desc_nulls_last() for c in _LATEST]
+    return order + [F.col(c).asc_nulls_last() for c in (*TIE_BREAK_COLUMNS, *_remaining(columns)) if c in columns]
 
 
 def dedupe_legs(legs: DataFrame) -> DataFrame:
@@ -93,6 +117,18 @@ def leg_dedupe(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_legs(legs)
 
 
+def leg_listing(spark: SparkSession, root: str, min_key: str | None = None) -> DataFrame:
+    """Legs whose key is at or after ``min_key``, latest departure day first, through the SQL template.
+
+    Leg keys start with the departure date as ``yyyyMMdd``, so a string bound on
+    the key is a date bound; the default is the first day of the analysed period.
+    """
+    from tarmac import config
+    from tarmac.sources.sql import run_sql_template
+    bound = min_key if min_key is not None else config.START.strftime("%Y%m%d")
+    return run_sql_template(spark, root, "leg_listing", min_key=bound)
+
+
 def duplicate_leg_audit(spark: SparkSession, root: str) -> DataFrame:
     legs = table(spark, root, "legs")
     return stats.duplicate_key_audit(legs, "FlightLegUtcId").select(
@@ -282,6 +318,17 @@ WITH d AS (
 )
 """
 
+# Reference SQL (DuckDB): one row per leg key, the latest actual times kept.
+LEG_DEDUPE_SQL = LEGS_DEDUPED_CTE + "SELECT * FROM d"
+
+# Reference SQL (DuckDB): the ordered leg listing from the first day of 2025 on.
+LEG_LISTING_SQL = r"""
+SELECT FlightLegUtcId, AircraftType, AircraftSubType, AircraftRegistration, DepartureAirport,
+       ActualArrivalAirport, SOBT
+FROM legs WHERE FlightLegUtcId >= '20250101'
+ORDER BY SDD DESC, FlightLegUtcId ASC
+"""
+
 # Reference SQL (DuckDB): summary statistics of the delay and duration columns.
 DELAY_SUMMARY_STATS_SQL = LEGS_DEDUPED_CTE + "\n UNION ALL \n".join(
     f"""SELECT '{c}' AS "column", count({c}) AS count, avg({c}) AS mean,

@@ -125,8 +125,8 @@ def delay_classifier_training(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_or_fit(spark: SparkSession, root: str):
-    from tarmac.sources.store import _exists
-    if _exists(spark, model_path(spark, root)):
+    from tarmac.sources.tables import path_exists
+    if path_exists(spark, model_path(spark, root)):
         from tarmac.plans.cleaning import training_table
         return PipelineModel.load(model_path(spark, root)), training_table(spark, root)
     return fit_and_save(spark, root)

@@ -21,7 +21,7 @@ from tarmac import config
 from tarmac.operators.small import broadcast_if_small
 from tarmac.plans.observations import valid_airports
 from tarmac.session import checkpointed, source_folder
-from tarmac.sources.tables import parse_archive_valid, table
+from tarmac.sources.tables import parse_archive_valid, path_exists, table
 
 MANIFEST_SCHEMA = "station string, range_start timestamp, range_end timestamp, range_id string, written_at timestamp"
 
@@ -43,15 +43,11 @@ def station_ranges(schedule: DataFrame, airports: DataFrame, as_of: dt.datetime
 
 def _read_manifest(spark: SparkSession, store: str) -> DataFrame:
     path = f"{store}/_manifest"
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
     return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def current_ranges(manifest: DataFrame) -> DataFrame:
@@ -82,7 +78,7 @@ def refresh_station_store(spark: SparkSession, ranges: DataFrame, archive: DataF
 def read_station_store(spark: SparkSession, store: str) -> DataFrame:
     """The store's current rows: one per distinct (station, valid, metar) within each station's range."""
     cur = current_ranges(_read_manifest(spark, store)).select("station", "range_id")
-    if not _exists(spark, f"{store}/data"):
+    if not path_exists(spark, f"{store}/data"):
         return spark.createDataFrame([], "station string, valid timestamp, metar string")
     data = spark.read.parquet(f"{store}/data")
     return data.join(broadcast_if_small(cur), ["station", "range_id"], "left_semi").select("station", "valid", "metar").distinct()

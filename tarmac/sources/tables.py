@@ -7,7 +7,7 @@ that the columns a job needs are present.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,24 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet dataset at ``path`` when a finished write is there, else ``build()`` written there first.
+
+    A finished write is one with the ``_SUCCESS`` marker that Spark leaves last;
+    a folder from an interrupted write is rebuilt and overwritten.
+    """
+    if not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return scan_parquet(spark, path)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load source table ``name`` from folder ``root``."""
     return scan_parquet(spark, f"{root.rstrip('/')}/{name}.parquet")

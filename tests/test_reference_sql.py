@@ -35,6 +35,9 @@ LEG_CASES = [
     (legs.period_counts, legs.PERIOD_COUNTS_SQL, ["period"]),
     (legs.delay_trend_lines, legs.DELAY_TREND_LINES_SQL, ["feature"]),
     (legs.delay_box_stats, legs.DELAY_BOX_STATS_SQL, ["group"]),
+    (legs.leg_dedupe, legs.LEG_DEDUPE_SQL, ["FlightLegUtcId"]),
+    (legs.leg_listing, legs.LEG_LISTING_SQL, ["FlightLegUtcId", "SOBT", "AircraftType", "AircraftSubType",
+                                              "AircraftRegistration", "DepartureAirport", "ActualArrivalAirport"]),
 ]
 
 
