@@ -392,3 +392,81 @@ DELAY_BOX_STATS_SQL = LEGS_DEDUPED_CTE + r"""
 SELECT w.*, (SELECT count(*) FROM v x WHERE x."group" = w."group"
               AND (x.v < w.whisker_low OR x.v > w.whisker_high)) AS outliers FROM w
 """
+
+_SENTINEL_FREE = r"""{c} IS NOT NULL AND {c} NOT IN ('NULL', 'None', 'NaN') AND NOT regexp_full_match({c}, '\s*')"""
+
+# Reference SQL (DuckDB): legs whose origin is among the ten commonest origins.
+TOP_ORIGIN_LEGS_SQL = LEGS_DEDUPED_CTE + r"""
+, t AS (SELECT DepartureAirport AS value FROM d WHERE """ + _SENTINEL_FREE.format(c="DepartureAirport") + r"""
+        GROUP BY 1 ORDER BY count(*) DESC, value LIMIT 10)
+SELECT * FROM d WHERE DepartureAirport IN (SELECT value FROM t)
+"""
+
+# Reference SQL (DuckDB): 50 equal-width bins of arrival delay from its minimum to its maximum.
+DELAY_HISTOGRAM_SQL = LEGS_DEDUPED_CTE + r"""
+, v AS (SELECT CAST(ArrivalDelayDifference AS DOUBLE) AS v FROM d WHERE ArrivalDelayDifference IS NOT NULL),
+s AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 50 AS w FROM v HAVING count(*) > 0),
+b AS (SELECT CASE WHEN s.w = 0 THEN 1 ELSE least(CAST(floor((v.v - s.lo) / s.w) AS INT) + 1, 50) END AS bin
+      FROM v, s)
+SELECT CAST(i AS INT) AS bin, s.lo + (i - 1) * s.w AS lower,
+       CASE WHEN i = 50 THEN s.hi ELSE s.lo + i * s.w END AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = i) AS n
+FROM s, (SELECT unnest(range(1, 51)) AS i)
+"""
+
+# Spark's simple type names of the DuckDB types the legs table is read as.
+_SPARK_TYPE_NAMES = (("VARCHAR", "string"), ("BIGINT", "bigint"), ("INTEGER", "int"), ("DOUBLE", "double"),
+                     ("BOOLEAN", "boolean"), ("DATE", "date"), ("TIMESTAMP WITH TIME ZONE", "timestamp"))
+
+# Reference SQL (DuckDB): null and non-null counts and null share of every legs column, ranked.
+COLUMN_NULL_PROFILE_SQL = "WITH c AS (" + "\n UNION ALL \n".join(
+    f"""SELECT '{c}' AS "column", count(*) - count("{c}") AS nulls, count("{c}") AS non_null, count(*) AS n_rows
+        FROM legs""" for c in LEGS_COLUMNS) + r"""),
+t AS (SELECT column_name, CASE data_type """ + " ".join(
+    f"WHEN '{d}' THEN '{s}'" for d, s in _SPARK_TYPE_NAMES) + r""" END AS type
+      FROM information_schema.columns WHERE table_name = 'legs')
+SELECT c."column", t.type, c.nulls, c.non_null,
+       CASE WHEN c.n_rows > 0 THEN CAST(c.nulls AS DOUBLE) / c.n_rows END AS null_share,
+       CAST(row_number() OVER (ORDER BY CASE WHEN c.n_rows > 0 THEN CAST(c.nulls AS DOUBLE) / c.n_rows END
+                               DESC NULLS LAST, c."column") AS INT) AS rank
+FROM c JOIN t ON t.column_name = c."column"
+"""
+
+# Numeric columns of the legs table in table order; the diversion flag counts as 0/1.
+LEGS_NUMERIC_COLUMNS = (
+    "ScheduledBlockTimeUtc", "ActualBlockTimeUtc", "ActualTaxiOutDuration", "ActualTaxiInDuration",
+    "FlightPlanTripDuration", "ActualTripDuration", "DepartureDelayDifference", "BlockDelayDifference",
+    "ArrivalDelayDifference", "FlightNumber", "FlightPlanVersion", "GreatCircleDistance",
+    "TheoreticalAbnormalPhaseFuel", "AbnormalPhaseFuel", "IsDiverted",
+)
+
+
+def _num_sql(c: str) -> str:
+    if c == "IsDiverted":
+        return "CAST(CAST(IsDiverted AS INT) AS DOUBLE)"
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+def _corr_sql(a: str, b: str) -> str:
+    x, y = _num_sql(a), _num_sql(b)
+    return (f"SELECT '{a}' AS column_a, '{b}' AS column_b, regr_count({y}, {x}) AS n, "
+            f"regr_sxy({y}, {x}) AS sxy, regr_sxx({y}, {x}) AS sxx, regr_syy({y}, {x}) AS syy FROM d")
+
+
+_CORR_VALUE_SQL = """CASE WHEN n >= 2 AND sxx * syy > 0 THEN
+       CASE WHEN column_a = column_b THEN 1.0 ELSE sxy / sqrt(sxx * syy) END END"""
+
+# Reference SQL (DuckDB): Pearson correlation of every ordered pair of numeric legs columns.
+NUMERIC_CORRELATION_MATRIX_SQL = LEGS_DEDUPED_CTE + ", p AS (" + "\n UNION ALL \n".join(
+    _corr_sql(a, b) for a in LEGS_NUMERIC_COLUMNS for b in LEGS_NUMERIC_COLUMNS) + r""")
+SELECT column_a, column_b, n, """ + _CORR_VALUE_SQL + r""" AS correlation FROM p
+"""
+
+# Reference SQL (DuckDB): the ten numeric legs columns most correlated with arrival delay.
+TARGET_CORRELATIONS_SQL = LEGS_DEDUPED_CTE + ", p AS (" + "\n UNION ALL \n".join(
+    _corr_sql(a, "ArrivalDelayDifference") for a in LEGS_NUMERIC_COLUMNS) + r"""),
+c AS (SELECT column_a AS "column", n, """ + _CORR_VALUE_SQL.replace("column_b", "'ArrivalDelayDifference'") + r"""
+      AS correlation FROM p)
+SELECT CAST(row_number() OVER (ORDER BY correlation DESC, "column") AS INT) AS rank, "column", n, correlation
+FROM c WHERE correlation IS NOT NULL ORDER BY rank LIMIT 10
+"""

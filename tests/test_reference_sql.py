@@ -36,6 +36,11 @@ LEG_CASES = [
     (legs.delay_trend_lines, legs.DELAY_TREND_LINES_SQL, ["feature"]),
     (legs.delay_box_stats, legs.DELAY_BOX_STATS_SQL, ["group"]),
     (legs.leg_dedupe, legs.LEG_DEDUPE_SQL, ["FlightLegUtcId"]),
+    (legs.top_origin_legs, legs.TOP_ORIGIN_LEGS_SQL, ["FlightLegUtcId"]),
+    (legs.delay_histogram, legs.DELAY_HISTOGRAM_SQL, ["bin"]),
+    (legs.column_null_profile, legs.COLUMN_NULL_PROFILE_SQL, ["column"]),
+    (legs.numeric_correlation_matrix, legs.NUMERIC_CORRELATION_MATRIX_SQL, ["column_a", "column_b"]),
+    (legs.target_correlations, legs.TARGET_CORRELATIONS_SQL, ["rank"]),
     (legs.leg_listing, legs.LEG_LISTING_SQL, ["FlightLegUtcId", "SOBT", "AircraftType", "AircraftSubType",
                                               "AircraftRegistration", "DepartureAirport", "ActualArrivalAirport"]),
 ]
