@@ -123,7 +123,7 @@ def congestion_window_selection(spark: SparkSession, root: str, hub: str = confi
                                 windows: Sequence[int] = SELECTION_WINDOWS) -> DataFrame:
     """Per direction, the look-back window whose counts correlate most with block delay."""
     legs = table(spark, root, "legs")
-    arr = hub_arrivals(legs, hub, [F.col("AOBT").desc_nulls_last()]).select(
+    arr = hub_arrivals(legs, hub, [F.col("AOBT").desc_nulls_last(), *latest_actuals_order(legs.columns)]).select(
         bin_index("SIBT").alias("bin"), F.col("BlockDelayDifference").cast("double").alias("y"))
     roll = hub_rolling(legs, hub, windows)
     wide = roll.groupBy("bin").pivot("direction", ["arrival", "departure"]).agg(
@@ -230,10 +230,14 @@ hub_arr AS (
     FROM legs WHERE ActualArrivalAirport = 'LHI' AND SIBT IS NOT NULL) WHERE rn = 1
 )"""
 
+def _rolling_hub_sql(windows: Sequence[int]) -> str:
+    return "WITH t AS (" + TRAFFIC_PER_BIN_SQL + ")\nSELECT direction, bin_start, n, " + ", ".join(
+        f"sum(n) OVER (PARTITION BY direction ORDER BY bin_start ROWS BETWEEN {-(-w // 15)} PRECEDING AND 1 PRECEDING)"
+        f" AS prev_{w}" for w in windows) + "\nFROM t WHERE airport = 'LHI'"
+
+
 # Reference SQL (DuckDB): look-back sums over the hub's dense bin series, current bin excluded.
-ROLLING_HUB_TRAFFIC_SQL = "WITH t AS (" + TRAFFIC_PER_BIN_SQL + ")\nSELECT direction, bin_start, n, " + ", ".join(
-    f"sum(n) OVER (PARTITION BY direction ORDER BY bin_start ROWS BETWEEN {-(-w // 15)} PRECEDING AND 1 PRECEDING)"
-    f" AS prev_{w}" for w in ROLLING_WINDOWS) + "\nFROM t WHERE airport = 'LHI'"
+ROLLING_HUB_TRAFFIC_SQL = _rolling_hub_sql(ROLLING_WINDOWS)
 
 # Reference SQL (DuckDB): arrivals in the four previous non-empty bins per airport.
 SPARSE_ARRIVAL_TRAFFIC_SQL = r"""
@@ -280,3 +284,27 @@ SELECT x.FlightLegUtcId AS flight_leg_key,
             ELSE (SELECT count(*) FROM b y WHERE y.ab = x.ab) - (SELECT count(*) FROM b y WHERE y.pb = x.pb) END AS diff
 FROM b x
 """
+
+_BIN_OF_SIBT_SQL = "to_timestamp(floor(epoch(a.SIBT) / 900) * 900)"
+
+# Reference SQL (DuckDB): per direction and look-back window, correlation of traffic with block delay.
+CONGESTION_WINDOW_SELECTION_SQL = "WITH r AS (" + _rolling_hub_sql(SELECTION_WINDOWS) + r"""),
+a AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY FlightLegUtcId ORDER BY AOBT DESC NULLS LAST, """ + LEG_ORDER_SQL + r""") AS rn
+  FROM legs WHERE ActualArrivalAirport = 'LHI' AND SIBT IS NOT NULL) WHERE rn = 1),
+j AS (SELECT CAST(a.BlockDelayDifference AS DOUBLE) AS y, """ + ", ".join(
+    f"CAST(r{d[0]}.prev_{w} AS DOUBLE) AS {d}_p{w}" for d in ("arrival", "departure") for w in SELECTION_WINDOWS) + r"""
+      FROM a
+      LEFT JOIN r ra ON ra.direction = 'arrival' AND ra.bin_start = """ + _BIN_OF_SIBT_SQL + r"""
+      LEFT JOIN r rd ON rd.direction = 'departure' AND rd.bin_start = """ + _BIN_OF_SIBT_SQL + r"""),
+c AS (""" + "\n UNION ALL \n".join(
+    f"SELECT '{d}' AS direction, {w} AS window_minutes, regr_count(y, {d}_p{w}) AS n, regr_sxy(y, {d}_p{w}) AS sxy,"
+    f" regr_sxx(y, {d}_p{w}) AS sxx, regr_syy(y, {d}_p{w}) AS syy FROM j"
+    for d in ("arrival", "departure") for w in SELECTION_WINDOWS) + r"""),
+k AS (SELECT direction, window_minutes, n,
+             CASE WHEN n >= 2 AND sxx * syy > 0 THEN sxy / sqrt(sxx * syy) END AS correlation FROM c)
+SELECT direction, window_minutes, n, correlation,
+       (row_number() OVER (PARTITION BY direction ORDER BY abs(correlation) DESC NULLS LAST, window_minutes) = 1
+        AND correlation IS NOT NULL) AS chosen
+FROM k
+"""

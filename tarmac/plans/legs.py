@@ -470,3 +470,28 @@ c AS (SELECT column_a AS "column", n, """ + _CORR_VALUE_SQL.replace("column_b",
 SELECT CAST(row_number() OVER (ORDER BY correlation DESC, "column") AS INT) AS rank, "column", n, correlation
 FROM c WHERE correlation IS NOT NULL ORDER BY rank LIMIT 10
 """
+
+# Reference SQL (DuckDB): commonest aircraft types and routes among legs above the 0.9 trip-time quantile.
+LONG_FLIGHT_PROFILE_SQL = LEGS_DEDUPED_CTE + r"""
+, q AS (SELECT quantile_cont(CAST(FlightPlanTripDuration AS DOUBLE), 0.9) AS threshold FROM d
+        WHERE FlightPlanTripDuration IS NOT NULL),
+l AS (SELECT d.*, q.threshold FROM d, q WHERE d.FlightPlanTripDuration > q.threshold),
+a AS (SELECT 'aircraft_type' AS kind, AircraftType AS value, count(*) AS n, any_value(threshold) AS threshold
+      FROM l WHERE """ + _SENTINEL_FREE.format(c="AircraftType") + r""" GROUP BY 2 ORDER BY n DESC, value LIMIT 5),
+r AS (SELECT 'route' AS kind, concat_ws('-', DepartureAirport, ActualArrivalAirport) AS value, count(*) AS n,
+             any_value(threshold) AS threshold
+      FROM l GROUP BY 2 ORDER BY n DESC, value LIMIT 5)
+SELECT kind, CAST(row_number() OVER (PARTITION BY kind ORDER BY n DESC, value) AS INT) AS rank, value, n, threshold
+FROM (SELECT * FROM a UNION ALL SELECT * FROM r)
+"""
+
+# Reference SQL (DuckDB): Gaussian kernel density of arrival delay on 200 points, Scott's bandwidth.
+DELAY_DENSITY_SQL = LEGS_DEDUPED_CTE + r"""
+, v AS (SELECT CAST(ArrivalDelayDifference AS DOUBLE) AS v FROM d WHERE ArrivalDelayDifference IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM v),
+p AS (SELECT n, lo, sd * pow(n, -0.2) AS h, (hi - lo) / 199 AS step FROM s WHERE n >= 2 AND sd > 0),
+g AS (SELECT i, p.lo + i * p.step AS x, p.h, p.n FROM p, (SELECT unnest(range(0, 200)) AS i))
+SELECT CAST(g.i + 1 AS INT) AS point, g.x, sum(exp(-pow(g.x - v.v, 2) / (2 * g.h * g.h))) / (g.n * g.h * sqrt(2 * pi()))
+       AS density
+FROM g, v GROUP BY g.i, g.x, g.h, g.n
+"""

@@ -41,6 +41,9 @@ LEG_CASES = [
     (legs.column_null_profile, legs.COLUMN_NULL_PROFILE_SQL, ["column"]),
     (legs.numeric_correlation_matrix, legs.NUMERIC_CORRELATION_MATRIX_SQL, ["column_a", "column_b"]),
     (legs.target_correlations, legs.TARGET_CORRELATIONS_SQL, ["rank"]),
+    (legs.long_flight_profile, legs.LONG_FLIGHT_PROFILE_SQL, ["kind", "rank"]),
+    (legs.delay_density, legs.DELAY_DENSITY_SQL, ["point"]),
+    (congestion.congestion_window_selection, congestion.CONGESTION_WINDOW_SELECTION_SQL, ["direction", "window_minutes"]),
     (legs.leg_listing, legs.LEG_LISTING_SQL, ["FlightLegUtcId", "SOBT", "AircraftType", "AircraftSubType",
                                               "AircraftRegistration", "DepartureAirport", "ActualArrivalAirport"]),
 ]
