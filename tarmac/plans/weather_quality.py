@@ -325,3 +325,12 @@ FROM s WHERE {cond}"""
     for scope, cond in (("all", "true"), ("hub", "arrival_iata = 'LHI'"))
     for prov, fmt in (("primary", "has_t{k}_report"), ("archive", "has_archive_t{k}_report"))
     for k in OFFSETS for flag in [fmt.format(k=k)])
+
+# Reference SQL (DuckDB): per airport, rounded availability of each provider at T0 and their gap.
+OBSERVATION_SOURCE_DIVERGENCE_SQL = "WITH q AS (" + OBSERVATION_QUALITY_BY_AIRPORT_SQL + r""")
+SELECT icao, num_records, round(pct_primary_available * 100, 1) AS primary_pct,
+       round(pct_archive_available * 100, 1) AS archive_pct,
+       abs(round(pct_primary_available * 100, 1) - round(pct_archive_available * 100, 1)) AS gap_pct,
+       round(pct_reports_equal_of_both_present * 100, 1) AS equal_pct
+FROM q ORDER BY gap_pct DESC NULLS LAST, icao
+"""

@@ -91,6 +91,8 @@ SOURCE_CASES = [
     (weather_quality.observation_coverage, weather_quality.OBSERVATION_COVERAGE_SQL,
      ["scope", "provider", "offset_minutes"]),
     (observations.archive_observation_match_t30, observations.archive_match_sql(30), ["flight_key_id"]),
+    (weather_quality.observation_source_divergence, weather_quality.OBSERVATION_SOURCE_DIVERGENCE_SQL, ["icao"]),
+    (extracts.hub_flight_extract, extracts.HUB_FLIGHT_EXTRACT_SQL, list(extracts.HUB_EXTRACT_COLUMNS)),
 ]
 
 
