@@ -195,3 +195,41 @@ def delay_by_wind_and_traffic(spark: SparkSession, root: str, hub: str = config.
     grid = spark.createDataFrame([(c,) for c in cats], "wind_category string")
     return grid.join(piv, "wind_category", "left").select("wind_category", *[F.col(q).cast("double") for q in
                                                                              ("q1", "q2", "q3", "q4", "q5")])
+
+
+def _delay_by_wind_and_traffic_sql() -> str:
+    from tarmac.plans.congestion import SPARSE_ARRIVAL_TRAFFIC_SQL
+    from tarmac.plans.legs import LEG_ORDER_SQL
+    from tarmac.plans.weather_quality import _with_primary_match
+    wind = r"(\d{3}|VRB)(\d{2,3})(G\d{2,3})?KT"
+    return _with_primary_match(r"""
+, sp AS (""" + SPARSE_ARRIVAL_TRAFFIC_SQL + r"""),
+dl AS (SELECT * FROM (SELECT FlightLegUtcId, SIBT,
+                             row_number() OVER (PARTITION BY FlightLegUtcId ORDER BY """ + LEG_ORDER_SQL + r""") AS rn
+                      FROM legs) WHERE rn = 1),
+h AS (
+  SELECT date_sub('minute', s.EstimatedTouchDownTimeUtc, s.ActualTouchDownTimeUtc) AS d,
+         CAST(nullif(regexp_extract(list_filter(string_split(trim(regexp_replace(m.t0_report, '\s+', ' ', 'g')), ' '),
+                                                lambda w: regexp_full_match(w, '""" + wind + r"""'))[1],
+                                    '^""" + wind + r"""$', 2), '') AS DOUBLE) AS speed,
+         CAST(coalesce(sp.prev4, 0) AS DOUBLE) AS traffic
+  FROM m JOIN flight_schedule s ON s.FlightLegUtcId = m.flight_key_id
+  LEFT JOIN dl ON dl.FlightLegUtcId = m.flight_key_id
+  LEFT JOIN sp ON sp.airport = 'LHI' AND sp.bin_start = to_timestamp(floor(epoch(dl.SIBT) / 900) * 900)
+  WHERE s.ArrivalAirport = 'LHI'
+    AND date_sub('minute', s.EstimatedTouchDownTimeUtc, s.ActualTouchDownTimeUtc) IS NOT NULL),
+e AS (SELECT quantile_cont(traffic, [0.2, 0.4, 0.6, 0.8]) AS e FROM h),
+q AS (SELECT d, CASE WHEN speed IS NULL THEN 'Unknown' WHEN speed < 10 THEN 'Calm (<10kt)'
+                     WHEN speed < 20 THEN 'Moderate (10-20kt)' ELSE 'Strong (>=20kt)' END AS wind_category,
+             1 + CAST(traffic > e[1] AS INT) + CAST(traffic > e[2] AS INT) + CAST(traffic > e[3] AS INT)
+               + CAST(traffic > e[4] AS INT) AS b
+      FROM h, e),
+c AS (SELECT * FROM (VALUES ('Unknown'), ('Calm (<10kt)'), ('Moderate (10-20kt)'), ('Strong (>=20kt)')) t(wind_category))
+SELECT c.wind_category, """ + ", ".join(
+        f"CAST(avg(q.d) FILTER (WHERE q.b = {i}) AS DOUBLE) AS q{i}" for i in range(1, 6)) + r"""
+FROM c LEFT JOIN q ON q.wind_category = c.wind_category GROUP BY c.wind_category
+""")
+
+
+# Reference SQL (DuckDB): mean touchdown delay by T0 wind category and arrival-traffic quintile.
+DELAY_BY_WIND_AND_TRAFFIC_SQL = _delay_by_wind_and_traffic_sql()

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_frames_equal, duck
-from tarmac.plans import congestion, extracts, forecasts, legs, models, observations, weather_quality
+from tarmac.plans import congestion, extracts, forecasts, legs, models, observations, weather_features, weather_quality
 
 CASES = [
     (observations.archive_station_ranges, observations.ARCHIVE_STATION_RANGES_SQL, ["station"]),
@@ -91,6 +91,7 @@ SOURCE_CASES = [
     (weather_quality.observation_coverage, weather_quality.OBSERVATION_COVERAGE_SQL,
      ["scope", "provider", "offset_minutes"]),
     (observations.archive_observation_match_t30, observations.archive_match_sql(30), ["flight_key_id"]),
+    (weather_features.delay_by_wind_and_traffic, weather_features.DELAY_BY_WIND_AND_TRAFFIC_SQL, ["wind_category"]),
     (weather_quality.observation_source_divergence, weather_quality.OBSERVATION_SOURCE_DIVERGENCE_SQL, ["icao"]),
     (extracts.hub_flight_extract, extracts.HUB_FLIGHT_EXTRACT_SQL, list(extracts.HUB_EXTRACT_COLUMNS)),
 ]
