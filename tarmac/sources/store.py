@@ -64,10 +64,11 @@ def refresh_station_store(spark: SparkSession, ranges: DataFrame, archive: DataF
     todo = checkpointed(todo)
     if todo.limit(1).count() > 0:
         parsed = archive.select("station", parse_archive_valid("valid").alias("valid"), "metar").where(
-            F.col("valid").isNotNull()).distinct()
+            F.col("valid").isNotNull())
+        # Only rows inside a range to load are deduplicated, so the shuffle carries those rows alone.
         rows = parsed.join(broadcast_if_small(todo), "station", "inner").where(
             (F.col("valid") >= F.col("range_start")) & (F.col("valid") < F.col("range_end")))
-        (rows.select("station", "range_id", F.to_date("valid").alias("date"), "valid", "metar")
+        (rows.select("station", "range_id", F.to_date("valid").alias("date"), "valid", "metar").distinct()
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("station", "range_id", "date").parquet(f"{store}/data"))
         todo.select("station", "range_start", "range_end", "range_id",
@@ -89,3 +90,25 @@ def station_store_refresh(spark: SparkSession, root: str, store: str | None = No
     store = store or source_folder(spark, "station_store", root)
     ranges = station_ranges(table(spark, root, "flight_schedule"), table(spark, root, "airports"), as_of)
     return refresh_station_store(spark, ranges, table(spark, root, "station_archive"), store, force)
+
+
+# Reference SQL (DuckDB): the store after a run, for airports valid at 2026-01-01: each station's archive rows
+# with a parsable time from the day before its first arrival to the end of the day after its last.
+STATION_STORE_REFRESH_SQL = r"""
+WITH lk AS (
+  SELECT DISTINCT IataAirportCode AS iata, IcaoAirportCode AS station FROM airports
+  WHERE DateFrom <= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-01-01 00:00:00+00' <= DateUntil),
+r AS (
+  SELECT lk.station,
+         date_trunc('day', min(s.ActualArrivalTimeUtc)) - INTERVAL 1 DAY AS range_start,
+         date_trunc('day', max(s.ActualArrivalTimeUtc)) + INTERVAL 2 DAY AS range_end
+  FROM flight_schedule s JOIN lk ON s.ArrivalAirport = lk.iata
+  WHERE s.ActualArrivalTimeUtc IS NOT NULL
+  GROUP BY lk.station),
+a AS (
+  SELECT station, CAST(strptime(valid, '%Y-%m-%d %H:%M') AS TIMESTAMPTZ) AS valid, metar FROM station_archive
+  WHERE regexp_full_match(valid, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}') AND try_strptime(valid, '%Y-%m-%d %H:%M') IS NOT NULL)
+SELECT DISTINCT a.station, a.valid, a.metar
+FROM a JOIN r ON a.station = r.station
+WHERE a.valid >= r.range_start AND a.valid < r.range_end
+"""

@@ -1,6 +1,10 @@
 import os
 import tempfile
 
+import pytest
+
+from conftest import assert_frames_equal, duck
+
 from tarmac.sources import store
 from tarmac.streaming import archive_ingest
 
@@ -26,3 +30,17 @@ def test_stream_ingest_quarantines_and_survives_restart(spark, sf001):
     bad = spark.read.parquet(paths[1]).count()
     assert bad > 0 and os.path.isdir(paths[1])
     assert len(first) <= raw.count() - bad
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_station_store_equals_reference_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    got = store.station_store_refresh(spark, root, store=tempfile.mkdtemp(prefix="store-")).toPandas()
+    assert_frames_equal(got, duck(root, store.STATION_STORE_REFRESH_SQL), ["station", "valid", "metar"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_ingest_equals_reference_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    got = archive_ingest.archive_stream_ingest(spark, root, out=tempfile.mkdtemp(prefix="stream-")).toPandas()
+    assert_frames_equal(got, duck(root, archive_ingest.ARCHIVE_STREAM_INGEST_SQL), ["station", "valid", "metar"])
