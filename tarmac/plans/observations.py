@@ -167,13 +167,19 @@ def archive_station_ranges(spark: SparkSession, root: str) -> DataFrame:
     return per.select("station", "first_time", "last_time", "rows").unionByName(overall)
 
 
-def match_archive(flights: DataFrame, archive: DataFrame, airports: DataFrame, *,
-                  offset: int = 0, window_minutes: int = config.MATCH_WINDOW_MIN,
-                  as_of: dt.datetime = config.AS_OF) -> DataFrame:
-    """Nearest archive report per flight by ICAO station, exact distances rounded half to even.
-
-    ``flights`` has (flight_key_id, airport, ata). Flights with a null time, or
-    whose airport maps to no archived station, produce no row.
+def match_archive_offsets(flights: DataFrame, archive: DataFrame, airports: DataFrame, *,
+                          offsets: Sequence[int] = config.MATCH_OFFSETS,
+                          window_minutes: int = config.MATCH_WINDOW_MIN,
+                          as_of: dt.datetime = config.AS_OF) -> DataFrame:
+    """Nearest archive report per flight and offset by ICAO station, exact distances rounded half to even.
+
+    ``flights`` has (flight_key_id, airport, ata). Every offset searches the same
+    window before arrival, so one bucketed join serves all of them and each
+    offset is one ``min_by`` in the same aggregation. The result has
+    ``flight_key_id`` and, per offset k, a struct ``t{k}`` with report,
+    obs_timestamp, target_diff_minutes, ata_diff_minutes and has_report.
+    Flights with a null time, or whose airport maps to no archived station,
+    produce no row.
     """
     clean = clean_archive(archive)
     stations = clean.select(F.col("station").alias("icao")).distinct()
@@ -187,25 +193,34 @@ def match_archive(flights: DataFrame, archive: DataFrame, airports: DataFrame, *
     o = clean.select(F.col("station").alias("_ost"), F.col("valid").alias("_obs"), F.col("metar").alias("_report"))
     j = bucketed_window_join(f, o, flight_station="_st", flight_time="_ata", obs_station="_ost",
                              obs_time="_obs", window_minutes=window_minutes)
-    target_us = F.unix_micros("_ata") - F.lit(offset * 60_000_000)
-    dist_us = F.abs(F.unix_micros("_obs") - target_us)
     ata_us = F.abs(F.unix_micros("_ata") - F.unix_micros("_obs"))
-    pick = nearest_pick(
-        [dist_us, F.col("_obs"), F.col("_report")],
-        {"report": F.col("_report"), "obs_timestamp": F.col("_obs"),
-         "target_diff_minutes": F.bround(dist_us / F.lit(60_000_000.0), 0),
-         "ata_diff_minutes": F.bround(ata_us / F.lit(60_000_000.0), 0)},
-        F.col("_obs").isNotNull(),
-    ).alias("_m")
-    g = j.groupBy("_key").agg(pick)
-    return g.select(
-        F.col("_key").alias("flight_key_id"),
-        F.col("_m.report").alias("report"),
-        F.col("_m.obs_timestamp").alias("obs_timestamp"),
-        F.col("_m.target_diff_minutes").cast("long").alias("target_diff_minutes"),
-        F.col("_m.ata_diff_minutes").cast("long").alias("ata_diff_minutes"),
-        F.when(F.col("_m").isNotNull(), 1).otherwise(0).alias("has_report"),
-    )
+    picks = []
+    for k in offsets:
+        dist_us = F.abs(F.unix_micros("_obs") - (F.unix_micros("_ata") - F.lit(k * 60_000_000)))
+        picks.append(nearest_pick(
+            [dist_us, F.col("_obs"), F.col("_report")],
+            {"report": F.col("_report"), "obs_timestamp": F.col("_obs"),
+             "target_diff_minutes": F.bround(dist_us / F.lit(60_000_000.0), 0),
+             "ata_diff_minutes": F.bround(ata_us / F.lit(60_000_000.0), 0)},
+            F.col("_obs").isNotNull(),
+        ).alias(f"_m{k}"))
+    g = j.groupBy("_key").agg(*picks)
+    return g.select(F.col("_key").alias("flight_key_id"), *[F.struct(
+        F.col(f"_m{k}.report").alias("report"),
+        F.col(f"_m{k}.obs_timestamp").alias("obs_timestamp"),
+        F.col(f"_m{k}.target_diff_minutes").cast("long").alias("target_diff_minutes"),
+        F.col(f"_m{k}.ata_diff_minutes").cast("long").alias("ata_diff_minutes"),
+        F.when(F.col(f"_m{k}").isNotNull(), 1).otherwise(0).alias("has_report"),
+    ).alias(f"t{k}") for k in offsets])
+
+
+def match_archive(flights: DataFrame, archive: DataFrame, airports: DataFrame, *,
+                  offset: int = 0, window_minutes: int = config.MATCH_WINDOW_MIN,
+                  as_of: dt.datetime = config.AS_OF) -> DataFrame:
+    """The archive match at one offset: flight_key_id, report, obs_timestamp, both distances, has_report."""
+    m = match_archive_offsets(flights, archive, airports, offsets=(offset,), window_minutes=window_minutes,
+                              as_of=as_of)
+    return m.select("flight_key_id", f"t{offset}.*")
 
 
 def archive_observation_match(spark: SparkSession, root: str, offset: int = 0,

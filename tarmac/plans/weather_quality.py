@@ -14,7 +14,7 @@ from tarmac import config
 from tarmac.functions.text import normalize_metar
 from tarmac.operators.small import broadcast_if_small
 from tarmac.plans.observations import (
-    icao_lookup, match_archive, primary_observation_match, scoped_schedule)
+    icao_lookup, match_archive_offsets, primary_observation_match, scoped_schedule)
 from tarmac.session import work_dir
 from tarmac.sources.tables import table
 
@@ -31,16 +31,15 @@ def flights_with_sources(spark: SparkSession, root: str, start: dt.date = config
     sched = table(spark, root, "flight_schedule")
     flights = sched.select(F.col("FlightLegUtcId").alias("flight_key_id"), F.col("ArrivalAirport").alias("airport"),
                            F.col("ActualArrivalTimeUtc").alias("ata"))
-    out = prim
-    for k in OFFSETS:
-        a = match_archive(flights, table(spark, root, "station_archive"), table(spark, root, "airports"),
-                          offset=k, as_of=as_of)
-        out = out.join(a.select("flight_key_id", F.col("report").alias(f"archive_t{k}_report"),
-                                F.col("obs_timestamp").alias(f"archive_t{k}_obs_timestamp"),
-                                F.col("target_diff_minutes").alias(f"archive_t{k}_target_diff_minutes"),
-                                F.col("ata_diff_minutes").alias(f"archive_t{k}_ata_diff_minutes"),
-                                F.col("has_report").alias(f"has_archive_t{k}_report")),
-                       "flight_key_id", "left")
+    # One interval join for both offsets; each offset's pick becomes its own columns.
+    a = match_archive_offsets(flights, table(spark, root, "station_archive"), table(spark, root, "airports"),
+                              offsets=OFFSETS, as_of=as_of)
+    out = prim.join(a.select("flight_key_id", *[c for k in OFFSETS for c in (
+        F.col(f"t{k}.report").alias(f"archive_t{k}_report"),
+        F.col(f"t{k}.obs_timestamp").alias(f"archive_t{k}_obs_timestamp"),
+        F.col(f"t{k}.target_diff_minutes").alias(f"archive_t{k}_target_diff_minutes"),
+        F.col(f"t{k}.ata_diff_minutes").alias(f"archive_t{k}_ata_diff_minutes"),
+        F.col(f"t{k}.has_report").alias(f"has_archive_t{k}_report"))]), "flight_key_id", "left")
     airports = sched.select(F.col("FlightLegUtcId").alias("flight_key_id"), F.col("ArrivalAirport").alias("arrival_iata"))
     out = out.join(airports, "flight_key_id", "left")
     lk = icao_lookup(table(spark, root, "airports"), as_of)
@@ -82,8 +81,9 @@ QUALITY_COLUMNS = ("num_records", "num_primary_available", "num_archive_availabl
 
 def observation_source_quality(spark: SparkSession, root: str) -> DataFrame:
     df = flights_with_sources(spark, root)
-    parts = [df.agg(*quality_aggs(k)).select(F.lit(f"t{k}").alias("target"), *QUALITY_COLUMNS) for k in OFFSETS]
-    return parts[0].unionByName(parts[1])
+    # Both offsets in one pass over the joined flights: one struct per offset, then one row each.
+    row = df.agg(*[F.struct(F.lit(f"t{k}").alias("target"), *quality_aggs(k)).alias(f"_t{k}") for k in OFFSETS])
+    return row.select(F.inline(F.array(*[F.col(f"_t{k}") for k in OFFSETS]))).select("target", *QUALITY_COLUMNS)
 
 
 def quality_by_airport(df: DataFrame, offset: int) -> DataFrame:
