@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK: dict[int, str] = {}
 
@@ -56,6 +57,20 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
+def written_stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared work folder and read it back.
+
+    Like a reliable checkpoint it cuts the lineage and survives lost
+    executors, but the copy is columnar: later passes that touch a few
+    columns (each quantile pass of a trim reads one column and the earlier
+    bounds) read only those columns instead of whole rows.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/stages/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def source_folder(spark: SparkSession, name: str, root: str) -> str:
     """A folder under the work folder for state that belongs to one source folder.
 
