@@ -74,12 +74,16 @@ def arrival_wave_counts(spark: SparkSession, root: str, hub: str = config.HUB) -
     return w.select(F.col("FlightLegUtcId").alias("flight_leg_key"), "bin_start", "wave_size", "direction_traffic")
 
 
-def previous_time(df: DataFrame, ts: str, key: str) -> DataFrame:
-    """The previous row's ``ts`` in (ts, key) order, computed per day with a per-day carry-in."""
+def previous_time(df: DataFrame, ts: str, key: str, day_last: DataFrame | None = None) -> DataFrame:
+    """The previous row's ``ts`` in (ts, key) order, computed per day with a per-day carry-in.
+
+    ``day_last`` (``_day``, ``_day_last``: the latest ``ts`` of each day) may be
+    given when the caller already has it; otherwise it is aggregated from ``df``.
+    """
     d = df.withColumn("_day", F.to_date(ts))
     w = Window.partitionBy("_day").orderBy(ts, key)
     d = d.withColumn("_prev_in_day", F.lag(ts).over(w))
-    days = d.groupBy("_day").agg(F.max(ts).alias("_day_last"))
+    days = day_last if day_last is not None else d.groupBy("_day").agg(F.max(ts).alias("_day_last"))
     days = days.withColumn("_prev_day_last", F.lag("_day_last").over(Window.orderBy("_day"))).drop("_day_last")
     d = d.join(days, "_day", "left")
     return d.withColumn("_prev", F.coalesce("_prev_in_day", "_prev_day_last")).drop(
@@ -152,26 +156,32 @@ def congestion_table(flights: DataFrame, hub: str = config.HUB) -> DataFrame:
     """
     arr = flights.where((F.col("fl_arrival_airport") == hub) & F.col("fl_sibt").isNotNull()).withColumn(
         "bin", bin_index("fl_sibt"))
-    counts = arr.groupBy(F.lit(hub).alias("airport"), F.lit("arrival").alias("direction"), "bin").agg(
-        F.count("flight_leg_key").alias("n"))
+    # One aggregate per bin gives the traffic series, the wave size, the hour totals and each day's last arrival
+    # (a 15-minute bin lies within one hour and one day), so the cohort is read by two branches, this one and the
+    # per-flight one, instead of once per derived table.
+    per_bin = arr.groupBy("bin").agg(F.count("flight_leg_key").alias("n"), F.count("*").alias("_rows"),
+                                     F.max("fl_sibt").alias("_last"))
+    counts = per_bin.select(F.lit(hub).alias("airport"), F.lit("arrival").alias("direction"), "bin", "n")
     dense = traffic.densify(counts, ("arrival",))
     roll = traffic.rolling_sums(dense, (10, 30, 60, 90, 120)).select(
-        "bin", *[F.col(f"prev_{w}").alias(f"tma_arrivals_{w}min") for w in (10, 30, 60, 90, 120)])
+        "bin", F.col("n").alias("arrival_wave_size"),
+        *[F.col(f"prev_{w}").alias(f"tma_arrivals_{w}min") for w in (10, 30, 60, 90, 120)])
     df = arr.join(roll, "bin", "left")
     n10, n30, n90 = F.col("tma_arrivals_10min"), F.col("tma_arrivals_30min"), F.col("tma_arrivals_90min")
-    hours = arr.groupBy(F.hour("fl_sibt").alias("_h")).agg(F.count("*").alias("tma_arrivals_hour_avg"))
+    hours = per_bin.groupBy(F.hour(F.timestamp_seconds(F.col("bin") * F.lit(config.BIN_SECONDS))).alias("_h")).agg(
+        F.sum("_rows").alias("tma_arrivals_hour_avg"))
     df = df.join(F.broadcast(hours), F.hour("fl_sibt") == F.col("_h"), "left").drop("_h")
     df = df.withColumns({
         "tma_congestion_trend": (n30 + 1) / (n90 + 1),
         "congestion_acceleration": (n10 + 1) / (n30 + 1),
         "tma_arrivals_normalized": n90 / F.col("tma_arrivals_hour_avg"),
-        "arrival_wave_size": F.count("flight_leg_key").over(Window.partitionBy("bin")),
         "inbound_direction_traffic": F.count("flight_leg_key").over(Window.partitionBy("bin", "fl_city_pair")),
     })
+    days = per_bin.groupBy(F.to_date("_last").alias("_day")).agg(F.max("_last").alias("_day_last"))
     ratio = F.try_divide(n90.cast("double"), F.col("fl_great_circle_distance_nm"))
     df = df.withColumn("congestion_by_distance", F.when(ratio.isNotNull() & ~F.isnan(ratio),
                                                         F.least(F.greatest(ratio, F.lit(0.0)), F.lit(0.3))))
-    df = previous_time(df, "fl_sibt", "flight_leg_key")
+    df = previous_time(df, "fl_sibt", "flight_leg_key", day_last=days)
     df = df.withColumn("time_to_previous_arrival_min", spacing_minutes("_prev", "fl_sibt")).drop("_prev")
     return df.withColumns({
         "traffic_x_wave": n90 * F.col("arrival_wave_size"),
