@@ -113,21 +113,30 @@ def observation_source_divergence(spark: SparkSession, root: str, offset: int =
 
 
 def observation_coverage(spark: SparkSession, root: str, hub: str = config.HUB) -> DataFrame:
-    df = flights_with_sources(spark, root)
-    parts = []
-    for scope, cond in (("all", F.lit(True)), ("hub", F.col("arrival_iata") == hub)):
-        s = df.where(cond)
-        for provider, fmt in (("primary", "has_t{k}_report"), ("archive", "has_archive_t{k}_report")):
-            for k in OFFSETS:
-                flag = F.col(fmt.format(k=k)) == 1
-                parts.append(s.agg(
-                    F.countDistinct("flight_key_id").alias("flights"),
-                    F.countDistinct(F.when(flag, F.col("flight_key_id"))).alias("available"),
-                ).select(F.lit(scope).alias("scope"), F.lit(provider).alias("provider"),
-                         F.lit(k).alias("offset_minutes"), "flights", "available"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Distinct flights and flights with a report, per scope (all, hub), provider and offset.
+
+    One pass: the matched flights are reduced to one row per flight key with
+    its scope and availability flags (a key counts as available when any of
+    its rows has the report), then a single aggregate counts every
+    combination and the counts are unpivoted into rows.
+    """
+    df = flights_with_sources(spark, root).where(F.col("flight_key_id").isNotNull())
+    at_hub = F.coalesce(F.col("arrival_iata") == hub, F.lit(False))
+    combos = [(scope, provider, k, fmt.format(k=k))
+              for scope in ("all", "hub")
+              for provider, fmt in (("primary", "has_t{k}_report"), ("archive", "has_archive_t{k}_report"))
+              for k in OFFSETS]
+    flags = {"_hub": at_hub}
+    for scope, provider, k, col in combos:
+        flag = F.coalesce(F.col(col) == 1, F.lit(False))
+        flags[f"_{scope}_{provider}_{k}"] = flag & at_hub if scope == "hub" else flag
+    per_key = df.groupBy("flight_key_id").agg(*[F.max(v).alias(n) for n, v in flags.items()])
+    totals = per_key.agg(F.count("*").alias("_all"), F.count_if("_hub").alias("_hub_n"),
+                         *[F.count_if(f"_{s}_{p}_{k}").alias(f"_{s}_{p}_{k}") for s, p, k, _ in combos])
+    rows = [F.struct(F.lit(s).alias("scope"), F.lit(p).alias("provider"), F.lit(k).alias("offset_minutes"),
+                     F.col("_all" if s == "all" else "_hub_n").alias("flights"), F.col(f"_{s}_{p}_{k}").alias("available"))
+            for s, p, k, _ in combos]
+    out = totals.select(F.inline(F.array(*rows)))
     return out.select("scope", "provider", "offset_minutes", "flights", "available",
                       (F.col("flights") - F.col("available")).alias("missing"),
                       F.try_divide(F.col("available").cast("double"), F.col("flights").cast("double")).alias("share"))
