@@ -76,18 +76,22 @@ def adverse_flag(prefix: str = "t0", flags=ADVERSE) -> F.Column:
 
 
 def delay_by_adverse_weather(spark: SparkSession, root: str, hub: str = config.HUB) -> DataFrame:
+    """Per delay measure and weather group (adverse, not_adverse, unknown): counts, mean, median, spread, shares.
+
+    The four measures are unpivoted in-task, so one aggregation over
+    (measure, group) reads the decoded arrivals once.
+    """
     df = decoded_hub_arrivals(spark, root, hub).withColumn("adverse", adverse_flag())
     grp = F.when(F.col("adverse").isNull(), "unknown").when(F.col("adverse"), "adverse").otherwise("not_adverse")
-    parts = []
-    for name, col in DELAY_MEASURES.items():
-        v = F.col(col).cast("double")
-        parts.append(df.groupBy(grp.alias("group")).agg(
-            F.count("*").alias("rows"), F.count(v).alias("n"), F.avg(v).alias("mean"), F.median(v).alias("median"),
-            F.stddev_pop(v).alias("std"),
-            F.try_divide(F.count_if(v > 0).cast("double"), F.count(v).cast("double")).alias("positive_share"),
-            F.try_divide(F.count_if(v > 0).cast("double"), F.count("*").cast("double")).alias("positive_share_all"),
-        ).withColumn("measure", F.lit(name)))
-    out = reduce(DataFrame.unionByName, parts)
+    long = df.select(grp.alias("group"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(col).cast("double").alias("v"))
+        for name, col in DELAY_MEASURES.items()])))
+    v = F.col("v")
+    out = long.groupBy("measure", "group").agg(
+        F.count("*").alias("rows"), F.count(v).alias("n"), F.avg(v).alias("mean"), F.median(v).alias("median"),
+        F.stddev_pop(v).alias("std"),
+        F.try_divide(F.count_if(v > 0).cast("double"), F.count(v).cast("double")).alias("positive_share"),
+        F.try_divide(F.count_if(v > 0).cast("double"), F.count("*").cast("double")).alias("positive_share_all"))
     return out.select("measure", "group", "rows", "n", "mean", "median", "std", "positive_share", "positive_share_all")
 
 
