@@ -217,14 +217,14 @@ def long_flight_profile(spark: SparkSession, root: str, q: float = 0.9, k: int =
         "aircraft_type": null_if_sentinel("AircraftType"),
         "route": F.concat_ws("-", "DepartureAirport", "ActualArrivalAirport"),
     }
-    parts = []
-    for kind, expr in kinds.items():
-        counts = long_legs.select(expr.alias("value"), "threshold").where(F.col("value").isNotNull()).groupBy(
-            "value", "threshold").agg(F.count("*").alias("n"))
-        w = Window.orderBy(F.col("n").desc(), F.col("value").asc())
-        parts.append(counts.orderBy(F.col("n").desc(), F.col("value").asc()).limit(k).select(
-            F.lit(kind).alias("kind"), F.row_number().over(w).alias("rank"), "value", "n", "threshold"))
-    return parts[0].unionByName(parts[1])
+    # Both kinds are counted in one pass: each long leg gives one (kind, value) row per kind.
+    pairs = long_legs.select("threshold", F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), expr.alias("value")) for kind, expr in kinds.items()])))
+    counts = pairs.where(F.col("value").isNotNull()).groupBy("kind", "value", "threshold").agg(
+        F.count("*").alias("n"))
+    w = Window.partitionBy("kind").orderBy(F.col("n").desc(), F.col("value").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("kind", "rank", "value", "n", "threshold")
 
 
 def flight_sample(spark: SparkSession, root: str, n: int = 300, seed: int = 42) -> DataFrame:
