@@ -119,9 +119,8 @@ def provider_feature_distributions(spark: SparkSession, root: str, bins: int = 5
             cols.append(F.struct(F.lit(provider).alias("provider"), F.lit(f).alias("feature"),
                                  F.col(f"{prefix}_{f}").cast("double").alias("value")))
     long = df.select(F.inline(F.array(*cols))).where(F.col("value").isNotNull())
-    means = long.groupBy("provider", "feature").agg(F.avg("value").alias("mean"))
-    hist = stats.grouped_histogram(long, ["provider", "feature"], "value", bins)
-    return hist.join(means, ["provider", "feature"]).select("provider", "feature", "mean", "bin", "lower", "upper", "n")
+    hist = stats.grouped_histogram(long, ["provider", "feature"], "value", bins, with_mean=True)
+    return hist.select("provider", "feature", "mean", "bin", "lower", "upper", "n")
 
 
 def forecast_observed(spark: SparkSession, root: str) -> DataFrame:
