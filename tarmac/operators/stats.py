@@ -216,24 +216,27 @@ def top_k_frequent(df: DataFrame, column: str, k: int, sentinels: bool = True) -
 
 
 def grouped_histogram(long: DataFrame, keys: Sequence[str], value: str = "value", bins: int = 50,
-                      with_mean: bool = False) -> DataFrame:
+                      extra: dict[str, Column] | None = None) -> DataFrame:
     """Equal-width histogram of ``value`` per group, each on its own [min, max]; the last bin is closed.
 
-    With ``with_mean`` the group mean comes from the same pass as the range,
-    as a ``mean`` column on every bin row.
+    The range table, one row per group, is broadcast: callers group by a fixed
+    set of labels (providers, features), never by a data key. ``extra``
+    (name to aggregate column) is computed in the same pass as the range, over
+    the same non-null rows, and repeated on every bin row of its group.
     """
     v = long.where(F.col(value).isNotNull() & ~F.isnan(value))
-    extra = [F.avg(value).alias("mean")] if with_mean else []
-    rng = v.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), *extra)
+    more = list((extra or {}).keys())
+    rng = v.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"),
+                               *[c.alias(n) for n, c in (extra or {}).items()])
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     idx = F.when(width == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col(value) - F.col("_lo")) / width).cast("int") + 1, F.lit(bins)))
     counts = v.join(F.broadcast(rng), list(keys)).groupBy(*keys, idx.alias("bin")).agg(F.count("*").alias("n"))
-    grid = rng.select(*keys, "_lo", "_hi", *(["mean"] if with_mean else []),
+    grid = rng.select(*keys, "_lo", "_hi", *more,
                       F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, [*keys, "bin"], "left")
     w = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     lower = F.col("_lo") + (F.col("bin") - 1) * w
     upper = F.when(F.col("bin") == bins, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * w)
-    return out.select(*keys, *(["mean"] if with_mean else []), "bin", lower.alias("lower"), upper.alias("upper"),
+    return out.select(*keys, *more, "bin", lower.alias("lower"), upper.alias("upper"),
                       F.coalesce("n", F.lit(0)).cast("long").alias("n"))

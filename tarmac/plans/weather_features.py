@@ -119,7 +119,7 @@ def provider_feature_distributions(spark: SparkSession, root: str, bins: int = 5
             cols.append(F.struct(F.lit(provider).alias("provider"), F.lit(f).alias("feature"),
                                  F.col(f"{prefix}_{f}").cast("double").alias("value")))
     long = df.select(F.inline(F.array(*cols))).where(F.col("value").isNotNull())
-    hist = stats.grouped_histogram(long, ["provider", "feature"], "value", bins, with_mean=True)
+    hist = stats.grouped_histogram(long, ["provider", "feature"], "value", bins, extra={"mean": F.avg("value")})
     return hist.select("provider", "feature", "mean", "bin", "lower", "upper", "n")
 
 
@@ -165,12 +165,13 @@ def forecast_error(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
         F.struct(F.lit(k).alias("feature"), F.col(f).alias("forecast"), F.col(o).alias("observed"))
         for k, (f, o) in pairs.items()]))).where(F.col("forecast").isNotNull() & F.col("observed").isNotNull())
     long = long.withColumn("value", F.col("forecast") - F.col("observed"))
-    summary = long.groupBy("feature").agg(
-        F.count("*").alias("n"), stats.safe_corr(F.col("forecast"), F.col("observed")).alias("correlation"),
-        F.avg("value").alias("bias"), F.avg(F.abs("value")).alias("mae"))
-    hist = stats.grouped_histogram(long, ["feature"], "value", bins).groupBy("feature").agg(
+    # The summary statistics come from the histogram's range pass, so the matched flights are read twice, not three
+    # times (the range must be known before the bins are counted).
+    summary = {"n_rows": F.count("*"), "correlation": stats.safe_corr(F.col("forecast"), F.col("observed")),
+               "bias": F.avg("value"), "mae": F.avg(F.abs("value"))}
+    hist = stats.grouped_histogram(long, ["feature"], "value", bins, extra=summary)
+    return hist.groupBy("feature", F.col("n_rows").alias("n"), "correlation", "bias", "mae").agg(
         F.array_sort(F.collect_list(F.struct("bin", "lower", "upper", "n"))).alias("error_histogram"))
-    return summary.join(hist, "feature", "left")
 
 
 def delay_by_wind_and_traffic(spark: SparkSession, root: str, hub: str = config.HUB) -> DataFrame:
