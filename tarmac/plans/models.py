@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from tarmac.operators.metrics import auc_and_average_precision, classification_report, confusion_matrix
 from tarmac.plans.cleaning import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from tarmac.plans.congestion import FOREST_FEATURES
-from tarmac.session import source_folder, work_dir
+from tarmac.session import source_folder
 from tarmac.sources.tables import table
 
 LABEL = "touchdown_delayed"
@@ -137,7 +137,7 @@ def delay_scoring(spark: SparkSession, root: str, threshold: float = 0.5) -> Dat
     model, training = load_or_fit(spark, root)
     rows, _, _ = prepare_training_rows(training)
     scored = score(model, rows.where(F.col("split") == "test"), threshold)
-    base = f"{work_dir(spark)}/delay_scoring"
+    base = source_folder(spark, "delay_scoring", root)
     scored.write.mode("overwrite").parquet(f"{base}/scores")
     s = spark.read.parquet(f"{base}/scores")
     confusion_matrix(s).write.mode("overwrite").parquet(f"{base}/confusion_matrix")

@@ -15,7 +15,7 @@ from tarmac.functions.text import normalize_metar
 from tarmac.operators.small import broadcast_if_small
 from tarmac.plans.observations import (
     icao_lookup, match_archive_offsets, primary_observation_match, scoped_schedule)
-from tarmac.session import work_dir
+from tarmac.session import source_folder
 from tarmac.sources.tables import table
 
 OFFSETS = (0, 30)
@@ -201,7 +201,7 @@ def join_cleaned_flights(weather: DataFrame, cleaned: DataFrame, key: str = "fli
 def observation_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cleaned flights with primary and archive T0/T30 observations, written as the weather dataset."""
     from tarmac.plans.cleaning import cleaned_flights
-    path = out or f"{work_dir(spark)}/observation_dataset"
+    path = out or source_folder(spark, "observation_dataset", root)
     weather = flights_with_sources(spark, root)
     ds = join_cleaned_flights(weather, cleaned_flights(spark, root, 0))
     ds.write.mode("overwrite").parquet(path)
@@ -227,7 +227,7 @@ def write_snapshot(df: DataFrame, folder: str, version: str, start: dt.date, end
 
 def weather_dataset_snapshot(spark: SparkSession, root: str, version: str = "v1", start: dt.date = config.START,
                              end: dt.date = config.END, out: str | None = None) -> DataFrame:
-    folder = out or f"{work_dir(spark)}/snapshots"
+    folder = out or source_folder(spark, "snapshots", root)
     return write_snapshot(primary_observation_match(spark, root, start, end), folder, version, start, end)
 
 
