@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from tarmac.operators.metrics import auc_and_average_precision, classification_report, confusion_matrix
 from tarmac.plans.cleaning import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from tarmac.plans.congestion import FOREST_FEATURES
-from tarmac.session import source_folder
+from tarmac.session import run_folder, source_folder
 from tarmac.sources.tables import table
 
 LABEL = "touchdown_delayed"
@@ -104,19 +104,28 @@ def _training(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, root: str) -> str:
+    """Folder of the classifier's saved models for one source folder."""
     return source_folder(spark, "delay_classifier", root)
 
 
 def fit_and_save(spark: SparkSession, root: str):
+    """Fit, save to a new folder, then append that folder to the model manifest.
+
+    The manifest entry is written last, so a model whose save was interrupted
+    is never listed; earlier models are kept.
+    """
     training = _training(spark, root)
     model, numeric, categorical = train_delay_classifier(training)
-    model.write().overwrite().save(model_path(spark, root))
-    return model, training
+    path = run_folder(spark, "delay_classifier", root)
+    model.write().save(path)
+    spark.createDataFrame([(path,)], "path string").select("path", F.current_timestamp().alias("saved_at")).write.mode(
+        "append").parquet(f"{model_path(spark, root)}/_manifest")
+    return model, training, path
 
 
 def delay_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     """Fit, save, and report n, positives, AUC and average precision per split."""
-    model, training = fit_and_save(spark, root)
+    model, training, _ = fit_and_save(spark, root)
     rows, _, _ = prepare_training_rows(training)
     scored = score(model, rows)
     counts = scored.groupBy("split").agg(F.count("*").alias("n"), F.sum("label").cast("long").alias("positives"))
@@ -125,36 +134,40 @@ def delay_classifier_training(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_or_fit(spark: SparkSession, root: str):
+    """(model, training table, model folder): the latest listed model of this source folder, or a new fit."""
     from tarmac.sources.tables import path_exists
-    if path_exists(spark, model_path(spark, root)):
-        from tarmac.plans.cleaning import training_table
-        return PipelineModel.load(model_path(spark, root)), training_table(spark, root)
+    manifest = f"{model_path(spark, root)}/_manifest"
+    if path_exists(spark, manifest):
+        latest = spark.read.parquet(manifest).orderBy(F.col("saved_at").desc(), F.col("path").desc()).first()
+        if latest is not None:
+            from tarmac.plans.cleaning import training_table
+            return PipelineModel.load(latest["path"]), training_table(spark, root), latest["path"]
     return fit_and_save(spark, root)
 
 
 def delay_scoring(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     """Score the test split; write the confusion matrix and classification report beside the model."""
-    model, training = load_or_fit(spark, root)
+    model, training, _ = load_or_fit(spark, root)
     rows, _, _ = prepare_training_rows(training)
     scored = score(model, rows.where(F.col("split") == "test"), threshold)
-    base = source_folder(spark, "delay_scoring", root)
-    scored.write.mode("overwrite").parquet(f"{base}/scores")
+    base = run_folder(spark, "delay_scoring", root)
+    scored.write.parquet(f"{base}/scores")
     s = spark.read.parquet(f"{base}/scores")
-    confusion_matrix(s).write.mode("overwrite").parquet(f"{base}/confusion_matrix")
-    classification_report(s).write.mode("overwrite").parquet(f"{base}/classification_report")
+    confusion_matrix(s).write.parquet(f"{base}/confusion_matrix")
+    classification_report(s).write.parquet(f"{base}/classification_report")
     return s.select("flight_leg_key", "label", "probability", "prediction")
 
 
 def delay_feature_importance(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
     """Features ranked by total gain (normalised importance) and by number of splitting nodes."""
-    model, training = load_or_fit(spark, root)
+    model, training, saved = load_or_fit(spark, root)
     numeric, categorical = feature_lists(training)
     names = numeric + categorical
     gbt = [s for s in model.stages if isinstance(s, GBTClassificationModel)][0]
     gain = gbt.featureImportances.toArray().tolist()
     gains = spark.createDataFrame([(names[i], float(v)) for i, v in enumerate(gain) if v > 0],
                                   "feature string, value double")
-    stage_dirs = f"{model_path(spark, root)}/stages"
+    stage_dirs = f"{saved}/stages"
     jvm = spark.sparkContext._jvm
     fs_path = jvm.org.apache.hadoop.fs.Path(stage_dirs)
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

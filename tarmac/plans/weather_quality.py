@@ -15,7 +15,7 @@ from tarmac.functions.text import normalize_metar
 from tarmac.operators.small import broadcast_if_small
 from tarmac.plans.observations import (
     icao_lookup, match_archive_offsets, primary_observation_match, scoped_schedule)
-from tarmac.session import source_folder
+from tarmac.session import run_folder
 from tarmac.sources.tables import table
 
 OFFSETS = (0, 30)
@@ -201,10 +201,10 @@ def join_cleaned_flights(weather: DataFrame, cleaned: DataFrame, key: str = "fli
 def observation_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cleaned flights with primary and archive T0/T30 observations, written as the weather dataset."""
     from tarmac.plans.cleaning import cleaned_flights
-    path = out or source_folder(spark, "observation_dataset", root)
+    path = out or run_folder(spark, "observation_dataset", root)
     weather = flights_with_sources(spark, root)
     ds = join_cleaned_flights(weather, cleaned_flights(spark, root, 0))
-    ds.write.mode("overwrite").parquet(path)
+    ds.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -214,20 +214,20 @@ def write_snapshot(df: DataFrame, folder: str, version: str, start: dt.date, end
     t0 = time.perf_counter()
     base = f"{folder.rstrip('/')}/{version}"
     counter = Observation(f"snapshot_{version}")
-    df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{base}/parquet")
+    df.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(f"{base}/parquet")
     rows = int(counter.get["rows"])
-    spark.read.parquet(f"{base}/parquet").write.mode("overwrite").option("header", True).csv(f"{base}/csv")
+    spark.read.parquet(f"{base}/parquet").write.option("header", True).csv(f"{base}/csv")
     elapsed = time.perf_counter() - t0
     meta = spark.createDataFrame(
         [(version, start, end, rows, float(elapsed))],
         "version string, start_date date, end_date date, rows long, elapsed_seconds double")
-    meta.coalesce(1).write.mode("overwrite").json(f"{base}/metadata")
+    meta.coalesce(1).write.json(f"{base}/metadata")
     return meta
 
 
 def weather_dataset_snapshot(spark: SparkSession, root: str, version: str = "v1", start: dt.date = config.START,
                              end: dt.date = config.END, out: str | None = None) -> DataFrame:
-    folder = out or source_folder(spark, "snapshots", root)
+    folder = out or run_folder(spark, "snapshots", root)
     return write_snapshot(primary_observation_match(spark, root, start, end), folder, version, start, end)
 
 

@@ -82,3 +82,12 @@ def source_folder(spark: SparkSession, name: str, root: str) -> str:
 
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{name}/{tag}"
+
+
+def run_folder(spark: SparkSession, name: str, root: str) -> str:
+    """A new folder for one run of a job over one source folder.
+
+    Writers use Spark's default error-if-exists mode on it, so a run never
+    replaces what an earlier run wrote; the caller returns what it read back.
+    """
+    return f"{source_folder(spark, name, root)}/run-{uuid.uuid4().hex}"

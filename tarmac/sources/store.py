@@ -1,17 +1,18 @@
 """Incremental per-station store of archive observations.
 
-The store is Parquet partitioned by (station, range_id, date); a manifest of
-(station, range_start, range_end, range_id) rows is appended after a station's
-rows are written. The current range of a station is its latest manifest entry,
-and readers keep only rows of that range, so a changed range supersedes the old
-rows without deleting anything, and a run stopped between the data write and
-the manifest append simply redoes that station (the partition overwrite is
-dynamic, so the rewrite is idempotent).
+Rows are appended as Parquet partitioned by (station, run_id, date) under
+``rows``; nothing is ever replaced or deleted. After a run's rows are written
+a manifest row (station, range_start, range_end, range_id, run_id) is appended
+for each station it loaded. A station's current entry is its latest manifest
+row, and readers keep only rows of that entry's run, so a changed range
+supersedes older rows, and a run stopped before its manifest append leaves
+rows that no reader sees (the next run loads that station again).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from tarmac.plans.observations import valid_airports
 from tarmac.session import checkpointed, source_folder
 from tarmac.sources.tables import parse_archive_valid, path_exists, table
 
-MANIFEST_SCHEMA = "station string, range_start timestamp, range_end timestamp, range_id string, written_at timestamp"
+MANIFEST_SCHEMA = ("station string, range_start timestamp, range_end timestamp, range_id string, run_id string, "
+                   "written_at timestamp")
 
 
 def station_ranges(schedule: DataFrame, airports: DataFrame, as_of: dt.datetime = config.AS_OF) -> DataFrame:
@@ -42,14 +44,12 @@ def station_ranges(schedule: DataFrame, airports: DataFrame, as_of: dt.datetime
 
 
 def _read_manifest(spark: SparkSession, store: str) -> DataFrame:
-    path = f"{store}/_manifest"
+    path = f"{store}/_runs"
     if path_exists(spark, path):
         return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
     return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-
-
 def current_ranges(manifest: DataFrame) -> DataFrame:
     w = Window.partitionBy("station").orderBy(F.col("written_at").desc(), F.col("range_id").desc())
     return manifest.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "written_at")
@@ -68,21 +68,22 @@ def refresh_station_store(spark: SparkSession, ranges: DataFrame, archive: DataF
         # Only rows inside a range to load are deduplicated, so the shuffle carries those rows alone.
         rows = parsed.join(broadcast_if_small(todo), "station", "inner").where(
             (F.col("valid") >= F.col("range_start")) & (F.col("valid") < F.col("range_end")))
-        (rows.select("station", "range_id", F.to_date("valid").alias("date"), "valid", "metar").distinct()
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("station", "range_id", "date").parquet(f"{store}/data"))
-        todo.select("station", "range_start", "range_end", "range_id",
-                    F.current_timestamp().alias("written_at")).write.mode("append").parquet(f"{store}/_manifest")
+        run_id = uuid.uuid4().hex
+        (rows.select("station", F.lit(run_id).alias("run_id"), F.to_date("valid").alias("date"), "valid", "metar")
+         .distinct().write.mode("append").partitionBy("station", "run_id", "date").parquet(f"{store}/rows"))
+        todo.select("station", "range_start", "range_end", "range_id", F.lit(run_id).alias("run_id"),
+                    F.current_timestamp().alias("written_at")).write.mode("append").parquet(f"{store}/_runs")
     return read_station_store(spark, store)
 
 
 def read_station_store(spark: SparkSession, store: str) -> DataFrame:
-    """The store's current rows: one per distinct (station, valid, metar) within each station's range."""
-    cur = current_ranges(_read_manifest(spark, store)).select("station", "range_id")
-    if not path_exists(spark, f"{store}/data"):
+    """The store's current rows: one per distinct (station, valid, metar) of each station's current run."""
+    cur = current_ranges(_read_manifest(spark, store)).select("station", "run_id")
+    if not path_exists(spark, f"{store}/rows"):
         return spark.createDataFrame([], "station string, valid timestamp, metar string")
-    data = spark.read.parquet(f"{store}/data")
-    return data.join(broadcast_if_small(cur), ["station", "range_id"], "left_semi").select("station", "valid", "metar").distinct()
+    data = spark.read.parquet(f"{store}/rows")
+    return data.join(broadcast_if_small(cur), ["station", "run_id"], "left_semi").select(
+        "station", "valid", "metar").distinct()
 
 
 def station_store_refresh(spark: SparkSession, root: str, store: str | None = None, force: bool = False,

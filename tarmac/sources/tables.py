@@ -7,6 +7,7 @@ that the columns a job needs are present.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,12 +62,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The Parquet dataset at ``path`` when a finished write is there, else ``build()`` written there first.
 
-    A finished write is one with the ``_SUCCESS`` marker that Spark leaves last;
-    a folder from an interrupted write is rebuilt and overwritten.
+    A finished write is one with the ``_SUCCESS`` marker that Spark leaves last:
+    either at ``path`` itself or in one of its ``attempt-*`` folders, the
+    latest of which is read. A new build goes to a fresh attempt folder, so a
+    folder left by an interrupted write is never read and never removed.
     """
-    if not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
-    return scan_parquet(spark, path)
+    base = path.rstrip("/")
+    if path_exists(spark, f"{base}/_SUCCESS"):
+        return scan_parquet(spark, base)
+    done = _finished_attempts(spark, base)
+    if done:
+        return scan_parquet(spark, done[-1])
+    target = f"{base}/attempt-{uuid.uuid4().hex}"
+    build().write.parquet(target)
+    return scan_parquet(spark, target)
+
+
+def _finished_attempts(spark: SparkSession, base: str) -> list[str]:
+    """Attempt folders under ``base`` holding a finished write, oldest first."""
+    if not path_exists(spark, base):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for st in fs.listStatus(root):
+        p = st.getPath()
+        if st.isDirectory() and p.getName().startswith("attempt-") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            found.append((st.getModificationTime(), p.toString()))
+    return [p for _, p in sorted(found)]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
