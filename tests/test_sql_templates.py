@@ -59,3 +59,25 @@ def test_load_or_build_rebuilds_an_unfinished_write(spark, tmp_path):
     os.remove(path / "_SUCCESS")
     out = load_or_build(spark, str(path), lambda: spark.range(7))
     assert out.count() == 7
+
+
+def test_load_or_build_keeps_the_unfinished_files(spark, tmp_path):
+    path = tmp_path / "ds"
+    spark.range(3).write.parquet(str(path))
+    os.remove(path / "_SUCCESS")
+    before = sorted(p.name for p in path.iterdir())
+    assert load_or_build(spark, str(path), lambda: spark.range(7)).count() == 7
+    assert load_or_build(spark, str(path), lambda: spark.range(9)).count() == 7  # the finished attempt is reused
+    assert all((path / name).exists() for name in before)
+
+
+def test_writing_job_never_replaces_an_existing_output(spark, sf001, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from tarmac.plans.extracts import hub_flight_extract
+
+    out = str(tmp_path / "flights")
+    first = hub_flight_extract(spark, sf001, out=out).count()
+    with pytest.raises(AnalysisException):
+        hub_flight_extract(spark, sf001, out=out)
+    assert spark.read.parquet(out).count() == first
