@@ -34,8 +34,10 @@ def delay_class_balance(spark: SparkSession, root: str) -> DataFrame:
     s = s.select((d > 0).cast("int").alias("label"),
                  F.when(m <= 10, "train").when(m == 11, "validation").otherwise("test").alias("split"))
     per = s.groupBy("split").agg(F.count("*").alias("n"), F.sum("label").alias("positives"))
-    allr = s.agg(F.count("*").alias("n"), F.sum("label").alias("positives")).select(F.lit("all").alias("split"), "n",
-                                                                                    "positives")
+    # The "all" row sums the (at most three) per-split rows, so the schedule is scanned once and the
+    # shuffled partial aggregate is reused; a global aggregate still yields n = 0 on empty input.
+    allr = per.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"),
+                   F.sum("positives").alias("positives")).select(F.lit("all").alias("split"), "n", "positives")
     out = per.unionByName(allr)
     return out.select("split", "n", F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
                       F.try_divide(F.col("positives").cast("double"), F.col("n").cast("double")).alias("rate"))

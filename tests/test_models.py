@@ -13,3 +13,16 @@ def test_classifier_scores_are_bounded_and_reproducible(spark, data_root):
         assert 0 <= r["positives"] <= r["n"]
         for m in ("auc", "average_precision"):
             assert r[m] is None or 0.0 <= r[m] <= 1.0
+
+
+def test_delay_class_balance_keeps_the_all_row_on_empty_input(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/flight_schedule.parquet").limit(0).write.parquet(str(tmp_path / "flight_schedule.parquet"))
+    rows = models.delay_class_balance(spark, str(tmp_path)).collect()
+    assert [(r.split, r.n, r.positives, r.rate) for r in rows] == [("all", 0, 0, None)]
+
+
+def test_delay_class_balance_all_row_sums_the_splits(spark, sf001):
+    rows = {r.split: r for r in models.delay_class_balance(spark, sf001).collect()}
+    parts = [r for k, r in rows.items() if k != "all"]
+    assert rows["all"].n == sum(r.n for r in parts)
+    assert rows["all"].positives == sum(r.positives for r in parts)
