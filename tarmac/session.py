@@ -7,7 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_WORK: dict[int, str] = {}
+#: Work folders of sessions that name none, by application id.
+_LOCAL_WORK: dict[str, str] = {}
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -18,19 +19,20 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
-    On a cluster this is the folder named in ``spark.checkpoint.dir``. Only when
-    the session has none (a local run) is a fresh folder made and registered.
+    This is the folder named in ``spark.checkpoint.dir``. A session without
+    that setting gets a fresh temporary folder if its master is local; on a
+    cluster that raises, as executors would each write to their own disk.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    key = id(spark)
-    if key not in _LOCAL_WORK:
-        _LOCAL_WORK[key] = tempfile.mkdtemp(prefix="tarmac-work-")
-        spark.conf.set("spark.checkpoint.dir", _LOCAL_WORK[key])
-        spark.sparkContext.setCheckpointDir(_LOCAL_WORK[key])
-    return _LOCAL_WORK[key]
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        context = spark.sparkContext
+        if not context.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        if context.applicationId not in _LOCAL_WORK:
+            _LOCAL_WORK[context.applicationId] = tempfile.mkdtemp(prefix="tarmac-work-")
+        folder = _LOCAL_WORK[context.applicationId]
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:

@@ -1,6 +1,5 @@
 import glob
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -12,9 +11,6 @@ from tarmac.session import local_session
 def spark():
     s = local_session(cores=4, shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="tarmac-test-")
-        s.conf.set("spark.checkpoint.dir", d)
     yield s
 
 
