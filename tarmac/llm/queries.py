@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import lines, mixing, quality, sharding
+from tarmac.llm import language, lines, mixing, pages, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,16 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the lines that many documents share."""
     return lines.drop_shared_lines(_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page."""
+    return pages.extracted(_table(spark, folder, "pages"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0, F.lit(False))
+    model = language.fitted(docs.filter(~held_out))
+    return language.identified(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "reliable")

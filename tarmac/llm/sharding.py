@@ -5,11 +5,11 @@ along the metadata dimension that is widest in it, at the weighted median, or
 at two fifths for five shards, and so on, until each leaf is one shard. So a
 shard covers a compact range of source, language, length and id.
 
-The median is found by counting bytes in ranges of the dimension, three times,
-each time within the range where the cut lies; the last count splits documents
-of one value by a hash, so a source that holds most of the corpus is cut like
-any other. All nodes of a level share these counts, whose results are bounded
-by the number of shards.
+Along a dimension, documents are ordered by a whole number: the value, then a
+hash, so that a source holding most of the corpus is cut like any other. The
+median is found by counting bytes in ranges of that number, then again within
+the range where the cut lies, until that range is light. All nodes of a level
+share these counts, whose results are bounded by the number of shards.
 """
 
 from __future__ import annotations
@@ -21,75 +21,69 @@ from tarmac.llm.text import whole
 from tarmac.session import written_stage
 
 #: Ranges in one count.
-BINS = 1024
+BINS = 4096
 #: Bytes that a document takes besides its text.
 ROW_BYTES = 16
 #: Rows that are numbered together within a shard.
 BLOCK_ROWS = 4096
+#: The cut is settled when the range it lies in holds less than this share of a shard.
+TOLERANCE = 0.0005
+DIMENSIONS = ("by_source", "by_lang", "by_length")
+#: Hash values that order documents of one value.
+_TIES = 2**15
 
 
-def _as_number(text: Column) -> Column:
-    """A number that sorts like the first six bytes of ``text``; null is -1."""
-    prefix = F.substring(F.rpad(F.hex(F.encode(text, "UTF-8")), 12, "0"), 1, 12)
-    return F.coalesce(F.conv(prefix, 16, 10).cast("double"), F.lit(-1.0))
+def _ordered(value: Column) -> Column:
+    """A value below 2^48 and the row's hash as one number."""
+    return F.coalesce(value.cast("long"), F.lit(0)) * _TIES + F.pmod("hash", F.lit(_TIES))
 
 
-def _dimensions() -> dict[str, Column]:
-    return {"by_source": _as_number(F.col("source")), "by_lang": _as_number(F.col("lang")),
-            "by_length": F.log(F.col("size").cast("double")), "by_id": F.coalesce(F.col("doc_id").cast("double"), F.lit(-1.0))}
+def _prefix(text: Column) -> Column:
+    """A number that sorts like the first six bytes of ``text``."""
+    return F.conv(F.substring(F.rpad(F.hex(F.encode(text, "UTF-8")), 12, "0"), 1, 12), 16, 10)
 
 
-def _by_leaf(values: dict[int, float], shards: int) -> Column:
-    """The value of each row's node, from a literal list that is as long as the number of shards."""
-    return F.get(F.array(*[F.lit(float(values.get(leaf, 0.0))) for leaf in range(shards)]), F.col("leaf"))
+def _of_node(values: dict[int, int], shards: int) -> Column:
+    """The value of each row's node, looked up in a literal list as long as the number of shards."""
+    listed = ",".join(f"{values.get(leaf, 0)}L" for leaf in range(shards))
+    return F.expr(f"get(array({listed}), leaf)")
 
 
-def _crossing(rows: DataFrame, bin_of: Column, aims: dict[int, float]) -> tuple[dict[int, int], dict[int, float]]:
-    """Per node, the bin in which the running sum of bytes reaches the aim, and the bytes before that bin."""
-    counts = rows.groupBy("leaf", bin_of.alias("bin")).agg(F.sum("size").alias("size")).collect()
-    at, before = {}, {}
-    for leaf, aim in aims.items():
-        total = 0.0
-        for row in sorted((r for r in counts if r["leaf"] == leaf), key=lambda r: r["bin"]):
-            at[leaf], before[leaf] = row["bin"], total
-            total += row["size"]
-            if total >= aim:
-                break
-    return at, before
-
-
-def _cut(rows: DataFrame, nodes: dict[int, int], shards: int) -> Column:
-    """Whether each row goes to the right half of its node."""
-    names = list(_dimensions())
-    found = rows.groupBy("leaf").agg(F.sum("size").alias("size"), *[f(n).alias(f"{k}_{n}") for n in names for k, f in (("lo", F.min), ("hi", F.max))]).collect()
-    spread = {n: max(r[f"hi_{n}"] for r in found) - min(r[f"lo_{n}"] for r in found) or 1.0 for n in names}
-    dim, lo, width, aims = {}, {}, {}, {}
-    for r in found:
-        leaf = r["leaf"]
+def _cuts(rows: DataFrame, nodes: dict[int, int], shards: int) -> tuple[dict[int, int], dict[int, int]]:
+    """Per node that is to be cut, the dimension and the last number that stays in the left half."""
+    ends = [f(d).alias(f"{k}_{d}") for d in DIMENSIONS for k, f in (("lo", F.min), ("hi", F.max))]
+    found = {r["leaf"]: r for r in rows.groupBy("leaf").agg(F.sum("size").alias("size"), *ends).collect()}
+    width = lambda r, d: r[f"hi_{d}"] - r[f"lo_{d}"]
+    overall = {d: max(r[f"hi_{d}"] for r in found.values()) - min(r[f"lo_{d}"] for r in found.values()) or 1 for d in DIMENSIONS}
+    dimension, low, step, aim, last = {}, {}, {}, {}, {}
+    for leaf, r in found.items():
         if nodes[leaf] > 1:
-            widest = max(names, key=lambda n: (r[f"hi_{n}"] - r[f"lo_{n}"]) / spread[n])
-            dim[leaf], lo[leaf] = names.index(widest), r[f"lo_{widest}"]
-            width[leaf] = (r[f"hi_{widest}"] - r[f"lo_{widest}"]) / BINS or 1.0
-            aims[leaf] = r["size"] * (nodes[leaf] // 2) / nodes[leaf]
-    per = lambda values: _by_leaf(values, shards)
-    split = rows.filter(F.col("leaf").isin(list(aims)))
-    value = F.get(F.array(*names), per(dim).cast("int"))
-    coarse = F.least(F.floor((value - per(lo)) / F.greatest(per(width), F.lit(1e-300))), F.lit(BINS - 1))
-    at, before = _crossing(split, coarse, aims)
-    start = {k: lo[k] + at[k] * width[k] for k in at}
-    within = F.floor((value - per(start)) / F.greatest(per(width), F.lit(1e-300)) * BINS)
-    fine = F.greatest(F.lit(0), F.least(within, F.lit(BINS - 1)))
-    left = {k: aims[k] - before[k] for k in at}
-    at_fine, before_fine = _crossing(split.filter(coarse == per(at)), fine, left)
-    tie = F.pmod(F.xxhash64("hash", F.lit("tie")), F.lit(BINS * BINS))
-    left = {k: left[k] - before_fine[k] for k in at_fine}
-    here = split.filter((coarse == per(at)) & (fine == per(at_fine)))
-    at_tie, before_tie = _crossing(here, F.floor(tie / BINS), left)
-    left = {k: left[k] - before_tie[k] for k in at_tie}
-    at_last, _ = _crossing(here.filter(F.floor(tie / BINS) == per(at_tie)), tie % BINS, left)
-    last = {k: at_tie[k] * BINS + at_last[k] for k in at_last}
-    beyond = (coarse > per(at)) | ((coarse == per(at)) & ((fine > per(at_fine)) | ((fine == per(at_fine)) & (tie > per(last)))))
-    return F.col("leaf").isin(list(aims)) & beyond
+            d = max(DIMENSIONS, key=lambda d: width(r, d) / overall[d])
+            dimension[leaf], low[leaf], step[leaf] = DIMENSIONS.index(d), r[f"lo_{d}"], width(r, d) // BINS + 1
+            aim[leaf] = r["size"] * (nodes[leaf] // 2) / nodes[leaf]
+    light = TOLERANCE * sum(r["size"] for r in found.values()) / shards
+    value = F.get(F.array(*DIMENSIONS), _of_node(dimension, shards).cast("int"))
+    while low:
+        # Nodes that are settled have steps of 0, and none of their rows is counted.
+        steps = _of_node(step, shards)
+        bins = F.floor((value - _of_node(low, shards)) / F.greatest(steps, F.lit(1)))
+        counted = rows.filter(steps > 0).select("leaf", "size", bins.alias("bin")).filter(F.col("bin").between(0, BINS - 1))
+        sizes: dict[int, dict[int, int]] = {leaf: {} for leaf in low}
+        for r in counted.groupBy("leaf", "bin").agg(F.sum("size").alias("size")).collect():
+            sizes[r["leaf"]][r["bin"]] = r["size"]
+        for leaf, by_bin in sizes.items():
+            for at in sorted(by_bin):
+                if by_bin[at] >= aim[leaf]:
+                    break
+                aim[leaf] -= by_bin[at]
+            start = low[leaf] + at * step[leaf]
+            if by_bin[at] <= light or step[leaf] == 1:
+                # The range goes to the side that it brings nearer to its aim.
+                last[leaf] = start + step[leaf] - 1 if aim[leaf] > by_bin[at] / 2 else start - 1
+                del low[leaf], step[leaf]
+            else:
+                low[leaf], step[leaf] = start, (step[leaf] - 1) // BINS + 1
+    return dimension, last
 
 
 def shards_of(docs: DataFrame, shards: int = 40) -> DataFrame:
@@ -104,14 +98,18 @@ def shards_of(docs: DataFrame, shards: int = 40) -> DataFrame:
     rows = docs.select("doc_id", "source", "lang", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
                        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
     # Equal rows get different hashes, or a large group of them could not be cut.
-    numbered = rows.withColumn("hash", F.xxhash64("doc_id", "text_crc32", F.monotonically_increasing_id()))
-    rows = written_stage(numbered.select("doc_id", "size", "text_crc32", "hash", F.lit(0).alias("leaf"),
-                                         *[v.alias(k) for k, v in _dimensions().items()]), "shard-rows")
+    hashed = rows.withColumn("hash", F.xxhash64("doc_id", "text_crc32", F.monotonically_increasing_id()))
+    values = {"by_source": _prefix(F.col("source")), "by_lang": _prefix(F.col("lang")),
+              "by_length": F.log("size") * 2**40}
+    rows = written_stage(hashed.select("doc_id", "size", "text_crc32", "hash", F.lit(0).alias("leaf"),
+                                       *[_ordered(values[d]).alias(d) for d in DIMENSIONS]), "shard-rows")
     nodes = {0: shards}
     while max(nodes.values()) > 1:
-        step = F.get(F.array(*[F.lit(nodes.get(leaf, 0) // 2) for leaf in range(shards)]), F.col("leaf"))
-        right = _cut(rows, nodes, shards)
-        rows = written_stage(rows.withColumn("leaf", F.col("leaf") + F.when(right, step).otherwise(0)), "shard-rows")
+        dimension, last = _cuts(rows, nodes, shards)
+        value = F.get(F.array(*DIMENSIONS), _of_node(dimension, shards).cast("int"))
+        to_right = _of_node({leaf: nodes[leaf] // 2 for leaf in last}, shards)
+        moved = F.when(value > _of_node(last, shards), to_right).otherwise(0)
+        rows = written_stage(rows.withColumn("leaf", (F.col("leaf") + moved).cast("int")), "shard-rows")
         nodes = {at: n for leaf, size in nodes.items()
                  for at, n in ([(leaf, size)] if size == 1 else [(leaf, size // 2), (leaf + size // 2, size - size // 2)])}
     return _with_slots(rows, shards)
