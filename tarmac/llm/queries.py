@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, lines, mixing, pages, quality, sharding
+from tarmac.llm import (decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality,
+                        sharding, substrings)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +49,24 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0, F.lit(False))
     model = language.fitted(docs.filter(~held_out))
     return language.identified(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "reliable")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document is in, from shingles of four words."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), length=4)
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that quotes a benchmark item, with the longest overlap."""
+    return decontamination.overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The places of personal data, and of words that reveal it, in every document."""
+    return privacy.summary(privacy.personal_data(_table(spark, folder, "documents")))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier document has."""
+    return substrings.drop_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
