@@ -136,6 +136,6 @@ def mixed(docs: DataFrame) -> DataFrame:
     nth = F.row_number().over(Window.partitionBy("_key", "_source").orderBy("_key"))
     twins = joined.filter("_rows > 1").withColumn("_i", nth).withColumn(
         "_n", F.floor(F.col("_all") * F.col("_i") / F.col("_rows")) - F.floor(F.col("_all") * (F.col("_i") - 1) / F.col("_rows")))
-    every = alone.select(*named.columns, "_n").unionByName(twins.select(*named.columns, "_n")).filter("_n > 0")
+    every = alone.unionByName(twins.drop("_i")).filter("_n > 0")
     repeated = every.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n").cast("long"))))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -189,4 +189,4 @@ def one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         return kept
     one = kept.join(twice, "doc_id", "left_semi").groupBy("doc_id").agg(
         F.min_by(F.struct(*[F.col(f"`{c}`") for c in docs.columns]), F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
-    return kept.join(twice, "doc_id", "left_anti").select(*kept.columns).unionByName(one)
+    return kept.join(twice, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(one)

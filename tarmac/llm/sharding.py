@@ -53,6 +53,8 @@ def _cuts(rows: DataFrame, nodes: dict[int, int], shards: int) -> tuple[dict[int
     """Per node that is to be cut, the dimension and the last number that stays in the left half."""
     ends = [f(d).alias(f"{k}_{d}") for d in DIMENSIONS for k, f in (("lo", F.min), ("hi", F.max))]
     found = {r["leaf"]: r for r in rows.groupBy("leaf").agg(F.sum("size").alias("size"), *ends).collect()}
+    if not found:
+        return {}, {}
     width = lambda r, d: r[f"hi_{d}"] - r[f"lo_{d}"]
     overall = {d: max(r[f"hi_{d}"] for r in found.values()) - min(r[f"lo_{d}"] for r in found.values()) or 1 for d in DIMENSIONS}
     dimension, low, step, aim, last = {}, {}, {}, {}, {}
