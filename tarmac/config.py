@@ -25,7 +25,3 @@ MATCH_OFFSETS = (0, 30)
 
 # Width of traffic bins, in seconds.
 BIN_SECONDS = 900
-
-# Largest small-side table, in rows, that a join broadcasts; beyond it the join
-# shuffles both sides (and adaptive execution may still pick a broadcast).
-BROADCAST_MAX_ROWS = 500_000

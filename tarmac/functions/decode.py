@@ -56,7 +56,7 @@ def _num(text: Column, pattern: str, group: int = 1) -> Column:
 
 def body_words(report: Column) -> Column:
     """Upper-cased words of the report before any trend or remark section."""
-    body = F.regexp_replace(F.upper(report), r"\s+", " ")
+    body = F.regexp_replace(F.regexp_replace(F.upper(report), r"\s*=\s*$", ""), r"\s+", " ")
     body = F.regexp_replace(body, r"\s(RMK|NOSIG|BECMG|TEMPO|PROB\d{2})(\s.*)?$", "")
     return F.split(F.trim(body), " ")
 
@@ -121,7 +121,10 @@ def temperature_pressure(words: Column) -> dict[str, Column]:
 
 
 def phenomena(words: Column) -> dict[str, Column]:
-    wx = F.filter(words, lambda w: w.rlike(WEATHER_WORD) & (F.length(w) >= 2) & ~w.rlike(r"^\d"))
+    # Station names can read like weather; the groups start after the time.
+    time = F.array_position(F.transform(words, lambda w: w.rlike(r"^\d{6}Z?$")), True)
+    groups = F.slice(words, F.greatest(time, F.lit(1)).cast("int") + 1, F.greatest(F.size(words), F.lit(0)))
+    wx = F.filter(groups, lambda w: w.rlike(WEATHER_WORD) & (F.length(w) >= 2) & ~w.rlike(r"^\d"))
 
     def has(code: str):
         return lambda w: F.regexp_replace(w, r"^(\+|-|VC)", "").rlike(code)
@@ -174,9 +177,10 @@ def taf_groups(report: Column) -> Column:
 def decode_taf_at(report: Column, at: Column) -> dict[str, Column]:
     """Wind speed (kt), visibility (m) and cloud base (ft) prevailing at instant ``at``.
 
-    Applies the base group, FM groups that have started and BECMG groups that
-    have completed, later groups overriding earlier ones element by element;
-    TEMPO and PROB groups are ignored. Outside the validity period all are null.
+    The last FM group that has started, or else the base group, gives the
+    conditions; BECMG groups after it that have completed override them element
+    by element. TEMPO and PROB groups are ignored, and CAVOK and the codes for no
+    cloud end earlier layers. Outside the validity period all are null.
     """
     groups = taf_groups(report)
     base = F.try_element_at(groups, F.lit(1))
@@ -194,7 +198,10 @@ def decode_taf_at(report: Column, at: Column) -> dict[str, Column]:
         return (F.when(g.rlike(fm), fm_t <= at).when(g.rlike(bpat), b_end <= at)
                 .when(g.rlike(r"^(TEMPO|PROB)"), F.lit(False)).otherwise(F.lit(True)))
 
-    live = F.filter(groups, applies)
+    started = F.filter(groups, applies)
+    # An FM group replaces everything before it.
+    newest = F.array_max(F.transform(started, lambda g, i: F.when(g.rlike(r"^FM\d{6}"), i + 1).otherwise(1)))
+    live = F.slice(started, F.coalesce(newest, F.lit(1)), F.greatest(F.size(started), F.lit(0)))
 
     def last_value(pattern: str, group: int, scale: float = 1.0) -> Column:
         vals = F.transform(live, lambda g: F.nullif(F.regexp_extract(g, pattern, group), F.lit("")))
@@ -206,7 +213,9 @@ def decode_taf_at(report: Column, at: Column) -> dict[str, Column]:
         g.rlike(r"\bCAVOK\b"), F.lit("10000")).otherwise(F.nullif(F.regexp_extract(g, r"\s(\d{4})(\s|$)", 1), F.lit(
             "")))), lambda x: x.isNotNull()), F.lit(-1)))
     vis = F.when(vis_text == "9999", F.lit(10000.0)).otherwise(vis_text.cast("double"))
-    cloud = last_value(r"\b(FEW|SCT|BKN|OVC)(\d{3})", 2, 100.0)
+    layers = F.filter(F.transform(live, lambda g: F.when(g.rlike(r"\b(CAVOK|NSC|SKC|NCD|CLR)\b"), F.lit("none")).otherwise(
+        F.nullif(F.regexp_extract(g, r"\b(FEW|SCT|BKN|OVC)(\d{3})", 2), F.lit("")))), lambda x: x.isNotNull())
+    cloud = F.nullif(F.try_element_at(layers, F.lit(-1)), F.lit("none")).cast("double") * 100
     inside = (at >= v_start) & (at < v_end) & report.isNotNull()
     return {
         "wind_speed": F.when(inside, wind_speed),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tarmac import config
 from tarmac.functions.text import null_if_sentinel
 from tarmac.functions.weathercols import distance_band_index, distance_band_label
 from tarmac.operators import stats
@@ -117,16 +118,10 @@ def leg_dedupe(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_legs(legs)
 
 
-def leg_listing(spark: SparkSession, root: str, min_key: str | None = None) -> DataFrame:
-    """Legs whose key is at or after ``min_key``, latest departure day first, through the SQL template.
-
-    Leg keys start with the departure date as ``yyyyMMdd``, so a string bound on
-    the key is a date bound; the default is the first day of the analysed period.
-    """
-    from tarmac import config
+def leg_listing(spark: SparkSession, root: str, hub: str = config.HUB, min_minutes: int = 15) -> DataFrame:
+    """Arrivals at the hub that were at least ``min_minutes`` late, day by day, through the SQL template."""
     from tarmac.sources.sql import run_sql_template
-    bound = min_key if min_key is not None else config.START.strftime("%Y%m%d")
-    return run_sql_template(spark, root, "leg_listing", min_key=bound)
+    return run_sql_template(spark, root, "leg_listing", hub=hub, min_minutes=min_minutes)
 
 
 def duplicate_leg_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -321,12 +316,12 @@ WITH d AS (
 # Reference SQL (DuckDB): one row per leg key, the latest actual times kept.
 LEG_DEDUPE_SQL = LEGS_DEDUPED_CTE + "SELECT * FROM d"
 
-# Reference SQL (DuckDB): the ordered leg listing from the first day of 2025 on.
-LEG_LISTING_SQL = r"""
-SELECT FlightLegUtcId, AircraftType, AircraftSubType, AircraftRegistration, DepartureAirport,
-       ActualArrivalAirport, SOBT
-FROM legs WHERE FlightLegUtcId >= '20250101'
-ORDER BY SDD DESC, FlightLegUtcId ASC
+# Reference SQL (DuckDB): hub arrivals at least a quarter of an hour late.
+LEG_LISTING_SQL = f"""
+WITH late AS (SELECT *, date_sub('minute', SIBT, AIBT) AS minutes_late FROM legs WHERE ActualArrivalAirport = '{config.HUB}')
+SELECT CAST(AIBT AS DATE) AS arrival_day, minutes_late, DepartureAirport AS origin, ArrivalRunway AS runway,
+       FlightLegUtcId AS leg_key
+FROM late WHERE minutes_late >= 15 ORDER BY arrival_day, minutes_late DESC, leg_key
 """
 
 # Reference SQL (DuckDB): summary statistics of the delay and duration columns.

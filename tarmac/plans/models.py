@@ -66,9 +66,12 @@ def prepare_training_rows(df: DataFrame) -> tuple[DataFrame, list[str], list[str
     return rows, numeric, categorical
 
 
-def train_delay_classifier(training: DataFrame, max_iter: int = 1000, seed: int = 42, max_bins: int | None = None,
+def train_delay_classifier(training: DataFrame, max_iter: int = 100, seed: int = 42, max_bins: int | None = None,
                            validation_tol: float = 0.0):
-    """Fit the feature pipeline on train rows and a class-weighted GBT with validation-based stopping."""
+    """Fit the feature pipeline on train rows and a class-weighted GBT of at most ``max_iter`` trees.
+
+    With validation rows, boosting stops where their loss starts to rise.
+    """
     rows, numeric, categorical = prepare_training_rows(training)
     train = rows.where(F.col("split") == "train")
     fit_rows = rows.where(F.col("split").isin("train", "validation"))
@@ -84,7 +87,7 @@ def train_delay_classifier(training: DataFrame, max_iter: int = 1000, seed: int
         "weight", F.when(F.col("label") == 1, F.lit(float(weight))).otherwise(F.lit(1.0))).withColumn(
         "is_validation", F.col("split") == "validation")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", stepSize=0.05,
-                        maxIter=max_iter if has_val else min(max_iter, 100), maxDepth=6, minInstancesPerNode=50,
+                        maxIter=max_iter, maxDepth=6, minInstancesPerNode=50,
                         subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed, maxBins=bins,
                         validationTol=validation_tol)
     if has_val:

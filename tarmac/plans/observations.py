@@ -17,7 +17,6 @@ from tarmac import config
 from tarmac.functions.text import normalize_metar, observation_token
 from tarmac.functions.timecols import observation_time
 from tarmac.operators.matching import bucketed_window_join, nearest_pick
-from tarmac.operators.small import broadcast_if_small
 from tarmac.sources.tables import parse_archive_valid, require_columns, table
 
 
@@ -188,7 +187,7 @@ def match_archive_offsets(flights: DataFrame, archive: DataFrame, airports: Data
               .join(stations, "icao", "left_semi")
               .groupBy("iata").agg(F.min("icao").alias("icao")))
     f = (flights.where(F.col("ata").isNotNull())
-         .join(broadcast_if_small(lookup), F.col("airport") == F.col("iata"), "inner")
+         .join(lookup, F.col("airport") == F.col("iata"), "inner")
          .select(F.col("flight_key_id").alias("_key"), F.col("icao").alias("_st"), F.col("ata").alias("_ata")))
     o = clean.select(F.col("station").alias("_ost"), F.col("valid").alias("_obs"), F.col("metar").alias("_report"))
     j = bucketed_window_join(f, o, flight_station="_st", flight_time="_ata", obs_station="_ost",

@@ -12,7 +12,6 @@ from pyspark.sql.window import Window
 
 from tarmac import config
 from tarmac.functions.text import normalize_metar
-from tarmac.operators.small import broadcast_if_small
 from tarmac.plans.observations import (
     icao_lookup, match_archive_offsets, primary_observation_match, scoped_schedule)
 from tarmac.session import run_folder
@@ -43,7 +42,7 @@ def flights_with_sources(spark: SparkSession, root: str, start: dt.date = config
     airports = sched.select(F.col("FlightLegUtcId").alias("flight_key_id"), F.col("ArrivalAirport").alias("arrival_iata"))
     out = out.join(airports, "flight_key_id", "left")
     lk = icao_lookup(table(spark, root, "airports"), as_of)
-    return out.join(broadcast_if_small(lk), F.col("arrival_iata") == F.col("iata"), "left").drop("iata").withColumnRenamed(
+    return out.join(lk, F.col("arrival_iata") == F.col("iata"), "left").drop("iata").withColumnRenamed(
         "icao", "arrival_icao")
 
 
@@ -107,7 +106,7 @@ def observation_source_divergence(spark: SparkSession, root: str, offset: int =
     ap = F.round(F.col("pct_archive_available") * 100, 1)
     out = q.select("icao", "num_records", pp.alias("primary_pct"), ap.alias("archive_pct"),
                    F.round(F.col("pct_reports_equal_of_both_present") * 100, 1).alias("equal_pct"))
-    out = out.withColumn("gap_pct", F.abs(F.col("primary_pct") - F.col("archive_pct")))
+    out = out.withColumn("gap_pct", F.round(F.abs(F.col("primary_pct") - F.col("archive_pct")), 1))
     return out.select("icao", "num_records", "primary_pct", "archive_pct", "gap_pct", "equal_pct").orderBy(
         F.col("gap_pct").desc_nulls_last(), F.col("icao"))
 

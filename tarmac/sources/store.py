@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tarmac import config
-from tarmac.operators.small import broadcast_if_small
 from tarmac.plans.observations import valid_airports
 from tarmac.session import checkpointed, source_folder
 from tarmac.sources.tables import parse_archive_valid, path_exists, table
@@ -33,7 +32,7 @@ def station_ranges(schedule: DataFrame, airports: DataFrame, as_of: dt.datetime
     lk = valid_airports(airports, as_of).select(F.col("IataAirportCode").alias("_iata"),
                                                 F.col("IcaoAirportCode").alias("station")).distinct()
     f = schedule.where(F.col("ActualArrivalTimeUtc").isNotNull()).join(
-        broadcast_if_small(lk), F.col("ArrivalAirport") == F.col("_iata"), "inner")
+        lk, F.col("ArrivalAirport") == F.col("_iata"), "inner")
     g = f.groupBy("station").agg(F.min("ActualArrivalTimeUtc").alias("_lo"), F.max("ActualArrivalTimeUtc").alias("_hi"))
     one_day = F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     g = g.select("station",
@@ -66,7 +65,7 @@ def refresh_station_store(spark: SparkSession, ranges: DataFrame, archive: DataF
         parsed = archive.select("station", parse_archive_valid("valid").alias("valid"), "metar").where(
             F.col("valid").isNotNull())
         # Only rows inside a range to load are deduplicated, so the shuffle carries those rows alone.
-        rows = parsed.join(broadcast_if_small(todo), "station", "inner").where(
+        rows = parsed.join(todo, "station", "inner").where(
             (F.col("valid") >= F.col("range_start")) & (F.col("valid") < F.col("range_end")))
         run_id = uuid.uuid4().hex
         (rows.select("station", F.lit(run_id).alias("run_id"), F.to_date("valid").alias("date"), "valid", "metar")
@@ -82,7 +81,7 @@ def read_station_store(spark: SparkSession, store: str) -> DataFrame:
     if not path_exists(spark, f"{store}/rows"):
         return spark.createDataFrame([], "station string, valid timestamp, metar string")
     data = spark.read.parquet(f"{store}/rows")
-    return data.join(broadcast_if_small(cur), ["station", "run_id"], "left_semi").select(
+    return data.join(cur, ["station", "run_id"], "left_semi").select(
         "station", "valid", "metar").distinct()
 
 

@@ -1,13 +1,10 @@
--- Ordered listing of flight legs whose key (it starts with the departure date)
--- is at or after :min_key, latest departure day first, then by key.
+-- Late arrivals at the airport :hub, day by day with the longest delay first.
 SELECT
-    FlightLegUtcId,
-    AircraftType,
-    AircraftSubType,
-    AircraftRegistration,
-    DepartureAirport,
-    ActualArrivalAirport,
-    SOBT
+    CAST(AIBT AS DATE) AS arrival_day,
+    timestampdiff(MINUTE, SIBT, AIBT) AS minutes_late,
+    DepartureAirport AS origin,
+    ArrivalRunway AS runway,
+    FlightLegUtcId AS leg_key
 FROM legs
-WHERE FlightLegUtcId >= :min_key
-ORDER BY SDD DESC, FlightLegUtcId ASC
+WHERE ActualArrivalAirport = :hub AND timestampdiff(MINUTE, SIBT, AIBT) >= :min_minutes
+ORDER BY arrival_day, minutes_late DESC, leg_key

@@ -63,3 +63,23 @@ def test_taf_prevailing_values(spark, at, expected):
     row = df.select(f["wind_speed"].alias("w"), f["visibility_distance"].alias("v"),
                     f["clouds_height"].alias("c")).first()
     assert (row["w"], row["v"], row["c"]) == expected
+
+
+def _phenomena_and_pressure(spark, report):
+    from tarmac.functions.decode import decode_metar
+    df = spark.createDataFrame([(report,)], "r string")
+    features = decode_metar(F.col("r"))
+    return df.select(features["obscuration"].alias("obscuration"), features["pressure"].alias("pressure")).first()
+
+
+def test_station_name_is_no_weather_and_the_end_sign_no_part_of_a_group(spark):
+    assert tuple(_phenomena_and_pressure(spark, "VAPO 011030Z 24010KT 9999 12/08 Q1010=")) == (False, 1010.0)
+    assert _phenomena_and_pressure(spark, "VAPO 011030Z 24010KT 0300 FG 12/08 Q1010")["pressure"] == 1010.0
+
+
+def test_from_group_replaces_earlier_conditions(spark):
+    from tarmac.functions.decode import decode_taf_at
+    df = spark.createDataFrame([("TAF EABC 010500Z 0106/0212 24010KT 3000 OVC005 FM011500 20008KT CAVOK",)], "r string")
+    at = lambda hour: df.select(*[v.alias(k) for k, v in decode_taf_at(F.col("r"), F.to_timestamp(F.lit(f"2025-03-01 {hour}:00:00"))).items()]).first()
+    assert tuple(at(10)) == (10.0, 3000.0, 500.0)
+    assert tuple(at(16)) == (8.0, 10000.0, None)

@@ -44,8 +44,7 @@ LEG_CASES = [
     (legs.long_flight_profile, legs.LONG_FLIGHT_PROFILE_SQL, ["kind", "rank"]),
     (legs.delay_density, legs.DELAY_DENSITY_SQL, ["point"]),
     (congestion.congestion_window_selection, congestion.CONGESTION_WINDOW_SELECTION_SQL, ["direction", "window_minutes"]),
-    (legs.leg_listing, legs.LEG_LISTING_SQL, ["FlightLegUtcId", "SOBT", "AircraftType", "AircraftSubType",
-                                              "AircraftRegistration", "DepartureAirport", "ActualArrivalAirport"]),
+    (legs.leg_listing, legs.LEG_LISTING_SQL, ["leg_key", "minutes_late", "arrival_day", "runway"]),
 ]
 
 

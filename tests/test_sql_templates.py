@@ -23,15 +23,12 @@ def test_parameters_are_bound_not_pasted(spark, sf001):
     assert run_sql(spark, sf001, "SELECT count(*) AS n FROM legs WHERE FlightLegUtcId = :k", k=hostile).first()["n"] == 0
 
 
-def test_listing_template_bounds_on_the_key_and_orders(spark, sf001):
-    legs = spark.read.parquet(f"{sf001}/legs.parquet")
-    bound = "20250120"
-    got = run_sql_template(spark, sf001, "leg_listing", min_key=bound).collect()
-    assert len(got) == legs.where(F.col("FlightLegUtcId") >= bound).count()
-    assert all(r["FlightLegUtcId"] >= bound for r in got)
-    sdd = dict(legs.select("FlightLegUtcId", "SDD").distinct().collect())
-    pairs = [(sdd[r["FlightLegUtcId"]], r["FlightLegUtcId"]) for r in got]
-    assert all(a[0] > b[0] or (a[0] == b[0] and a[1] <= b[1]) for a, b in zip(pairs, pairs[1:]))
+def test_listing_template_bounds_the_delay_and_orders(spark, sf001):
+    hub = spark.read.parquet(f"{sf001}/legs.parquet").groupBy("ActualArrivalAirport").count().orderBy(F.desc("count")).first()[0]
+    got = run_sql_template(spark, sf001, "leg_listing", hub=hub, min_minutes=30).collect()
+    assert got and all(r["minutes_late"] >= 30 for r in got)
+    order = [(r["arrival_day"], -r["minutes_late"], r["leg_key"]) for r in got]
+    assert order == sorted(order)
 
 
 def test_unknown_template_raises():
