@@ -134,9 +134,12 @@ def predicted(text: str | None, model: Model) -> tuple[str, float]:
 
 
 def fitted(labelled: DataFrame, how: Training = Training()) -> Model:
-    """A model from rows with ``text`` and ``lang``, of which ``how.sample`` are drawn by a hash of the text."""
-    known = labelled.filter("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("draw"))
-    rows = known.orderBy("draw", "lang").limit(how.sample).collect()
+    """A model from rows with ``doc_id``, ``text`` and ``lang``, of which about ``how.sample`` are drawn by a hash."""
+    known = labelled.filter("text is not null and lang is not null").select("text", "lang", F.xxhash64("doc_id", "text").alias("draw"))
+    # A share of the hash range, so that each task sends its part of the sample and no more.
+    share = min(1.0, how.sample / max(1, labelled.filter("lang is not null").count()))
+    drawn = known.filter(F.pmod("draw", F.lit(2**40)) <= int(share * 2**40)).limit(2 * how.sample).collect()
+    rows = sorted(drawn, key=lambda r: r["draw"])
     return trained([r["text"] for r in rows], [r["lang"] for r in rows], how)
 
 
