@@ -11,12 +11,15 @@ Two documents whose sets are alike share most of their sketches.
    have frequent values, so their lists stay short.
 3. Every class is compared with the most typical class of its lists, the one
    with the most common values. That joins large groups of copies without
-   naming their pairs. Where a list still holds several groups, its classes are
-   compared with the best of ``HUBS`` others from it.
-4. Classes that even then are in different groups and meet in a list are
-   compared, except where their similarities to one typical class are too far
-   apart: the distance of two sets is at least the difference of their distances
-   to a third.
+   naming their pairs.
+4. Classes that still meet another group in a list are judged by their full sets.
+   One with too few shingles that other groups have is done. The others enter the
+   lists of their rarest common shingles, and each is compared with its hub, the
+   most typical class there.
+5. Classes that are still in different groups are compared if they meet in a list
+   and could have enough in common. Two with one hub, where one shares too little
+   with the hub, must have a shingle in common that the hub lacks: only those that
+   do are compared. So the many loose variants of one text are not paired.
 
 Before a comparison, the sketch of the union of both sets estimates their
 similarity; hopeless pairs are dropped there. What remains is confirmed on the
@@ -41,8 +44,6 @@ from tarmac.session import written_stage
 SKETCH = 32
 #: Two sets that are 0.8 alike share fewer of their 32 sketch values less than once in five million pairs.
 SHARED = 13
-#: Classes of a list that its members are compared with in the second pass.
-HUBS = 16
 
 
 def shingles(words: np.ndarray, length: int) -> np.ndarray:
@@ -77,7 +78,7 @@ def _hopeful(percent: int) -> Column:
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """(a, b, distance, linked) from the full sets of each pair."""
+    """(a, b, common, linked) from the full sets of each pair."""
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         @lru_cache(maxsize=64)
         def whole_set(text: str) -> np.ndarray:
@@ -90,11 +91,11 @@ def _compared(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
                 common.append(len(np.intersect1d(s, t, assume_unique=True)))
                 union.append(len(s) + len(t) - common[-1])
             n, of = np.array(common), np.array(union)
-            yield frame[["a", "b"]].assign(distance=1 - n / of, linked=100 * n >= percent * of)
+            yield frame[["a", "b"]].assign(common=n, linked=100 * n >= percent * of)
 
     with_b = pairs.select("a", "b").join(texts.toDF("b", "text_b"), "b")
     both = with_b.join(texts.toDF("a", "text_a"), "a")
-    return written_stage(both.mapInPandas(compare, "a long, b long, distance double, linked boolean"), "compared")
+    return written_stage(both.mapInPandas(compare, "a long, b long, common long, linked boolean"), "compared")
 
 
 def _grouped(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -106,6 +107,54 @@ def _grouped(lists: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(several.select("value"), "value")
 
 
+def _full_sets(texts: DataFrame, length: int) -> DataFrame:
+    """(id, n, shingle) for every shingle of every text."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(w, length) for w in word_hashes(batch["text"].to_pylist())]
+            n = np.array([len(s) for s in sets], np.int64)
+            if n.sum():
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["id"].to_numpy(), n)), pa.array(np.repeat(n, n)),
+                                                  pa.array(np.concatenate(sets))], ["id", "n", "shingle"])
+
+    return written_stage(texts.select("id", "text").mapInArrow(split, "id long, n long, shingle long"), "full-sets")
+
+
+def _rarest_common(held: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(id, component, n, m, shingle): the lists in which each class must meet what it is linked with.
+
+    Only the ``m`` shingles of a class that several groups have can link it with
+    another group. Classes with too few are left out; of two linked classes both
+    have one of their rarest in common.
+    """
+    placed = held.join(groups, "id")
+    common = placed.groupBy("shingle").agg(F.count("*").alias("classes"), F.min("component").alias("lo"),
+                                           F.max("component").alias("hi")).filter("lo < hi").select("shingle", "classes")
+    least = F.ceil(F.col("n") * percent / 100)
+    able = placed.join(common, "shingle").groupBy("id", "component", "n").agg(
+        F.sort_array(F.collect_list(F.struct("classes", "shingle"))).alias("common")).filter(F.size("common") >= least)
+    entered = F.explode(F.slice("common", F.lit(1), (F.size("common") - least + 1).cast("int"))).alias("first")
+    return written_stage(able.select("id", "component", "n", F.size("common").alias("m"), entered)
+                         .select("id", "component", "n", "m", "first.shingle"), "rarest-common")
+
+
+def _across(lists: DataFrame, held: DataFrame, hubs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may be linked; ``hubs`` has (id, hub, common) for classes near one."""
+    both = lambda rows, key, columns: rows.select(*key, *[F.col(c).alias(f"{c}_a") for c in columns]).join(
+        rows.select(*key, *[F.col(c).alias(f"{c}_b") for c in columns]), key).filter("component_a < component_b")
+    enough = lambda common: (100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))
+    within_hub = enough(F.least("common_a", "common_b")) | ~F.coalesce(F.col("hub_a") == F.col("hub_b"), F.lit(False))
+    met = both(lists.join(hubs, "id", "left"), ["shingle"], ["id", "component", "n", "m", "hub", "common"]).filter(
+        enough(F.least("m_a", "m_b")) & within_hub)
+    of_hubs = held.select(F.col("id").alias("hub"), "shingle").join(hubs.select("hub").distinct(), "hub", "left_semi")
+    able = lists.select("id").distinct()
+    beside = written_stage(held.join(able, "id", "left_semi").join(hubs, "id").join(of_hubs, ["hub", "shingle"], "left_anti")
+                           .join(groups, "id").select("id", "component", "n", "hub", "shingle"), "beside-hubs")
+    met_beside = both(beside, ["hub", "shingle"], ["id", "component", "n"]).filter(enough(F.least("n_a", "n_b")))
+    pair = [F.col("id_a").alias("a"), F.col("id_b").alias("b")]
+    return met.select(*pair).unionByName(met_beside.select(*pair)).distinct()
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
@@ -144,32 +193,29 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         return _compared(best, texts, length, percent)
 
     first = lists.groupBy("value").agg(most_typical.alias("b"))
-    to_first = with_best(lists.join(first, "value").filter("id <> b").select(F.col("id").alias("a"), "b"))
-    links = to_first.filter("linked").select("a", "b")
-
-    open_lists = _grouped(lists, links)
-    part = F.pmod(F.xxhash64("id"), F.lit(HUBS))
-    hubs = open_lists.groupBy("value", part).agg(
-        most_typical.alias("b"), F.max_by("component", F.struct("typical", -F.col("id"))).alias("c_b")).select("value", "b", "c_b")
-    to_hubs = with_best(open_lists.join(hubs, "value").filter("component <> c_b").select(F.col("id").alias("a"), "b"))
-    links = links.unionByName(to_hubs.filter("linked").select("a", "b"))
-
-    # A typical class is at distance 0 of itself.
-    apart = to_first.select("a", F.col("b").alias("hub"), "distance")
-    own = to_first.select(F.col("b").alias("a"), F.col("b").alias("hub"), F.lit(0.0).alias("distance")).distinct()
-    apart = apart.join(own.select("a"), "a", "left_anti").unionByName(own)
-    left = written_stage(_grouped(lists, links).join(apart.withColumnRenamed("a", "id"), "id", "left"), "left")
-    side = lambda x: left.select("value", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "hub", "distance")])
-    near = F.coalesce((F.col("hub_a") != F.col("hub_b"))
-                      | (F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - percent / 100 + 1e-9), F.lit(True))
-    across = side("a").join(side("b"), "value").filter((F.col("component_a") < F.col("component_b")) & near)
-    pairs = hopeful(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-    rest = _compared(written_stage(pairs.select("a", "b"), "across"), texts, length, percent).filter("linked").select("a", "b")
+    compared = with_best(lists.join(first, "value").filter("id <> b").select(F.col("id").alias("a"), "b"))
+    links = compared.filter("linked").select("a", "b")
+
+    undecided = _grouped(lists, links).select("id", "component").distinct()
+    held = _full_sets(texts.join(undecided, "id", "left_semi"), length)
+    lists = _rarest_common(held, undecided, percent)
+    fullest = lists.groupBy("shingle").agg(F.max_by("id", F.struct(F.col("m") / F.col("n"), -F.col("id"))).alias("b"))
+    meetings = lists.join(fullest, "shingle").filter("id <> b").groupBy("id", "b").agg(F.count("*").alias("times"))
+    hub = meetings.groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("times", -F.col("b"))).alias("b"))
+    to_hub = _compared(hub, texts, length, percent)
+    links = links.unionByName(to_hub.filter("linked").select("a", "b"))
+
+    groups = written_stage(undecided.select("id").join(components(links), "id", "left")
+                           .select("id", F.coalesce("component", "id").alias("component")), "groups")
+    sizes = lists.select("id", "n").distinct()
+    near = to_hub.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common").join(sizes, "id").filter("2 * common >= n").drop("n")
+    pairs = hopeful(_across(_rarest_common(held, groups, percent), held, near, groups, percent)).select("a", "b")
+    rest = _compared(written_stage(pairs, "across"), texts, length, percent).filter("linked").select("a", "b")
     # Rows with one doc_id but different texts tie their classes together.
     ties = (rows.join(classes.drop("sketch"), ["set_a", "set_b", "n_shingles"]).filter("doc_id <> id")
             .select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
-    groups = components(links.unionByName(rest).unionByName(ties))
-    found = rows.join(groups, rows["doc_id"] == groups["id"], "left")
+    joined = components(links.unionByName(rest).unionByName(ties))
+    found = rows.join(joined, rows["doc_id"] == joined["id"], "left")
     component = F.coalesce("component", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
