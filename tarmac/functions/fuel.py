@@ -20,6 +20,19 @@ ADDITIONAL_WEIGHTS = (
     "AdditionalFuelWeightReasonFuelOnBoard", "AdditionalFuelWeightTankering", "ETOPSFuelWeight",
 )
 
+# Planned fuel by purpose, with its weight in kg and, where the plan gives one, its duration in seconds.
+PLANNED = {
+    "block": ("DepartureBlockFuel", None),
+    "trip": ("TripFuel", None),
+    "taxi": ("TaxiOutFuel", None),
+    "contingency": ("ContingencyFuel", "ContingencyDurationSeconds"),
+    "final_reserve": ("FinalReserveFuelWeightKG", "FinalReserveDurationSeconds"),
+    "alternate": ("PrimaryAlternateAirportFuelWeightKG", "PrimaryAlternateAirportDurationSeconds"),
+    "second_alternate": ("AlternateAirport2FuelWeightKG", "AlternateAirport2DurationSeconds"),
+    "etops": ("ETOPSFuelWeight", None),
+    "tankering": ("AdditionalFuelWeightTankering", None),
+}
+
 
 def holding_fuel_rate(fuel: str = "ContingencyFuel", seconds: str = "ContingencyDurationSeconds") -> Column:
     """Contingency fuel per second of contingency time, 4 decimals; null for a zero or null divisor."""
@@ -39,6 +52,18 @@ def reason_components() -> dict[str, Column]:
     return out
 
 
+def planned_fuel() -> list[Column]:
+    """All fuel columns of a plan: kg and minutes by purpose and by reason, their total and the holding rate."""
+    by_purpose = []
+    for name, (weight, seconds) in PLANNED.items():
+        by_purpose.append(F.col(weight).alias(f"planned_{name}_kg"))
+        if seconds:
+            by_purpose.append((F.col(seconds) / F.lit(60.0)).alias(f"planned_{name}_min"))
+    by_reason = [c.alias(f"additional_{name}") for name, c in reason_components().items()]
+    return [*by_purpose, *by_reason, additional_fuel_total().alias("additional_fuel_total"),
+            holding_fuel_rate().alias("holding_fuel_rate")]
+
+
 def mass_kg(volume: str | Column, density: str | Column) -> Column:
     """Litres times kg per litre, rounded half away from zero to a whole kilogram."""
     v = F.col(volume) if isinstance(volume, str) else volume
