@@ -106,8 +106,16 @@ def removed_rows(before: Observation, after: Observation) -> int:
     return int(before.get["rows"]) - int(after.get["rows"])
 
 
-def deduped_legs(spark: SparkSession, root: str) -> DataFrame:
-    return dedupe_legs(table(spark, root, "legs"))
+def deduped_legs(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One row per leg, with the key, the actual times and ``columns``, or all columns if none is named.
+
+    No other column is read or shuffled. Rows of a leg with equal actual times
+    are told apart by the named columns only.
+    """
+    legs = table(spark, root, "legs")
+    if columns:
+        legs = legs.select(*dict.fromkeys(("FlightLegUtcId", *_LATEST, *columns)))
+    return dedupe_legs(legs)
 
 
 def leg_dedupe(spark: SparkSession, root: str) -> DataFrame:
@@ -145,11 +153,11 @@ def column_null_profile(spark: SparkSession, root: str, name: str = "legs") -> D
 
 
 def delay_summary_stats(spark: SparkSession, root: str, columns: Sequence[str] = DELAY_COLUMNS) -> DataFrame:
-    return stats.describe_columns(deduped_legs(spark, root), list(columns))
+    return stats.describe_columns(deduped_legs(spark, root, *columns), list(columns))
 
 
 def distance_band_counts(spark: SparkSession, root: str, width: int = 500) -> DataFrame:
-    legs = deduped_legs(spark, root)
+    legs = deduped_legs(spark, root, "GreatCircleDistance")
     idx = distance_band_index("GreatCircleDistance", width)
     counts = legs.select(idx.alias("band_index")).where(F.col("band_index").isNotNull()).groupBy(
         "band_index").agg(F.count("*").alias("n"))
@@ -164,21 +172,21 @@ def distance_band_counts(spark: SparkSession, root: str, width: int = 500) -> Da
 
 def delay_histogram(spark: SparkSession, root: str, column: str = "ArrivalDelayDifference",
                     bins: int = 50) -> DataFrame:
-    return stats.histogram(deduped_legs(spark, root), F.col(column), bins)
+    return stats.histogram(deduped_legs(spark, root, column), F.col(column), bins)
 
 
 def delay_density(spark: SparkSession, root: str, column: str = "ArrivalDelayDifference",
                   points: int = 200) -> DataFrame:
-    return stats.density_curve(deduped_legs(spark, root), F.col(column), points)
+    return stats.density_curve(deduped_legs(spark, root, column), F.col(column), points)
 
 
 def delay_box_stats(spark: SparkSession, root: str, value: str = "BlockDelayDifference",
                     by: str = "DepartureAirport") -> DataFrame:
-    return stats.box_stats(deduped_legs(spark, root), value, by)
+    return stats.box_stats(deduped_legs(spark, root, value, by), value, by)
 
 
 def route_delay_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    legs = deduped_legs(spark, root).where(
+    legs = deduped_legs(spark, root, "ArrivalDelayDifference", "DepartureAirport", "ActualArrivalAirport").where(
         F.col("ArrivalDelayDifference").isNotNull() & F.col("DepartureAirport").isNotNull()
         & F.col("ActualArrivalAirport").isNotNull())
     per = legs.groupBy(F.col("DepartureAirport").alias("origin"), F.col("ActualArrivalAirport").alias(
@@ -193,7 +201,7 @@ def frequent_categories(spark: SparkSession, root: str, column: str = "Departure
                         k: int | None = None) -> DataFrame:
     if k is None:
         k = 15 if column in ("DepartureAirport", "ActualArrivalAirport", "PlannedArrivalAirport") else 10
-    return stats.top_k_frequent(deduped_legs(spark, root), column, k)
+    return stats.top_k_frequent(deduped_legs(spark, root, column), column, k)
 
 
 def top_origin_legs(spark: SparkSession, root: str, column: str = "DepartureAirport", k: int = 10) -> DataFrame:
@@ -203,7 +211,8 @@ def top_origin_legs(spark: SparkSession, root: str, column: str = "DepartureAirp
 
 
 def long_flight_profile(spark: SparkSession, root: str, q: float = 0.9, k: int = 5) -> DataFrame:
-    legs = deduped_legs(spark, root)
+    legs = deduped_legs(spark, root, "FlightPlanTripDuration", "AircraftType",
+                        "DepartureAirport", "ActualArrivalAirport")
     # The threshold is one scalar; it returns to the plan as a literal filter.
     thr = legs.agg(F.percentile(F.col("FlightPlanTripDuration").cast("double"), q)).first()[0]
     long_legs = legs.where(F.col("FlightPlanTripDuration") > F.lit(thr).cast("double")).withColumn(
@@ -253,7 +262,7 @@ def numeric_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def delay_trend_lines(spark: SparkSession, root: str, features: Sequence[str] = DEFAULT_TREND_FEATURES,
                       target: str = "ArrivalDelayDifference") -> DataFrame:
-    legs = deduped_legs(spark, root)
+    legs = deduped_legs(spark, root, *features, target)
     cond = F.col(target).isNotNull()
     for f in features:
         cond = cond & F.col(f).isNotNull()
@@ -274,7 +283,7 @@ def delay_trend_lines(spark: SparkSession, root: str, features: Sequence[str] =
 
 def period_counts(spark: SparkSession, root: str,
                   periods: Sequence[tuple[str, dt.date, dt.date]] = DEFAULT_PERIODS) -> DataFrame:
-    legs = deduped_legs(spark, root)
+    legs = deduped_legs(spark, root, "HeadStationDepartureDateUtc")
     d = F.col("HeadStationDepartureDateUtc")
     row = legs.agg(*[F.count_if(d.between(F.lit(s), F.lit(e))).alias(f"_p{i}") for i, (_, s, e) in enumerate(periods)])
     return row.select(F.inline(F.array(*[
