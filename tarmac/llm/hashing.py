@@ -55,6 +55,11 @@ def ranges(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mixed((sums[end] - sums[start]) * _power(1, len(sums))[start])
 
 
+def windows(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all byte ranges of one size, by their start."""
+    return mixed((sums[size:] - sums[:-size]) * _power(1, len(sums) - size))
+
+
 def word_hashes(texts: Sequence[str | None], breaks: np.ndarray = SPACES) -> Iterator[np.ndarray]:
     """For each text, the hashes of its words, with A-Z taken as a-z; null has no words."""
     part: list[bytes] = []

@@ -1,17 +1,17 @@
 """Removal of long byte strings that an earlier document already has.
 
 The method is prefix doubling. Every position of every text gets a rank, a
-number that is equal where the next bytes are equal, for longer and longer
-prefixes: the rank of a long prefix is the pair of ranks of its two halves, the
-second read half a length further on. Spark brings equal ranks together; a
-position whose rank occurs in one document only can repeat nothing and is
-dropped, and the others go on until their prefix has the length asked for.
-
-Ranks are hashes of the bytes, so a half's rank is known where the text is and
-needs no lookup. In the first round neighbouring positions share one rank, the
-smallest hash of a short string that starts in the next bytes. Equal prefixes
-have equal smallest hashes, so nothing is lost, and about one row in seventeen
-positions is enough to drop most of a corpus.
+number that is equal where the next bytes are equal. Spark brings equal ranks
+together; positions whose rank occurs in one document only can repeat nothing
+and are dropped. The others get the rank of a longer prefix, until that prefix has
+the length asked for. The last rank is the pair of ranks of the prefix's halves.
+
+Ranks are hashes of the bytes, so they are known where the text is and need no
+lookup. Before the last round neighbouring positions share one rank, the smallest
+hash of a shorter string that starts in the next bytes. Equal prefixes have equal
+smallest hashes, so nothing is lost, and one row stands for a run of positions.
+Inside a repeated passage all runs with one rank have the same bytes. These are
+settled at once; only runs at the ends of passages go on to the next round.
 """
 
 from __future__ import annotations
@@ -24,80 +24,114 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.hashing import ranges, running
+from tarmac.llm.hashing import SLICE, ranges, running, windows
 from tarmac.llm.text import whole
 from tarmac.session import written_stage
 
-#: Short strings that one rank of the first round is the smallest of, a power of two.
-SPREAD = 32
-
-
-def _first_ranks(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of positions and rank of each run of positions with one smallest hash."""
+#: For each round, how many short strings a rank is the smallest of, a power of two. With 1, it is the whole prefix.
+ROUNDS = (32, 8, 1)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Ids, starts and bytes of parts, some at a time; long parts are split, with all their positions kept."""
+    ids, starts, parts, size = [], [], [], 0
+    for batch in batches:
+        for doc_id, start, part in zip(batch["doc_id"].to_pylist(), batch["start"].to_pylist(), batch["bytes"], strict=True):
+            raw = part.as_py()
+            for at in range(0, len(raw) - length + 1, SLICE):
+                piece = raw[at: at + SLICE + length - 1]
+                if parts and size + len(piece) > SLICE:
+                    yield ids, starts, parts
+                    ids, starts, parts, size = [], [], [], 0
+                ids.append(doc_id)
+                starts.append(start + at)
+                parts.append(piece)
+                size += len(piece)
+    if parts:
+        yield ids, starts, parts
+
+
+def _ranked(raw: np.ndarray, part: np.ndarray, length: int, spread: int) -> tuple[np.ndarray, ...]:
+    """Place, number of positions, rank and content of each run of positions of the joined parts."""
+    sums = running(raw)
     positions = len(raw) - length + 1
-    if positions < 1:
-        return (np.zeros(0, np.int64),) * 3
-    short = length - SPREAD + 1
-    at = np.arange(len(raw) - short + 1)
-    smallest = ranges(running(raw), at, at + short)
+    inside = part[:positions] == part[length - 1:]
+    if spread == 1:
+        at = np.flatnonzero(inside)
+        half = length // 2
+        return at, np.ones(len(at), np.int64), ranges(sums, at, at + half), ranges(sums, at + half, at + length)
+    rank = windows(sums, length - spread + 1)
     reach = 1
-    while reach < SPREAD:
-        smallest = np.minimum(smallest[:-reach], smallest[reach:])
+    while reach < spread:
+        rank = np.minimum(rank[:-reach], rank[reach:])
         reach *= 2
-    start = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
-    return start, np.diff(np.append(start, positions)), smallest[start].view(np.int64)
+    change = (rank[1:] != rank[:-1]) | (part[1:positions] != part[:positions - 1]) | (inside[1:] != inside[:-1])
+    at = np.concatenate([[0], np.flatnonzero(change) + 1])
+    n = np.diff(np.append(at, positions))
+    at, n = at[inside[at]], n[inside[at]]
+    return at, n, rank[at], ranges(sums, at, at + n + length - 1)
 
 
-def _runs(docs: DataFrame, length: int) -> DataFrame:
-    """(rank, doc_id, start, bytes) of each run, with the bytes that its positions' prefixes cover."""
+def _runs(parts: DataFrame, length: int, spread: int) -> DataFrame:
+    """(rank, content, doc_id, start, n): the runs of positions in parts of texts, with a hash of all bytes they cover."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                raw = text.as_py().encode()
-                start, n, rank = _first_ranks(np.frombuffer(raw, np.uint8), length)
-                if len(start):
-                    pieces = [raw[s: s + k + length - 1] for s, k in zip(start.tolist(), n.tolist(), strict=True)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(rank), pa.array(np.full(len(start), doc_id)), pa.array(start), pa.array(pieces, pa.binary())],
-                        ["rank", "doc_id", "start", "bytes"])
+        for ids, starts, pieces in _slices(batches, length):
+            sizes = np.array([len(x) for x in pieces])
+            part = np.repeat(np.arange(len(pieces)), sizes)
+            at, n, rank, content = _ranked(np.frombuffer(b"".join(pieces), np.uint8), part, length, spread)
+            of = part[at]
+            start = at - (np.cumsum(sizes) - sizes)[of] + np.array(starts)[of]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (rank.view(np.int64), content.view(np.int64), np.array(ids)[of], start, n)],
+                ["rank", "content", "doc_id", "start", "n"])
 
-    return docs.mapInArrow(split, "rank long, doc_id long, start long, bytes binary")
+    return parts.select("doc_id", "start", "bytes").mapInArrow(
+        split, "rank long, content long, doc_id long, start long, n long")
 
 
-def _pairs(runs: DataFrame, length: int) -> DataFrame:
-    """(first, second, doc_id, place): the pair of ranks of both halves at each position."""
-    half = length // 2
+def _shared(parts: DataFrame, length: int, spread: int) -> DataFrame:
+    """(doc_id, start, n, settled): runs whose rank other documents have; settled ones repeat an earlier document."""
+    runs = _runs(parts, length, spread)
+    key = ["rank", "content"] if spread == 1 else ["rank"]
+    groups = runs.groupBy(*key).agg(
+        F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"),
+        (F.min(F.col("content")) == F.max(F.col("content"))).alias("settled")).filter("lo < hi")
+    groups = written_stage(groups.select(*key, "lo", "settled"), "shared-ranks")
+    return written_stage(runs.select(*key, "doc_id", "start", "n").join(groups, key).filter("not settled or doc_id > lo")
+                         .select("doc_id", "start", "n", "settled"), "shared-runs")
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = batch["bytes"].to_pylist()
-            if not pieces:
-                continue
-            sizes = np.array([len(x) for x in pieces])
-            counts = sizes - length + 1
-            before = np.cumsum(sizes) - sizes
-            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = np.repeat(before, counts) + within
-            sums = running(np.frombuffer(b"".join(pieces), np.uint8))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ranges(sums, at, at + half).view(np.int64)), pa.array(ranges(sums, at + half, at + length).view(np.int64)),
-                 pa.array(np.repeat(batch["doc_id"].to_numpy(), counts)), pa.array(np.repeat(batch["start"].to_numpy(), counts) + within)],
-                ["first", "second", "doc_id", "place"])
 
-    return runs.select("doc_id", "start", "bytes").mapInArrow(pair, "first long, second long, doc_id long, place long")
+def _by_document(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """``docs`` with the runs of each as a list."""
+    lists = runs.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
+    return docs.join(lists, F.col("doc_id") == F.col("_id"), how).drop("_id")
+
 
+def _covered(size: int, starts: np.ndarray, ns: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the stretches that the strings at the runs' positions cover, within ``size`` bytes."""
+    # Rows with one doc_id may differ in length, and places beyond a text's end are another row's.
+    fits = starts + ns + length - 1 <= size
+    change = np.zeros(size + 2, np.int32)
+    np.add.at(change, starts[fits] + 1, 1)
+    np.add.at(change, (starts + ns)[fits] + length, -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0))
+    return edges[::2], edges[1::2]
+
+
+def _open_parts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, bytes): the stretches of the texts that the runs cover."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, raw, starts, ns in zip(*(batch[c] for c in ("doc_id", "bytes", "starts", "ns")), strict=True):
+                text = raw.as_py()
+                start, end = _covered(len(text), starts.values.to_numpy(), ns.values.to_numpy(), length)
+                parts = [text[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(parts), doc_id.as_py())), pa.array(start), pa.array(parts, pa.binary())],
+                    ["doc_id", "start", "bytes"])
 
-def _cut(text: str, places: np.ndarray | None, length: int) -> tuple[bytes, int, int]:
-    """What is left, the number of removed bytes and the number of removed stretches."""
-    raw = text.encode()
-    if places is None or not len(places):
-        return raw, 0, 0
-    change = np.zeros(len(raw) + 1, np.int64)
-    np.add.at(change, places, 1)
-    np.add.at(change, places + length, -1)
-    removed = np.cumsum(change)[:-1] > 0
-    starts = int(removed[0]) + int((removed[1:] & ~removed[:-1]).sum())
-    return np.frombuffer(raw, np.uint8)[~removed].tobytes(), int(removed.sum()), starts
+    return _by_document(docs, runs, "inner").select("doc_id", "bytes", "starts", "ns").mapInArrow(
+        cut, "doc_id long, start long, bytes binary")
 
 
 def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -106,25 +140,29 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Each byte goes that lies in a string of ``length`` bytes which also starts in a
     document with a smaller doc_id. Strings are judged on the input. Null text
     counts as empty. Rows with one doc_id are one document and repeat nothing of
-    each other; rows without doc_id are left whole.
+    each other; rows without doc_id are left whole. ``length`` is at least 32.
     """
-    known = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    runs = _runs(known, length)
-    shared = runs.groupBy("rank").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).filter("lo < hi").select("rank")
-    pairs = written_stage(_pairs(runs.join(shared, "rank"), length), "rank-pairs")
-    earliest = pairs.groupBy("first", "second").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).filter("lo < hi")
-    repeated = pairs.join(earliest, ["first", "second"]).filter("doc_id > lo").select("doc_id", "place").distinct()
-    places = repeated.groupBy("doc_id").agg(F.collect_list("place").alias("places")).withColumnRenamed("doc_id", "_id")
-    joined = docs.select("doc_id", whole(F.col("text")).alias("text")).join(places, F.col("doc_id") == F.col("_id"), "left")
+    texts = docs.select(F.col("doc_id").cast("long"), F.encode(whole(F.col("text")), "UTF-8").alias("bytes"))
+    known = texts.filter("doc_id is not null")
+    parts = known.withColumn("start", F.lit(0).cast("long"))
+    settled = []
+    for spread in ROUNDS:
+        runs = _shared(parts, length, spread)
+        settled.append(runs.filter("settled").select("doc_id", "start", "n"))
+        if spread > 1:
+            parts = written_stage(_open_parts(known, runs.filter("not settled"), length), "open-parts")
+    repeated = settled[0].unionAll(settled[1]).unionAll(settled[2])
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            # Rows with one doc_id may differ in length, and places beyond a text's end are another row's.
-            fitting = [p if p is None else p[p <= len(t.encode()) - length] for t, p in zip(frame["text"], frame["places"], strict=True)]
-            found = [_cut(t, p, length) for t, p in zip(frame["text"], fitting, strict=True)]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "kept": [x[0] for x in found],
-                                "n_bytes": [len(t.encode()) for t in frame["text"]],
-                                "n_removed": [x[1] for x in found], "n_spans": [x[2] for x in found]})
-
-    return joined.select("doc_id", "text", "places").mapInPandas(
+            rows = []
+            for text, starts, ns in zip(frame["bytes"], frame["starts"], frame["ns"], strict=True):
+                start, end = _covered(len(text), starts, ns, length) if starts is not None else (np.zeros(0, int),) * 2
+                edges = [0, *np.stack([start, end], 1).ravel().tolist(), len(text)]
+                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                rows.append((kept, len(text), len(text) - len(kept), len(start)))
+            yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"]).assign(doc_id=frame["doc_id"].array)[
+                ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"]]
+
+    return _by_document(texts, repeated, "left").select("doc_id", "bytes", "starts", "ns").mapInPandas(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
