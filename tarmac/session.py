@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Work folders of sessions that name none, by application id.
 _LOCAL_WORK: dict[str, str] = {}
+#: Whether Spark removes the shuffle files of a query when it ends, not when its plan is forgotten.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -65,11 +67,20 @@ def written_stage(df: DataFrame, name: str) -> DataFrame:
     Like a reliable checkpoint it cuts the lineage and survives lost
     executors, but the copy is columnar: later passes that touch a few
     columns (each quantile pass of a trim reads one column and the earlier
-    bounds) read only those columns instead of whole rows.
+    bounds) read only those columns instead of whole rows. The shuffle files
+    of the write are removed with its end, as nothing reads them again.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/stages/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_UP)
+        else:
+            spark.conf.set(_CLEAN_UP, before)
     return spark.read.parquet(path)
 
 
