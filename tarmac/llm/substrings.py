@@ -10,8 +10,9 @@ Ranks are hashes of the bytes, so they are known where the text is and need no
 lookup. Before the last round neighbouring positions share one rank, the smallest
 hash of a shorter string that starts in the next bytes. Equal prefixes have equal
 smallest hashes, so nothing is lost, and one row stands for a run of positions.
-Inside a repeated passage all runs with one rank have the same bytes. These are
-settled at once; only runs at the ends of passages go on to the next round.
+Inside a repeated passage runs with one rank have the same bytes. Those with the
+bytes of the earliest document are settled at once; where others differ, as at the
+ends of passages, they and the earliest go on to the next round.
 """
 
 from __future__ import annotations
@@ -93,12 +94,17 @@ def _shared(parts: DataFrame, length: int, spread: int) -> DataFrame:
     """(doc_id, start, n, settled): runs whose rank other documents have; settled ones repeat an earlier document."""
     runs = _runs(parts, length, spread)
     key = ["rank", "content"] if spread == 1 else ["rank"]
+    first = F.lit(True) if spread == 1 else F.col("content") == F.col("first")
     groups = runs.groupBy(*key).agg(
         F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"),
-        (F.min(F.col("content")) == F.max(F.col("content"))).alias("settled")).filter("lo < hi")
-    groups = written_stage(groups.select(*key, "lo", "settled"), "shared-ranks")
-    return written_stage(runs.select(*key, "doc_id", "start", "n").join(groups, key).filter("not settled or doc_id > lo")
-                         .select("doc_id", "start", "n", "settled"), "shared-runs")
+        *([] if spread == 1 else [F.min_by("content", "doc_id").alias("first"),
+                                  (F.min(F.col("content")) < F.max(F.col("content"))).alias("differ")])).filter("lo < hi").drop("hi")
+    groups = written_stage(groups, "shared-ranks")
+    settled = first & (F.col("doc_id") > F.col("lo"))
+    # Hashing the few shared ranks saves sorting all runs.
+    found = runs.join(groups.hint("shuffle_hash"), key).withColumn("settled", settled)
+    return written_stage(found.filter("settled" if spread == 1 else "settled or differ").select("doc_id", "start", "n", "settled"),
+                         "shared-runs")
 
 
 def _by_document(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
