@@ -116,25 +116,27 @@ def _by_document(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
 def _covered(size: int, starts: np.ndarray, ns: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the stretches that the strings at the runs' positions cover, within ``size`` bytes."""
     # Rows with one doc_id may differ in length, and places beyond a text's end are another row's.
-    fits = starts + ns + length - 1 <= size
-    change = np.zeros(size + 2, np.int32)
-    np.add.at(change, starts[fits] + 1, 1)
-    np.add.at(change, (starts + ns)[fits] + length, -1)
-    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0))
-    return edges[::2], edges[1::2]
+    ends = starts + ns + length - 1
+    starts, ends = starts[ends <= size], ends[ends <= size]
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    gap = starts[1:] > ends[:-1]
+    return starts[np.append(True, gap)[:len(starts)]], ends[np.append(gap, True)[:len(ends)]]
 
 
 def _open_parts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, bytes): the stretches of the texts that the runs cover."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids, places, parts = [], [], []
             for doc_id, raw, starts, ns in zip(*(batch[c] for c in ("doc_id", "bytes", "starts", "ns")), strict=True):
                 text = raw.as_py()
                 start, end = _covered(len(text), starts.values.to_numpy(), ns.values.to_numpy(), length)
-                parts = [text[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(parts), doc_id.as_py())), pa.array(start), pa.array(parts, pa.binary())],
-                    ["doc_id", "start", "bytes"])
+                ids += [doc_id.as_py()] * len(start)
+                places += start.tolist()
+                parts += [text[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array(parts, pa.binary())], ["doc_id", "start", "bytes"])
 
     return _by_document(docs, runs, "inner").select("doc_id", "bytes", "starts", "ns").mapInArrow(
         cut, "doc_id long, start long, bytes binary")
