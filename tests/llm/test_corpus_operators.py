@@ -59,6 +59,20 @@ def test_repeated_bytes_go_from_later_documents(documents):
     assert rows[1]["n_removed"] == 0 and rows[8]["n_bytes"] == 0
 
 
+def test_repeated_bytes_equal_brute_force_on_variants_and_periodic_text(documents):
+    draw = random.Random(9)
+    base = " ".join(_words(60, 8))
+    texts = {i: base[draw.randrange(90):][:draw.randrange(60, 300)] + draw.choice(["", "a" * 120, "xy" * 70]) + base[i: i + 49 + i % 3]
+             for i in range(1, 40)}
+    rows = {r["doc_id"]: bytes(r["kept"]).decode() for r in substrings.drop_repeats(documents(*texts.items())).collect()}
+    seen = set()
+    for i, text in sorted(texts.items()):
+        strings = [text[p: p + 50] for p in range(len(text) - 49)]
+        gone = {q for p, x in enumerate(strings) if x in seen for q in range(p, p + 50)}
+        assert rows[i] == "".join(c for q, c in enumerate(text) if q not in gone)
+        seen.update(strings)
+
+
 def test_shared_lines_stay_in_the_largest_document(documents):
     notice = "This notice stands below every single page of it"
     docs = documents(*[(i, f"{i}\n  {notice.upper() if i % 2 else notice}") for i in range(1, 7)], *ODD)
