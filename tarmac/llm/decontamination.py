@@ -3,7 +3,8 @@
 A seed is a window of words of which a fixed mask ignores some places, so it
 still matches when the words there were replaced. Windows of documents and of
 items with the same hash are hits; around each hit the document and the item are
-compared word by word, and the stretch where they agree best is the overlap.
+compared word by word, and the longest stretch that agrees enough is the overlap.
+Items too short for the masks have seeds of fewer words in a row.
 
 Documents are far larger than benchmarks. A bit map of the items' hashes, of
 fixed size whatever the benchmark's, drops nearly all windows of the documents
@@ -12,7 +13,7 @@ where they are read; the rest are joined exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,26 +25,39 @@ from pyspark.sql import functions as F
 from tarmac.llm.hashing import MARKS, combined, word_hashes
 from tarmac.session import written_stage
 
-#: Places of a window that count. Any 13 words with two replaced hold a match of one of these.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
+#: Places of a window that count. Any MASKED or more words of which a fifth is replaced hold a match of one of these.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 2, 4, 5))
+MASKED = 11
 MAP_BITS = 2**24
 
 
-def _windows(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
-    """The hashes of all windows of each mask, in text order."""
-    words = next(word_hashes([text], MARKS))
-    for number, mask in enumerate(MASKS):
-        yield number, combined(words + np.uint64(number), mask)
+def _masks(n_words: int, min_words: int, percent: int) -> set[tuple[int, ...]]:
+    """Masks of which one matches in every overlap with an item of ``n_words`` words."""
+    least = max(1, min(n_words, min_words))
+    # An overlap of twice the least length or more holds a shorter one.
+    lengths = range(least, max(least, min(n_words, 2 * least - 1)) + 1)
+    masked = [n for n in lengths if n >= MASKED and percent >= 80]
+    replaced = {n: n * (100 - percent) // 100 for n in lengths if n not in masked}
+    # The replaced words leave one run of at least this many equal words.
+    runs = [max(1, -(-(n - k) // (k + 1))) for n, k in replaced.items()]
+    return {*(MASKS if masked else ()), *([tuple(range(min(runs)))] if runs else [])}
 
 
-def _seeds(rows: DataFrame, key: str, bits=None) -> DataFrame:
-    """(seed, key, place) for each window whose bit is set, for every window without a bit map."""
+def _seeds(rows: DataFrame, key: str, masks: Callable[[int], Iterable[tuple[int, ...]]], bits=None) -> DataFrame:
+    """(seed, key, place, mask) for each window whose bit is set, for every window without a bit map.
+
+    ``masks`` gives the masks for a text of so many words.
+    """
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None if bits is None else bits.value
         for batch in batches:
-            found, owner, place = [], [], []
+            found, owner, place, by = [], [], [], []
             for owned, text in zip(batch[key].to_pylist(), batch["text"], strict=True):
-                for _, hashes in _windows(text.as_py()):
+                words = next(word_hashes([text.as_py()], MARKS))
+                for mask in masks(len(words)):
+                    # Each mask has a number of its own, from its places.
+                    number = sum(1 << x for x in mask)
+                    hashes = combined(words + np.uint64(number), mask)
                     at = np.arange(len(hashes))
                     if kept is not None:
                         bit = hashes % np.uint64(MAP_BITS)
@@ -51,11 +65,13 @@ def _seeds(rows: DataFrame, key: str, bits=None) -> DataFrame:
                     found.append(hashes[at].view(np.int64))
                     place.append(at)
                     owner.append(np.full(len(at), owned, np.int64))
+                    by.append(np.full(len(at), number, np.int64))
             join = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(join(x), pa.int64()) for x in (found, owner, place)], ["seed", key, "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(join(x), pa.int64()) for x in (found, owner, place, by)],
+                                             ["seed", key, "place", "mask"])
 
     return rows.filter(f"{key} is not null").select(F.col(key).cast("long"), "text").mapInArrow(
-        seeds, f"seed long, {key} long, place long")
+        seeds, f"seed long, {key} long, place long, mask long")
 
 
 def _bit_map(seeds: DataFrame) -> np.ndarray:
@@ -70,16 +86,16 @@ def _bit_map(seeds: DataFrame) -> np.ndarray:
 
 
 def _overlap(doc: np.ndarray, item: np.ndarray, shift: int, percent: int) -> tuple[int, int, int]:
-    """Start in the document, length and equal words of the stretch where both agree best."""
+    """Start in the document, length and equal words of the longest stretch with the asked share of equal words."""
     start = max(shift, 0)
     end = min(len(doc), len(item) + shift)
     same = doc[start:end] == item[start - shift: end - shift]
-    # A stretch with the asked share of equal words gains over 0, any other loses.
-    gains = np.cumsum(np.where(same, 100 - percent, -percent))
-    before = np.minimum.accumulate(np.concatenate([[0], gains]))[:-1]
-    last = int(np.argmax(gains - before))
-    first = int(np.argmin(np.concatenate([[0], gains])[: last + 1]))
-    return start + first, last + 1 - first, int(same[first: last + 1].sum())
+    # A stretch with the asked share of equal words gains 0 or more, any other loses.
+    gains = np.concatenate([[0], np.cumsum(np.where(same, 100 - percent, -percent))])
+    # For each end, the first start from which nothing is lost.
+    first = np.searchsorted(-np.minimum.accumulate(gains), -gains)
+    last = int(np.argmax(np.arange(len(gains)) - first))
+    return start + int(first[last]), last - int(first[last]), int(same[first[last]: last].sum())
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, percent: int = 80) -> DataFrame:
@@ -90,9 +106,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, percent
     is ignored; ``start`` counts words. Rows without id or text have no overlap;
     rows with one id count as one document or item.
     """
-    items = written_stage(_seeds(benchmark, "item_id"), "item-seeds")
+    items = written_stage(_seeds(benchmark, "item_id", lambda n: _masks(n, min_words, percent)), "item-seeds")
+    used = [tuple(x for x in range(r["mask"].bit_length()) if r["mask"] >> x & 1) for r in items.select("mask").distinct().collect()]
     bits = docs.sparkSession.sparkContext.broadcast(_bit_map(items))
-    hits = (_seeds(docs, "doc_id", bits).join(items.withColumnRenamed("place", "item_place"), "seed")
+    hits = (_seeds(docs, "doc_id", lambda n: used, bits).join(items.withColumnRenamed("place", "item_place").drop("mask"), "seed")
             .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
     hits = written_stage(hits, "seed-hits")
 

@@ -2,6 +2,9 @@
 
 import random
 from collections import Counter
+from itertools import combinations
+
+import numpy as np
 
 from tarmac.llm import (decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality, sharding,
                         substrings)
@@ -52,6 +55,25 @@ def test_overlaps_survive_replaced_words(spark, documents):
     assert 1 not in {r["doc_id"] for r in decontamination.without_overlaps(docs, items).collect()}
 
 
+def test_overlaps_are_found_wherever_words_were_replaced(spark, documents):
+    item, short = _words(13, 5), [_words(n, 40 + n) for n in range(1, 13)]
+    texts = [["x" if i in gone else w for i, w in enumerate(item)] for gone in combinations(range(13), 2)]
+    texts += [["x" if i in gone else w for i, w in enumerate(words)] for words in short for gone in combinations(range(len(words)), len(words) // 5)]
+    docs = documents(*[(i, " ".join(["before", *text, "after"])) for i, text in enumerate(texts)])
+    items = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate([item, *short])], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.overlaps(docs, items).collect()} == set(range(len(texts)))
+
+
+def test_overlap_is_the_longest_stretch_with_enough_equal_words():
+    draw = random.Random(4)
+    for _ in range(300):
+        same = [draw.random() < 0.75 for _ in range(draw.randrange(1, 40))]
+        doc, item = np.array([0, 0, *same], int), np.ones(len(same), int)
+        longest = max([j - i for i in range(len(same)) for j in range(i + 1, len(same) + 1) if 100 * sum(same[i:j]) >= 80 * (j - i)], default=0)
+        start, n, equal = decontamination._overlap(doc, item, 2, 80)
+        assert n == longest and equal == doc[start: start + n].sum() and 100 * equal >= 80 * n
+
+
 def test_repeated_bytes_go_from_later_documents(documents):
     passage, tail = "é" + "p" * 20 + "".join(_words(12, 3)), "".join(_words(9, 4))
     rows = {r["doc_id"]: r for r in substrings.drop_repeats(documents((2, "ab" + passage + tail), (1, passage), *ODD)).collect()}
