@@ -31,6 +31,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+#: Text in an article element counts so many times when parts of a page are weighed.
+ARTICLE_WEIGHT = 4
 #: Elements that make a region of a page without an article element.
 CONTAINERS = frozenset("body div section td".split())
 _CUT_TAG = re.compile(r"<[A-Za-z/!?][^<>]*$")
@@ -116,6 +118,12 @@ def _threshold(values: np.ndarray) -> float:
     return (low + high) / 2
 
 
+def _reaching(lines: list[tuple], sigma: float) -> np.ndarray:
+    """Which lines are in the upper cluster of smoothed ratios."""
+    near = _smoothed(np.array([len(text) / max(tags, 1) for _, text, tags in lines]), sigma)
+    return near >= _threshold(near)
+
+
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of a page: its blocks in page order, each with single spaces, joined by one space."""
     parser = _Lines()
@@ -123,14 +131,15 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser.close()
     lines = [(region, " ".join("".join(parts).split()), tags) for region, parts, tags in parser.lines]
     lines = [x for x in lines if x[1]]
-    if in_article := [x for x in lines if x[0] in parser.articles]:
-        lines = in_article
     if not lines:
         return ""
-    near = _smoothed(np.array([len(text) / max(tags, 1) for _, text, tags in lines]), sigma)
-    least = _threshold(near)
-    content = {region for (region, _, _), ratio in zip(lines, near, strict=True) if ratio >= least}
-    return " ".join(text for region, text, _ in lines if region in content)
+    in_article = [x[0] in parser.articles for x in lines]
+    inside = ARTICLE_WEIGHT * sum(len(x[1]) for x, within in zip(lines, in_article, strict=True) if within)
+    outside = sum(len(x[1]) for x, within, reaches in zip(lines, in_article, _reaching(lines, sigma), strict=True) if reaches and not within)
+    if inside > outside:
+        lines = [x for x, within in zip(lines, in_article, strict=True) if within]
+    content = {x[0] for x, reaches in zip(lines, _reaching(lines, sigma), strict=True) if reaches}
+    return " ".join(x[1] for x in lines if x[0] in content)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

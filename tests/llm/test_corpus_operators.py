@@ -144,6 +144,16 @@ def test_main_text_leaves_out_the_rest_of_the_page():
     assert pages.main_text(None) == pages.main_text("<p") == ""
 
 
+STORY = "".join(f"<p>{' '.join(_words(40, i))}</p>" for i in range(4))
+STORY_TEXT = " ".join(" ".join(_words(40, i)) for i in range(4))
+
+
+def test_main_text_is_found_outside_the_only_article_element():
+    menu = "<ul><li><a href=x>Home</a></li><li><a href=y>News</a></li></ul>"
+    page = f"<body><article><a href=z>Also read</a></article>{menu}<div>{STORY}</div>{menu}</body>"
+    assert pages.main_text(page) == STORY_TEXT
+
+
 def test_language_is_learnt_from_subwords():
     draw = random.Random(2)
     text = lambda parts: " ".join("".join(draw.choices(parts, k=3)) for _ in range(30))
