@@ -1,11 +1,13 @@
 """Main text of web pages by text-to-tag ratios.
 
 A page is read as a stream of parser events. Elements that never hold the
-article (menus, forms, scripts, adverts, reader comments, ...) are left out by
-their names and classes. The rest becomes lines, one per block element, each
-with its characters per tag. Smoothed over neighbouring lines with a Gaussian,
-these ratios fall into two clusters; regions of the page that reach the upper
-one are content and stay whole, short lines included.
+article (menus, controls, scripts, ...) are left out. The rest becomes lines, one
+per block element, each with its characters per tag. Smoothed over neighbouring
+lines with a Gaussian, these ratios fall into two clusters; regions of the page
+that reach the upper one are content and stay whole, short lines included.
+
+Names and classes of elements are hints only. Forms and what is named like an
+advert or a sidebar are left out unless most of the upper cluster's text is in them.
 """
 
 from __future__ import annotations
@@ -20,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements without article text.
-LEFT_OUT = frozenset("script style noscript template head title nav footer aside form button select textarea iframe "
+LEFT_OUT = frozenset("script style noscript template head title nav footer aside button select textarea iframe "
                      "object svg canvas menu dialog".split())
 #: Words in a class, id or role that mark an element as something else than the article.
 OTHER = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent "
                   "copyright disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo "
                   "related share sharing sidebar social sponsored subscribe widget".split())
+#: Those of readers' comments, which can be longer than the article.
+COMMENTS = frozenset("comment comments disqus".split())
 #: Elements within a line; all others end it.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -39,19 +43,23 @@ _CUT_TAG = re.compile(r"<[A-Za-z/!?][^<>]*$")
 
 
 class _Lines(HTMLParser):
-    """Collects [region, text parts, number of tags] per line."""
+    """Collects [region, text parts, number of tags, doubtful elements around it] per line."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[list] = [[0, [], 1]]
+        self.lines: list[list] = [[0, [], 1, ()]]
         self.left_out, self.depth = "", 0
         self.regions, self.region, self.articles = [(0, "", False)], 0, set()
+        # Open doubtful elements as [tag, open elements of that tag, number, regions open before it].
+        self.doubtful: list[list] = []
+        self.comments: list[bool] = []
 
     def _new_line(self) -> None:
         if self.lines[-1][1]:
-            self.lines.append([self.regions[-1][0], [], 0])
+            self.lines.append([self.regions[-1][0], [], 0, ()])
         self.lines[-1][0] = self.regions[-1][0]
         self.lines[-1][2] += 1
+        self.lines[-1][3] = tuple(x[2] for x in self.doubtful)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         within = self.regions[-1][2]
@@ -65,10 +73,16 @@ class _Lines(HTMLParser):
         if tag in INLINE:
             self.lines[-1][2] += 1
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        named = OTHER & set(re.split(r"[^a-z]+", marks)) if marks and tag not in ("html", "body") else frozenset()
         hidden = any(k == "hidden" for k, _ in attrs)
+        for x in self.doubtful:
+            x[1] += tag == x[0]
         if tag not in VOID and tag not in ("html", "body") and (
-                tag in LEFT_OUT or tag == "header" and not within or hidden or marks and OTHER & set(re.split(r"[^a-z]+", marks))):
+                tag in LEFT_OUT or tag == "header" and not within or hidden or named and tag in INLINE):
             self.left_out, self.depth = tag, 1
+        elif tag not in VOID and (named or tag == "form"):
+            self.doubtful.append([tag, 1, len(self.comments), len(self.regions)])
+            self.comments.append(bool(named & COMMENTS))
         if self.left_out or tag not in INLINE:
             if tag in ARTICLE or tag in CONTAINERS and not self.left_out:
                 # Whatever is nested in an article belongs to it.
@@ -87,6 +101,13 @@ class _Lines(HTMLParser):
             return
         if tag in INLINE:
             return
+        for x in self.doubtful:
+            x[1] -= tag == x[0]
+        ended = next((i for i, x in enumerate(self.doubtful) if not x[1]), None)
+        if ended is not None:
+            del self.regions[self.doubtful[ended][3]:], self.doubtful[ended:]
+            self._new_line()
+            return
         open_at = next((i for i in range(len(self.regions) - 1, 0, -1) if self.regions[i][1] == tag), 0)
         if open_at:
             del self.regions[open_at:]
@@ -120,7 +141,7 @@ def _threshold(values: np.ndarray) -> float:
 
 def _reaching(lines: list[tuple], sigma: float) -> np.ndarray:
     """Which lines are in the upper cluster of smoothed ratios."""
-    near = _smoothed(np.array([len(text) / max(tags, 1) for _, text, tags in lines]), sigma)
+    near = _smoothed(np.array([len(text) / max(tags, 1) for _, text, tags, _ in lines]), sigma)
     return near >= _threshold(near)
 
 
@@ -129,15 +150,30 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser = _Lines()
     parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
-    lines = [(region, " ".join("".join(parts).split()), tags) for region, parts, tags in parser.lines]
+    lines = [(region, " ".join("".join(parts).split()), tags, around) for region, parts, tags, around in parser.lines]
     lines = [x for x in lines if x[1]]
     if not lines:
         return ""
+
+    def weights() -> list[int]:
+        # A short article may have as many tags as a menu; it counts all the same unless it is in a doubtful element.
+        return [len(x[1]) * (ARTICLE_WEIGHT if x[0] in parser.articles else 1) * int(reaches or x[0] in parser.articles and not x[3])
+                for x, reaches in zip(lines, _reaching(lines, sigma), strict=True)]
+
+    if parser.comments:
+        held, weight = [0] * len(parser.comments), weights()
+        for (_, _, _, around), w in zip(lines, weight, strict=True):
+            for x in around:
+                held[x] += w
+        # Comments are the article only where there is nothing else.
+        left_out = {x for x, w in enumerate(held) if (w < sum(weight) if parser.comments[x] else 2 * w <= sum(weight))}
+        lines = [x for x in lines if left_out.isdisjoint(x[3])]
+        if not lines:
+            return ""
+    weight = weights()
     in_article = [x[0] in parser.articles for x in lines]
-    inside = ARTICLE_WEIGHT * sum(len(x[1]) for x, within in zip(lines, in_article, strict=True) if within)
-    outside = sum(len(x[1]) for x, within, reaches in zip(lines, in_article, _reaching(lines, sigma), strict=True) if reaches and not within)
-    if inside > outside:
-        lines = [x for x, within in zip(lines, in_article, strict=True) if within]
+    if 2 * sum(w for w, inside in zip(weight, in_article, strict=True) if inside) > sum(weight):
+        lines = [x for x, inside in zip(lines, in_article, strict=True) if inside]
     content = {x[0] for x, reaches in zip(lines, _reaching(lines, sigma), strict=True) if reaches}
     return " ".join(x[1] for x in lines if x[0] in content)
 

@@ -154,6 +154,16 @@ def test_main_text_is_found_outside_the_only_article_element():
     assert pages.main_text(page) == STORY_TEXT
 
 
+def test_main_text_is_found_in_elements_named_like_something_else():
+    ad = "<div class=ad>Buy now</div>"
+    for start, end in (("<div class='layout has-sidebar'><article>", "</article></div>"), ("<main class='no-sidebar'>", "</main>"),
+                       ("<form><input name=x><button>Go</button><article>", "</article></form>"), ("<div class='social'>", "</div>"),
+                       ("<div class='with-comments'><article>", "</article></div>")):
+        assert pages.main_text(f"<body>{ad}{start}{STORY}{end}{ad}</body>") == STORY_TEXT
+    comments = f"<div class=comments>{STORY * 9}</div>"
+    assert pages.main_text(f"<body><article>{STORY}</article>{comments}</body>") == STORY_TEXT
+
+
 def test_language_is_learnt_from_subwords():
     draw = random.Random(2)
     text = lambda parts: " ".join("".join(draw.choices(parts, k=3)) for _ in range(30))
