@@ -66,7 +66,7 @@ def prepare_training_rows(df: DataFrame) -> tuple[DataFrame, list[str], list[str
     return rows, numeric, categorical
 
 
-def train_delay_classifier(training: DataFrame, max_iter: int = 100, seed: int = 42, max_bins: int | None = None,
+def train_delay_classifier(training: DataFrame, max_iter: int = 1000, seed: int = 42, max_bins: int | None = None,
                            validation_tol: float = 0.0):
     """Fit the feature pipeline on train rows and a class-weighted GBT of at most ``max_iter`` trees.
 
@@ -113,14 +113,14 @@ def model_path(spark: SparkSession, root: str) -> str:
     return source_folder(spark, "delay_classifier", root)
 
 
-def fit_and_save(spark: SparkSession, root: str):
+def fit_and_save(spark: SparkSession, root: str, max_iter: int = 1000):
     """Fit, save to a new folder, then append that folder to the model manifest.
 
     The manifest entry is written last, so a model whose save was interrupted
     is never listed; earlier models are kept.
     """
     training = _training(spark, root)
-    model, numeric, categorical = train_delay_classifier(training)
+    model, numeric, categorical = train_delay_classifier(training, max_iter)
     path = run_folder(spark, "delay_classifier", root)
     model.write().save(path)
     spark.createDataFrame([(path,)], "path string").select("path", F.current_timestamp().alias("saved_at")).write.mode(
@@ -128,9 +128,9 @@ def fit_and_save(spark: SparkSession, root: str):
     return model, training, path
 
 
-def delay_classifier_training(spark: SparkSession, root: str) -> DataFrame:
+def delay_classifier_training(spark: SparkSession, root: str, max_iter: int = 1000) -> DataFrame:
     """Fit, save, and report n, positives, AUC and average precision per split."""
-    model, training, _ = fit_and_save(spark, root)
+    model, training, _ = fit_and_save(spark, root, max_iter)
     rows, _, _ = prepare_training_rows(training)
     scored = score(model, rows)
     counts = scored.groupBy("split").agg(F.count("*").alias("n"), F.sum("label").cast("long").alias("positives"))

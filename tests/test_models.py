@@ -5,8 +5,8 @@ from tarmac.plans import models
 
 def test_classifier_scores_are_bounded_and_reproducible(spark, data_root):
     root = f"{data_root}/sf0.001"
-    first = {r["split"]: r.asDict() for r in models.delay_classifier_training(spark, root).collect()}
-    again = {r["split"]: r.asDict() for r in models.delay_classifier_training(spark, root).collect()}
+    first = {r["split"]: r.asDict() for r in models.delay_classifier_training(spark, root, max_iter=100).collect()}
+    again = {r["split"]: r.asDict() for r in models.delay_classifier_training(spark, root, max_iter=100).collect()}
     assert first == again
     assert first and set(first) <= {"train", "validation", "test"}
     for r in first.values():
@@ -26,3 +26,14 @@ def test_delay_class_balance_all_row_sums_the_splits(spark, sf001):
     parts = [r for k, r in rows.items() if k != "all"]
     assert rows["all"].n == sum(r.n for r in parts)
     assert rows["all"].positives == sum(r.positives for r in parts)
+
+
+def test_boosting_may_take_1000_trees_with_and_without_validation_rows(spark, monkeypatch):
+    limits = []
+    monkeypatch.setattr(models.GBTClassifier, "fit", lambda self, data: limits.append(self.getMaxIter()) or models.PipelineModel([]))
+    number, category = models.NUMERIC_FEATURES[0], models.CATEGORICAL_FEATURES[0]
+    rows = spark.createDataFrame([(f"k{i}", "validation" if i > 7 else "train", i % 2, float(i), "x") for i in range(10)],
+                                 f"flight_leg_key string, split string, {models.LABEL} int, `{number}` double, `{category}` string")
+    models.train_delay_classifier(rows)
+    models.train_delay_classifier(rows.where("split = 'train'"))
+    assert limits == [1000, 1000]
