@@ -33,7 +33,8 @@ PATTERNS = {
 }
 #: Characters on either side of a value in which words count as near.
 NEAR = 80
-_WORD = r"\p{L}{4,}"
+_IN_WORD = r"[\p{L}\p{M}\p{N}]"
+_WORD = f"{_IN_WORD}+"
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,11 @@ def revealing_words(docs: DataFrame, limits: Disclosure = Disclosure()) -> tuple
     # No value spans lines, and none is without a digit or an @.
     held = (texts.filter(F.col("line").rlike("[0-9@]")).withColumn("found", patterned(F.col("line")))
             .select(F.xxhash64("line").alias("line_hash"), "line", F.explode("found").alias("v")))
-    around = F.concat_ws(" ", F.col("line").substr(F.greatest(F.col("v.start") - NEAR + 1, F.lit(1)), F.least(F.col("v.start"), F.lit(NEAR))),
-                         F.col("line").substr(F.col("v.end") + 1, F.lit(NEAR)))
+    # One character more on either side shows which words are cut; those, and letters joined to the value, are no words.
+    padded = F.concat(F.lit(" "), "line", F.lit(" "))
+    sides = (padded.substr(F.greatest(F.col("v.start") - NEAR, F.lit(0)) + 1, F.least(F.col("v.start"), F.lit(NEAR)) + 1),
+             padded.substr(F.col("v.end") + 2, F.lit(NEAR + 1)))
+    around = F.concat_ws(" ", *[F.regexp_replace(side, f"^{_WORD}|{_WORD}$", "") for side in sides])
     near = written_stage(held.select("line_hash", F.xxhash64("v.value").alias("value"), F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower(around), F.lit(_WORD), F.lit(0)))).alias("word")).distinct(), "near-values")
     values = near.select("line_hash", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
@@ -129,7 +133,7 @@ def personal_data(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFra
     base = written_stage(keyed.select("doc_id", "text_hash", patterned(F.col("text")).alias("found")), "found")
     _, in_text = revealing_words(keyed, limits)
     marked = in_text.groupBy("text_hash").agg(F.array_join(F.sort_array(F.collect_set("word")), "|").alias("words"))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "words", F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(f"(?iu)(?<!{_IN_WORD})(?:"), "words", F.lit(f")(?!{_IN_WORD})"))
     # Each text has a pattern of its own words.
     texts = keyed.join(marked, "text_hash").dropDuplicates(["text_hash"]).withColumn("found", patterned(F.col("text")))
     none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string>>)")

@@ -136,6 +136,15 @@ def test_personal_data_and_revealing_words(documents):
     assert rows[2]["spans"] == "card:13:32,term:0:10" and rows[8]["spans"] == ""
 
 
+def test_short_words_and_words_with_digits_can_reveal(documents):
+    # The names, numbers and addresses are made up for the test.
+    lines_ = [f"zanzibarly {'!' * 77}ann@mail.example.com Li 王伟 kq7 4711 {' '.join(_words(3, i))}" for i in range(8)]
+    others = [f"b{i}@x.example.com wrote to me" for i in range(3000)]
+    rows = {r["doc_id"]: r for r in privacy.summary(privacy.personal_data(
+        documents((1, "\n".join(lines_)), (2, "to li, 王伟 (KQ7) 4711 kq71 ly me"), *enumerate(others, 10)))).collect()}
+    assert rows[2]["spans"] == "term:3:5,term:7:9,term:11:14,term:16:20" and rows[10]["spans"] == "email:0:16"
+
+
 def test_main_text_leaves_out_the_rest_of_the_page():
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div class='cookie-notice'>Accept</div>"
             "<article><h1>A &amp; B</h1><p>First  <b>para</b>graph.<br>More<p>Ok.</article><aside>Else</aside>"
