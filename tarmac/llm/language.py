@@ -33,9 +33,13 @@ _LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 9
 
 @dataclass(frozen=True)
 class Training:
-    """How many labelled documents are used at most, and how they are fitted."""
+    """How many labelled documents are used, and how they are fitted.
+
+    About ``sample`` are drawn evenly, and more of rare languages, up to ``per_language`` of each.
+    """
 
     sample: int = 4000
+    per_language: int = 500
     dimensions: int = 16
     epochs: int = 6
     rate: float = 0.5
@@ -79,7 +83,9 @@ def trained(texts: list[str], langs: list[str], how: Training = Training()) -> M
     truth = np.array([languages.index(x) for x in langs])
     order = random.permutation(len(texts))
     aside = order[: int(len(texts) * how.set_aside)]
-    fit = order[len(aside):]
+    # A language with all its texts set aside would not be learnt.
+    aside = aside[np.isin(truth[aside], truth[order[len(aside):]])]
+    fit = order[~np.isin(order, aside)]
     inner = random.normal(0, 0.1, (BUCKETS, how.dimensions)).astype(np.float32)
     outer, bias = random.normal(0, 0.1, (how.dimensions, len(languages))), np.zeros(len(languages))
     for epoch in range(how.epochs):
@@ -134,12 +140,17 @@ def predicted(text: str | None, model: Model) -> tuple[str, float]:
 
 
 def fitted(labelled: DataFrame, how: Training = Training()) -> Model:
-    """A model from rows with ``doc_id``, ``text`` and ``lang``, of which about ``how.sample`` are drawn by a hash."""
+    """A model from rows with ``doc_id``, ``text`` and ``lang``, of which a sample with every language is drawn by a hash."""
     known = labelled.filter("text is not null and lang is not null").select("text", "lang", F.xxhash64("doc_id", "text").alias("draw"))
-    # A share of the hash range, so that each task sends its part of the sample and no more.
-    share = min(1.0, how.sample / max(1, labelled.filter("lang is not null").count()))
-    drawn = known.filter(F.pmod("draw", F.lit(2**40)) <= int(share * 2**40)).limit(2 * how.sample).collect()
-    rows = sorted(drawn, key=lambda r: r["draw"])
+    # Repeated rows have one hash, so they count once.
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
+    evenly = how.sample / max(1, sum(sizes.values()))
+    # A share of the hash range for each language, so that each task sends its part of the sample and no more.
+    shares = known.sparkSession.createDataFrame(
+        [(lang, int(min(1.0, max(evenly, how.per_language / max(1, n))) * 2**40)) for lang, n in sizes.items()], "lang string, share long")
+    drawn = (known.join(F.broadcast(shares), "lang").filter(F.pmod("draw", F.lit(2**40)) <= F.col("share"))
+             .dropDuplicates(["lang", "draw"]).collect())
+    rows = sorted(drawn, key=lambda r: (r["draw"], r["lang"]))
     return trained([r["text"] for r in rows], [r["lang"] for r in rows], how)
 
 

@@ -181,3 +181,10 @@ def test_language_is_learnt_from_subwords():
     model = language.trained(*map(list, zip(*data, strict=True)))
     assert all(language.predicted(text(p), model)[0] == lang for lang, p in kinds.items() for _ in range(20))
     assert language.predicted("12 !", model) == language.predicted(None, model) == ("und", 0.0)
+
+
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    common = spark.range(60_000).selectExpr("id as doc_id", "concat('the thing ', id) as text", "'aa' as lang")
+    rare = spark.createDataFrame([(-1, "schein", "bb"), (-2, "ungut", "cc"), (-3, "ungern", "cc")], "doc_id long, text string, lang string")
+    model = language.fitted(common.union(rare), language.Training(sample=400, per_language=50, epochs=1))
+    assert model.languages == ["aa", "bb", "cc"]
