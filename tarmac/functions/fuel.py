@@ -52,8 +52,17 @@ def reason_components() -> dict[str, Column]:
     return out
 
 
+#: What the planned amounts rest on: contingency statistics, policy, and corrections of the trip fuel.
+PLAN_BASIS = {
+    "contingency_90_kg": "ContingencyFuelWeightAt90", "contingency_95_kg": "ContingencyFuelWeightAt95",
+    "contingency_99_kg": "ContingencyFuelWeightAt99", "contingency_policy": "ContingencyPolicyName",
+    "performance_factor": "PerformanceFactor", "trip_correction_lighter_kg": "TripFuelCorrectionZeroFuelWeightMinus",
+    "trip_correction_heavier_kg": "TripFuelCorrectionZeroFuelWeightPlus", "cruise_procedure": "CruiseProcedure",
+}
+
+
 def planned_fuel() -> list[Column]:
-    """All fuel columns of a plan: kg and minutes by purpose and by reason, their total and the holding rate."""
+    """All fuel columns of a plan: kg and minutes by purpose and by reason, their total, the holding rate and their basis."""
     by_purpose = []
     for name, (weight, seconds) in PLANNED.items():
         by_purpose.append(F.col(weight).alias(f"planned_{name}_kg"))
@@ -61,7 +70,8 @@ def planned_fuel() -> list[Column]:
             by_purpose.append((F.col(seconds) / F.lit(60.0)).alias(f"planned_{name}_min"))
     by_reason = [c.alias(f"additional_{name}") for name, c in reason_components().items()]
     return [*by_purpose, *by_reason, additional_fuel_total().alias("additional_fuel_total"),
-            holding_fuel_rate().alias("holding_fuel_rate")]
+            holding_fuel_rate().alias("holding_fuel_rate"),
+            *[F.col(column).alias(f"planned_{name}") for name, column in PLAN_BASIS.items()]]
 
 
 def mass_kg(volume: str | Column, density: str | Column) -> Column:
