@@ -1,14 +1,14 @@
 """Removal of long byte strings that an earlier document already has.
 
-The method is prefix doubling. Every position of every text gets a rank, a
-number that is equal where the next bytes are equal. Spark brings equal ranks
-together; positions whose rank occurs in one document only can repeat nothing
-and are dropped. The others get the rank of a longer prefix, until that prefix has
-the length asked for. The last rank is the pair of ranks of the prefix's halves.
-
-Ranks are hashes of the bytes, so they are known where the text is and need no
-lookup. Before the last round neighbouring positions share one rank, the smallest
-hash of a shorter string that starts in the next bytes. Equal prefixes have equal
+The method is fingerprinting in rounds. Every position of every text gets a rank,
+a hash of the bytes that start there, so it is known where the text is and needs
+no lookup. Spark brings equal ranks together; positions whose rank occurs in one
+document only can repeat nothing and are dropped. The others get the rank of a
+longer string, until it has the length asked for; the last rank is two hashes, one
+for each half.
+
+Before the last round neighbouring positions share one rank, the smallest
+hash of a shorter string that starts in the next bytes. Equal strings have equal
 smallest hashes, so nothing is lost, and one row stands for a run of positions.
 Inside a repeated passage runs with one rank have the same bytes. Those with the
 bytes of the earliest document are settled at once; where others differ, as at the
@@ -29,7 +29,7 @@ from tarmac.llm.hashing import SLICE, ranges, running, windows
 from tarmac.llm.text import whole
 from tarmac.session import written_stage
 
-#: For each round, how many short strings a rank is the smallest of, a power of two. With 1, it is the whole prefix.
+#: For each round, how many short strings a rank is the smallest of, a power of two. With 1, it is the whole string.
 ROUNDS = (32, 8, 1)
 
 
