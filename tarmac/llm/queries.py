@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality,
-                        sharding, substrings)
+                        sharding, substrings, tokens)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +72,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier document has."""
     return substrings.drop_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in tokens of the vocabulary file in the folder that TOKENIZER_DIR names."""
+    return tokens.counted(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
