@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_equal, duck
+from comparison import assert_frames_equal, duck
 from tarmac.functions.text import observation_token
 from tarmac.functions.timecols import observation_time
 from tarmac.plans import observations as O

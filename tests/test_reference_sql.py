@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_frames_equal, duck
+from comparison import assert_frames_equal, duck
 from tarmac.plans import congestion, extracts, forecasts, legs, models, observations, weather_features, weather_quality
 
 CASES = [

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_frames_equal, duck
+from comparison import assert_frames_equal, duck
 
 from tarmac.sources import store
 from tarmac.streaming import archive_ingest
