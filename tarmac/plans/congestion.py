@@ -17,12 +17,21 @@ from pyspark.sql.window import Window
 from tarmac import config
 from tarmac.functions.timecols import bin_index, fractional_minutes
 from tarmac.operators import traffic
+from tarmac.operators.filters import drop_missing
 from tarmac.operators.stats import dedupe_by_key, safe_corr
+from tarmac.plans.cleaning import cleaned_flights
 from tarmac.plans.legs import LEG_ORDER_SQL, latest_actuals_order
 from tarmac.sources.tables import table
 
 ROLLING_WINDOWS = (10, 20, 30, 45, 60, 75, 90, 120)
 SELECTION_WINDOWS = (15, 30, 45, 60, 90)
+# Look-back windows of the congestion features, in minutes.
+FEATURE_WINDOWS = (10, 20, 30, 60, 75, 90, 120)
+# Hub arrivals that lack one of these have no use as training rows.
+NEEDED_FEATURES = (
+    "tma_arrivals_30min", "tma_arrivals_60min", "tma_arrivals_90min", "tma_arrivals_120min", "congestion_by_distance",
+    "congestion_acceleration", "time_to_previous_arrival_min",
+)
 # Features of the congestion forest.
 FOREST_FEATURES = (
     "tma_arrivals_30min", "tma_arrivals_60min", "tma_arrivals_90min", "tma_arrivals_120min", "tma_congestion_trend",
@@ -163,9 +172,9 @@ def congestion_table(flights: DataFrame, hub: str = config.HUB) -> DataFrame:
                                      F.max("fl_sibt").alias("_last"))
     counts = per_bin.select(F.lit(hub).alias("airport"), F.lit("arrival").alias("direction"), "bin", "n")
     dense = traffic.densify(counts, ("arrival",))
-    roll = traffic.rolling_sums(dense, (10, 30, 60, 90, 120)).select(
+    roll = traffic.rolling_sums(dense, FEATURE_WINDOWS).select(
         "bin", F.col("n").alias("arrival_wave_size"),
-        *[F.col(f"prev_{w}").alias(f"tma_arrivals_{w}min") for w in (10, 30, 60, 90, 120)])
+        *[F.col(f"prev_{w}").alias(f"tma_arrivals_{w}min") for w in FEATURE_WINDOWS])
     df = arr.join(roll, "bin", "left")
     n10, n30, n90 = F.col("tma_arrivals_10min"), F.col("tma_arrivals_30min"), F.col("tma_arrivals_90min")
     hours = per_bin.groupBy(F.hour(F.timestamp_seconds(F.col("bin") * F.lit(config.BIN_SECONDS))).alias("_h")).agg(
@@ -190,10 +199,10 @@ def congestion_table(flights: DataFrame, hub: str = config.HUB) -> DataFrame:
 
 
 def congestion_features(spark: SparkSession, root: str, hub: str = config.HUB) -> DataFrame:
-    from tarmac.plans.cleaning import cleaned_flights
-    feats = congestion_table(cleaned_flights(spark, root, 0), hub)
+    """Hub arrivals with their congestion features, without those that lack a needed one."""
+    feats = drop_missing(congestion_table(cleaned_flights(spark, root, 0), hub), NEEDED_FEATURES)
     return feats.select("flight_leg_key", "fl_sibt", "fl_block_delay_min", "fl_touchdown_delay_min",
-                        "tma_arrivals_10min", *FOREST_FEATURES, "tma_arrivals_hour_avg", "tma_arrivals_normalized",
+                        *(f"tma_arrivals_{w}min" for w in (10, 20, 75)), *FOREST_FEATURES, "tma_arrivals_hour_avg", "tma_arrivals_normalized",
                         "traffic_x_wave", "traffic_x_spacing")
 
 

@@ -7,6 +7,9 @@ Models are saved to the shared work folder; metrics are DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
@@ -16,14 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tarmac import config
+from tarmac.functions.timecols import bin_index
+from tarmac.operators.boosting import fit_with_patience
 from tarmac.operators.metrics import auc_and_average_precision, classification_report, confusion_matrix
-from tarmac.plans.cleaning import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from tarmac.plans.congestion import FOREST_FEATURES
-from tarmac.session import run_folder, source_folder
-from tarmac.sources.tables import table
+from tarmac.plans.cleaning import CATEGORICAL_FEATURES, NUMERIC_FEATURES, training_table
+from tarmac.plans.congestion import FOREST_FEATURES, congestion_features, hub_rolling
+from tarmac.plans.observations import primary_observation_match
+from tarmac.plans.weather_features import decode_reports
+from tarmac.session import run_folder, source_folder, written_stage
+from tarmac.sources.tables import path_exists, table
 
 LABEL = "touchdown_delayed"
 SPLITS = ("train", "validation", "test")
+#: Look-back windows of hub traffic, in minutes, that are tried as features of the classifier.
+GAIN_WINDOWS = (30, 60, 90, 120)
 
 
 def delay_class_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -58,41 +68,42 @@ def feature_pipeline(numeric: list[str], categorical: list[str]) -> list:
     ]
 
 
-def prepare_training_rows(df: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    numeric, categorical = feature_lists(df)
+def prepare_training_rows(df: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = ()):
+    """Key, split, label and features of the training table, and the names of the features.
+
+    The classifier's own features come first, then those named besides.
+    """
+    own = feature_lists(df)
+    numeric, categorical = [*own[0], *numeric], [*own[1], *categorical]
     rows = df.select("flight_leg_key", "split", F.col(LABEL).cast("double").alias("label"),
                      *[F.col(c).cast("double").alias(c) for c in numeric],
                      *[F.col(c).cast("string").alias(c) for c in categorical])
     return rows, numeric, categorical
 
 
-def train_delay_classifier(training: DataFrame, max_iter: int = 1000, seed: int = 42, max_bins: int | None = None,
-                           validation_tol: float = 0.0):
+def train_delay_classifier(training: DataFrame, max_iter: int = 1000, seed: int = 42, patience: int = 50,
+                           more_numeric: Sequence[str] = (), more_categorical: Sequence[str] = ()):
     """Fit the feature pipeline on train rows and a class-weighted GBT of at most ``max_iter`` trees.
 
-    With validation rows, boosting stops where their loss starts to rise.
+    With validation rows, boosting stops once their loss has not improved for
+    ``patience`` trees, and the trees up to the least loss are kept. Numeric
+    features without any value in the train rows are left out.
     """
-    rows, numeric, categorical = prepare_training_rows(training)
+    rows, numeric, categorical = prepare_training_rows(training, more_numeric, more_categorical)
     train = rows.where(F.col("split") == "train")
-    fit_rows = rows.where(F.col("split").isin("train", "validation"))
-    stats = train.agg(F.sum("label").alias("pos"), F.count("*").alias("n")).first()
+    stats = train.agg(F.sum("label").alias("pos"), F.count("*").alias("n"), *[F.count(c).alias(c) for c in numeric]).first()
+    numeric = [c for c in numeric if stats[c]]
     pos, n = (stats["pos"] or 0), stats["n"]
-    weight = (n - pos) / pos if pos else 1.0
-    has_val = rows.where(F.col("split") == "validation").limit(1).count() > 0
     prep = Pipeline(stages=feature_pipeline(numeric, categorical)).fit(train)
     # Trees need at least as many bins as the largest category count (plus the unseen level).
     largest = max([len(a) for m in prep.stages if hasattr(m, "labelsArray") for a in m.labelsArray] + [0])
-    bins = max_bins or max(32, largest + 2)
-    data = prep.transform(fit_rows).withColumn(
-        "weight", F.when(F.col("label") == 1, F.lit(float(weight))).otherwise(F.lit(1.0))).withColumn(
-        "is_validation", F.col("split") == "validation")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", stepSize=0.05,
-                        maxIter=max_iter, maxDepth=6, minInstancesPerNode=50,
-                        subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed, maxBins=bins,
-                        validationTol=validation_tol)
-    if has_val:
-        gbt = gbt.setValidationIndicatorCol("is_validation")
-    model = gbt.fit(data)
+    # The weight balances the classes in training only; validation rows count alike.
+    data = prep.transform(rows.where(F.col("split") != "test")).select("split", "label", "features", F.when(
+        (F.col("label") == 1) & (F.col("split") == "train"), F.lit((n - pos) / pos if pos else 1.0)).otherwise(1.0).alias("weight"))
+    trees = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", stepSize=0.05,
+                          maxIter=max_iter, maxDepth=6, minInstancesPerNode=50,
+                          subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed, maxBins=max(32, largest + 2))
+    model = fit_with_patience(trees, data.where("split = 'train'"), data.where("split = 'validation'"), patience)
     return PipelineModel(stages=[*prep.stages, model]), numeric, categorical
 
 
@@ -103,11 +114,6 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = 0.5) -> Data
                     (F.col("probability_1") >= F.lit(threshold)).cast("int").alias("prediction"))
 
 
-def _training(spark: SparkSession, root: str) -> DataFrame:
-    from tarmac.plans.cleaning import training_table
-    return training_table(spark, root)
-
-
 def model_path(spark: SparkSession, root: str) -> str:
     """Folder of the classifier's saved models for one source folder."""
     return source_folder(spark, "delay_classifier", root)
@@ -119,7 +125,7 @@ def fit_and_save(spark: SparkSession, root: str, max_iter: int = 1000):
     The manifest entry is written last, so a model whose save was interrupted
     is never listed; earlier models are kept.
     """
-    training = _training(spark, root)
+    training = training_table(spark, root)
     model, numeric, categorical = train_delay_classifier(training, max_iter)
     path = run_folder(spark, "delay_classifier", root)
     model.write().save(path)
@@ -128,24 +134,58 @@ def fit_and_save(spark: SparkSession, root: str, max_iter: int = 1000):
     return model, training, path
 
 
-def delay_classifier_training(spark: SparkSession, root: str, max_iter: int = 1000) -> DataFrame:
-    """Fit, save, and report n, positives, AUC and average precision per split."""
-    model, training, _ = fit_and_save(spark, root, max_iter)
-    rows, _, _ = prepare_training_rows(training)
+def split_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Rows, positives, AUC and average precision of a model per split."""
     scored = score(model, rows)
     counts = scored.groupBy("split").agg(F.count("*").alias("n"), F.sum("label").cast("long").alias("positives"))
     metrics = auc_and_average_precision(scored, groups=["split"])
     return counts.join(metrics, "split", "left").select("split", "n", "positives", "auc", "average_precision")
 
 
+def delay_classifier_training(spark: SparkSession, root: str, max_iter: int = 1000) -> DataFrame:
+    """Fit, save, and report n, positives, AUC and average precision per split."""
+    model, training, _ = fit_and_save(spark, root, max_iter)
+    return split_scores(model, prepare_training_rows(training)[0])
+
+
+def feature_gain(training: DataFrame, reports: DataFrame, traffic: DataFrame, max_iter: int = 1000, seed: int = 42) -> DataFrame:
+    """Scores of the delay classifier without and with observed weather and hub traffic, per split.
+
+    ``reports`` has a ``flight_leg_key`` and decoded features, ``traffic`` a
+    ``bin`` of scheduled arrival time and counts. Both models see the same rows:
+    flights that lack either keep imputed values.
+    """
+    once = reports.dropDuplicates(["flight_leg_key"])
+    rows = training.withColumn("bin", bin_index("fl_sibt")).join(once, "flight_leg_key", "left").join(traffic, "bin", "left")
+    rows = written_stage(rows.drop("bin"), "feature_gain")
+    texts = [f.name for f in reports.schema if f.dataType.simpleString() == "string" and f.name != "flight_leg_key"]
+    numbers = [c for c in (*reports.columns, *traffic.columns) if c not in (*texts, "flight_leg_key", "bin")]
+
+    def scores(name: str, *more: Sequence[str]) -> DataFrame:
+        model = train_delay_classifier(rows, max_iter, seed, more_numeric=more[0], more_categorical=more[1])[0]
+        found = split_scores(model, prepare_training_rows(rows, *more)[0])
+        return found.select(F.lit(name).alias("feature_set"), *found.columns)
+
+    # Boosting runs many short jobs one after the other, so both models are fitted side by side.
+    with ThreadPoolExecutor(2) as pool:
+        plan, full = pool.submit(scores, "plan", (), ()), pool.submit(scores, "full", numbers, texts)
+        return plan.result().unionByName(full.result())
+
+
+def delay_model_feature_gain(spark: SparkSession, root: str, hub: str = config.HUB, max_iter: int = 1000) -> DataFrame:
+    """What the decoded report at arrival and the hub's arrivals in the last two hours add to the delay classifier."""
+    matches = primary_observation_match(spark, root).select(F.col("flight_key_id").alias("flight_leg_key"), "t0_report")
+    reports = decode_reports(matches, ("t0_report",)).drop("t0_report")
+    rolling = hub_rolling(table(spark, root, "legs"), hub, GAIN_WINDOWS).where("direction = 'arrival'")
+    return feature_gain(training_table(spark, root), reports, rolling.select("bin", *(f"prev_{w}" for w in GAIN_WINDOWS)), max_iter)
+
+
 def load_or_fit(spark: SparkSession, root: str):
     """(model, training table, model folder): the latest listed model of this source folder, or a new fit."""
-    from tarmac.sources.tables import path_exists
     manifest = f"{model_path(spark, root)}/_manifest"
     if path_exists(spark, manifest):
         latest = spark.read.parquet(manifest).orderBy(F.col("saved_at").desc(), F.col("path").desc()).first()
         if latest is not None:
-            from tarmac.plans.cleaning import training_table
             return PipelineModel.load(latest["path"]), training_table(spark, root), latest["path"]
     return fit_and_save(spark, root)
 
@@ -165,9 +205,9 @@ def delay_scoring(spark: SparkSession, root: str, threshold: float = 0.5) -> Dat
 
 def delay_feature_importance(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
     """Features ranked by total gain (normalised importance) and by number of splitting nodes."""
-    model, training, saved = load_or_fit(spark, root)
-    numeric, categorical = feature_lists(training)
-    names = numeric + categorical
+    model, _, saved = load_or_fit(spark, root)
+    assembler = [s for s in model.stages if isinstance(s, VectorAssembler)][0]
+    names = [c.removesuffix("__imp").removesuffix("__idx") for c in assembler.getInputCols()]
     gbt = [s for s in model.stages if isinstance(s, GBTClassificationModel)][0]
     gain = gbt.featureImportances.toArray().tolist()
     gains = spark.createDataFrame([(names[i], float(v)) for i, v in enumerate(gain) if v > 0],
@@ -190,23 +230,19 @@ def delay_feature_importance(spark: SparkSession, root: str, k: int = 25) -> Dat
     return parts[0].unionByName(parts[1])
 
 
+def forest_importance(rows: DataFrame, features: Sequence[str] = FOREST_FEATURES, trees: int = 100, seed: int = 42) -> DataFrame:
+    """Features ranked by their share in a forest of touchdown delay, fitted on the rows that lack none of them."""
+    label = F.col("fl_touchdown_delay_min").cast("double").alias("label")
+    data = rows.select(label, *[F.col(c).cast("double").alias(c) for c in features]).dropna()
+    forest = RandomForestRegressor(numTrees=trees, featureSubsetStrategy="all", seed=seed)
+    model = forest.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(data))
+    ranked = sorted(zip(features, model.featureImportances.toArray().tolist()), key=lambda x: (-x[1], x[0]))
+    return rows.sparkSession.createDataFrame([(i, *x) for i, x in enumerate(ranked, 1)], "rank int, feature string, importance double")
+
+
 def congestion_importance(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """A 100-tree forest of block delay on the congestion features, fitted on all rows."""
-    from tarmac.plans.congestion import congestion_features
-    feats = congestion_features(spark, root).where(F.col("fl_block_delay_min").isNotNull())
-    cols = list(FOREST_FEATURES)
-    data = feats.select(F.col("fl_block_delay_min").cast("double").alias("label"),
-                        *[F.col(c).cast("double").alias(c) for c in cols])
-    imputed = [f"{c}__imp" for c in cols]
-    rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=100, featureSubsetStrategy="all",
-                               seed=seed)
-    pipe = Pipeline(stages=[Imputer(inputCols=cols, outputCols=imputed, strategy="mean"),
-                            VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep"), rf])
-    model = pipe.fit(data)
-    imp = model.stages[-1].featureImportances.toArray().tolist()
-    out = spark.createDataFrame([(c, float(v)) for c, v in zip(cols, imp)], "feature string, importance double")
-    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
-    return out.select(F.row_number().over(w).alias("rank"), "feature", "importance")
+    """Which congestion features of hub arrivals go with their touchdown delay."""
+    return forest_importance(congestion_features(spark, root), seed=seed)
 
 
 # Reference SQL (DuckDB): touchdown delay class balance per split and overall.
