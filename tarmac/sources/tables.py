@@ -99,43 +99,6 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return scan_parquet(spark, f"{root.rstrip('/')}/{name}.parquet")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Headed CSV; with no schema, types are inferred."""
-    ensure_utc(spark)
-    if not (path.endswith(".csv") or path.endswith(".parquet") or "." not in path.rsplit("/", 1)[-1]):
-        raise ValueError(f"unsupported file type: {path}")
-    if path.endswith(".parquet"):
-        return spark.read.parquet(path)
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def scan_yearly_csv(spark: SparkSession, paths_by_year: dict[int, str], years: Iterable[int]) -> DataFrame | None:
-    """One all-string CSV per year, unioned by name; absent years are skipped.
-
-    Headers may differ between years, so files are read one by one and missing
-    columns become null. Returns None when no year has a file.
-    """
-    from pyspark.errors import AnalysisException
-
-    frames = []
-    for year in years:
-        path = paths_by_year.get(year)
-        if path is None:
-            continue
-        try:
-            frames.append(spark.read.option("header", True).option("inferSchema", False).csv(path))
-        except AnalysisException:
-            continue
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 ARCHIVE_SCHEMA = T.StructType(
     [
         T.StructField("station", T.StringType()),
@@ -145,19 +108,6 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 
-def scan_station_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archive CSV as downloaded: ``#`` lines dropped, no quoting, surplus fields cut."""
-    ensure_utc(spark)
-    return (
-        spark.read.schema(ARCHIVE_SCHEMA)
-        .option("header", True)
-        .option("comment", "#")
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
 def parse_archive_valid(col: str = "valid") -> F.Column:
     """``yyyy-MM-dd HH:mm`` text as a UTC instant; anything else is null."""
     text = F.col(col)
