@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -18,18 +17,52 @@ def test_station_store_rerun_and_force_give_same_rows(spark, sf001):
     assert len(set(first)) == len(first)
 
 
-def test_stream_ingest_quarantines_and_survives_restart(spark, sf001):
-    base = tempfile.mkdtemp(prefix="tarmac-stream-")
-    paths = (f"{base}/table", f"{base}/quarantine", f"{base}/ckpt")
-    archive_ingest.ingest_archive_stream(spark, sf001, *paths, file_glob="station_archive.parquet")
-    first = sorted(map(tuple, archive_ingest.read_ingested(spark, paths[0]).collect()))
-    archive_ingest.ingest_archive_stream(spark, sf001, *paths, file_glob="station_archive.parquet")
-    second = sorted(map(tuple, archive_ingest.read_ingested(spark, paths[0]).collect()))
-    assert first == second and len(set(first)) == len(first)
-    raw = spark.read.parquet(f"{sf001}/station_archive.parquet")
-    bad = spark.read.parquet(paths[1]).count()
-    assert bad > 0 and os.path.isdir(paths[1])
-    assert len(first) <= raw.count() - bad
+def _counts(spark, base):
+    return (sorted(map(tuple, archive_ingest.clean_rows(spark, base).select("station", "valid", "metar").collect())),
+            sorted(map(str, archive_ingest.quarantined_rows(spark, base).collect())))
+
+
+def test_stream_ingest_quarantines_and_survives_restart(spark, sf001, tmp_path):
+    base = str(tmp_path)
+    archive_ingest.archive_stream_ingest(spark, sf001, base)
+    first, bad = _counts(spark, base)
+    archive_ingest.archive_stream_ingest(spark, sf001, base)
+    assert (first, bad) == _counts(spark, base)
+    assert first and bad and len(set(first)) == len(first)
+    assert len(first) <= spark.read.parquet(f"{sf001}/station_archive.parquet").count() - len(bad)
+
+
+def test_a_batch_that_is_stopped_or_replayed_adds_no_row_twice(spark, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    # Made-up rows: stations that are no names, a repeat, and rows without a usable time or station.
+    rows = [("0123", "2025-01-02 03:04", "a"), ("", "2025-01-02 03:04", "b"), (" x", "2025-01-02 03:04", "c")] * 2
+    batch = spark.createDataFrame([*rows, ("0123", "soon", "a"), (None, "2025-01-02 03:04", "a")],
+                                  "station string, valid string, metar string")
+    with monkeypatch.context() as stopped:
+        def stop(*_):
+            raise KeyboardInterrupt
+        stopped.setattr(archive_ingest.uuid, "uuid4", lambda: type("Id", (), {"hex": "unfinished"}))
+        stopped.setattr(type(batch), "unpersist", stop)
+        with pytest.raises(KeyboardInterrupt):
+            archive_ingest.ingest_batch(batch, base, "s", 0)
+    assert _counts(spark, base) == ([], [])
+    for stream, batch_id in (("s", 0), ("s", 0), ("s", 1), ("begun anew", 0)):
+        archive_ingest.ingest_batch(batch, base, stream, batch_id)
+        clean, bad = _counts(spark, base)
+        assert [r[::2] for r in clean] == [("", "b"), (" x", "c"), ("0123", "a")]
+        # Rows in quarantine are kept as often as they arrive.
+        assert len(bad) == 2 * archive_ingest.finished(spark, base).count()
+    assert archive_ingest.finished(spark, base).count() == 3
+
+
+def test_text_files_arrive_as_a_stream(spark, tmp_path):
+    source, base = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    for i in range(3):
+        (source / f"{i}.txt").write_text(f"# download\nstation,valid,metar\nEABC,2025-01-0{i + 1} 00:00,r{i},cut\nEABC,2025-01-01 00:00,r0\n")
+        archive_ingest.ingest(archive_ingest.archive_stream(spark, str(source), "*.txt", max_files=1), base)
+    assert [r[2] for r in _counts(spark, base)[0]] == ["r0", "r1", "r2"]
+    assert archive_ingest.finished(spark, base).select("stream").distinct().count() == 1
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
