@@ -1,9 +1,7 @@
 """Table-level statistics: deduplication, quantiles, histograms, densities, correlations.
 
-Everything is one or two aggregations over the whole table. Quantiles are exact
-(``percentile``, linear interpolation between order statistics, which keeps a
-map of distinct values per group and so suits whole-minute columns); only
-scalar bounds ever reach the driver.
+Most are one or two aggregations over the whole table; quantiles are exact and
+count in ranges of values. Only scalar bounds ever reach the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tarmac.functions.text import null_if_sentinel
+from tarmac.operators.quantiles import grouped_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -67,18 +66,14 @@ def _long_rows(row_structs: list[Column]) -> Column:
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max per column, in one pass."""
-    structs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        q = F.percentile(v, [0.25, 0.5, 0.75])
-        structs.append(F.struct(
-            F.lit(c).alias("column"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), q.alias("q"), F.max(v).alias("max")))
-    row = df.agg(*[s.alias(f"_s{i}") for i, s in enumerate(structs)])
-    long = row.select(_long_rows([F.col(f"_s{i}") for i in range(len(columns))]))
-    return long.select(
-        "column", F.col("count").cast("long").alias("count"), "mean",
+    """Count, mean, sample deviation, min, quartiles and max per column."""
+    long = df.select(*(F.col(c).cast("double").alias(c) for c in columns)).unpivot([], list(columns), "column", "v")
+    own = long.groupBy("column").agg(F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+                                     F.min("v").alias("min"), F.max("v").alias("max"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    quarters = grouped_quantiles(long, "column", "v", (0.25, 0.5, 0.75)).drop("n")
+    return names.join(own, "column", "left").join(quarters, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max")
 
@@ -164,18 +159,15 @@ def box_stats(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame:
     """Quartiles, Tukey whiskers and outlier count per group."""
     rows = df.select(F.col(by).alias("group"), F.col(value).cast("double").alias("v")).where(
         F.col("group").isNotNull() & F.col("v").isNotNull())
-    q = rows.groupBy("group").agg(F.count("*").alias("n"), F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
-    q = q.select("group", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    lo = F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))
-    hi = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
-    j = rows.join(q.select("group", lo.alias("_lo"), hi.alias("_hi")), "group")
-    w = j.groupBy("group").agg(
-        F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("whisker_high"))
-    o = j.join(w, "group").groupBy("group").agg(
-        F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).alias("outliers"))
-    return q.join(w, "group").join(o, "group").select(
-        "group", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
+    q = grouped_quantiles(rows, "group", "v", (0.25, 0.5, 0.75)).select(
+        "group", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    reach = F.lit(k) * (F.col("q3") - F.col("q1"))
+    inside = F.col("v").between(F.col("q1") - reach, F.col("q3") + reach)
+    # The whiskers end at the outermost values inside the fences, so all others are outliers.
+    w = rows.join(q, "group").groupBy("group").agg(
+        F.min(F.when(inside, F.col("v"))).alias("whisker_low"), F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
+        F.count_if(~inside).alias("outliers"))
+    return q.join(w, "group").select("group", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
 # ---------------------------------------------------------------- correlations
