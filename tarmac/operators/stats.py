@@ -7,8 +7,10 @@ count in ranges of values. Only scalar bounds ever reach the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ from pyspark.sql.window import Window
 
 from tarmac.functions.text import null_if_sentinel
 from tarmac.operators.quantiles import grouped_quantiles
+from tarmac.session import written_stage
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -129,30 +132,32 @@ def histogram(df: DataFrame, value: Column, bins: int = 50, spark: SparkSession
 def density_curve(df: DataFrame, value: Column, points: int = 200, spark: SparkSession | None = None) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on ``points`` even grid points.
 
-    Values are first reduced to (value, count), then each distinct value adds its
-    weighted kernel to every grid point through an exploded point index and a
-    partial-aggregated sum.
+    Values are first reduced to counts and means of bins a hundredth of the
+    bandwidth wide, and each bin reaches the grid points within eight
+    bandwidths. So the work does not grow with the number of distinct values
+    times the grid. The error is at most 1.3e-5 of the kernel's peak, and none
+    where bins hold one distinct value, as for whole minutes.
     """
     spark = spark or df.sparkSession
     v = df.select(value.cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     r = v.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"),
               F.max("v").alias("hi")).first()
-    schema = "point int, x double, density double"
     n, s = r["n"], r["s"]
     if n is None or n < 2 or s is None or s == 0:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "point int, x double, density double")
     lo, hi = r["lo"], r["hi"]
     h = s * n ** (-1 / 5)
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    counts = v.groupBy("v").agg(F.count("*").alias("c"))
+    step = (hi - lo) / max(points - 1, 1)
+    bins = v.groupBy(F.floor((F.col("v") - lo) / (h / 100)).alias("bin")).agg(
+        F.count("*").alias("c"), F.when(F.min("v") == F.max("v"), F.min("v")).otherwise(F.avg("v")).alias("v"))
+    first = F.greatest(F.ceil((F.col("v") - lo - 8 * h) / step), F.lit(0))
+    last = F.least(F.floor((F.col("v") - lo + 8 * h) / step), F.lit(points - 1))
+    near = bins.where(first <= last).select("v", "c", F.explode(F.sequence(first, last)).alias("point"))
     x = F.lit(lo) + F.col("point") * F.lit(step)
-    contrib = counts.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    contrib = contrib.withColumn("k", F.col("c") * F.exp(-F.pow(x - F.col("v"), 2) / F.lit(2 * h * h)))
-    norm = n * h * math.sqrt(2 * math.pi)
-    return contrib.groupBy("point").agg(F.sum("k").alias("s")).select(
-        (F.col("point") + 1).cast("int").alias("point"),
-        (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
-        (F.col("s") / F.lit(norm)).alias("density"))
+    sums = near.groupBy("point").agg(F.sum(F.col("c") * F.exp(-F.pow(x - F.col("v"), 2) / F.lit(2 * h * h))).alias("s"))
+    return spark.range(points).withColumnRenamed("id", "point").join(sums, "point", "left").select(
+        (F.col("point") + 1).cast("int").alias("point"), x.alias("x"),
+        (F.coalesce("s", F.lit(0.0)) / F.lit(n * h * math.sqrt(2 * math.pi))).alias("density"))
 
 
 def box_stats(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame:
@@ -172,29 +177,49 @@ def box_stats(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame:
 
 # ---------------------------------------------------------------- correlations
 
+def _moments(batches: Iterator[pd.DataFrame], means: np.ndarray) -> Iterator[pd.DataFrame]:
+    """For every ordered pair of columns, sums and ends of the first over the rows that have both."""
+    k = len(means)
+    sums = np.zeros((4, k, k))
+    low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+    for batch in batches:
+        x = batch.to_numpy(float) - means
+        present = ~np.isnan(x)
+        filled, there = np.where(present, x, 0), present.astype(float)
+        sums += [there.T @ there, filled.T @ there, (filled**2).T @ there, filled.T @ filled]
+        for j in range(k):
+            rows, has = x[present[:, j]], present[present[:, j]]
+            low[:, j] = np.minimum(low[:, j], np.where(has, rows, np.inf).min(axis=0, initial=np.inf))
+            high[:, j] = np.maximum(high[:, j], np.where(has, rows, -np.inf).max(axis=0, initial=-np.inf))
+    yield pd.DataFrame([[x.ravel().tolist() for x in (*sums, low, high)]], columns=[*"nsqp", "low", "high"])
+
+
 def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every ordered pair (a, b) of columns: pairwise n and Pearson correlation.
 
-    Each row is expanded in-task into one (pair, x, y) row per unordered pair,
-    and a grouped aggregation over the pair index (partial before the shuffle,
-    so only one row per pair and task crosses the network) computes the
-    co-moments over rows where both values are present. A single aggregation
-    with hundreds of buffers would exceed the code generator's field limit.
+    Each task sums up its rows in matrices of columns by columns, which add up
+    to those of the table, so one small row a task is shuffled. Values are taken
+    from the column's mean, which keeps the sums exact enough. Pairs in which a
+    column has one value only have no correlation.
     """
-    spark = df.sparkSession
-    vals = {c: as_double(df, c) for c in columns}
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(j).alias("pair"), vals[a].alias("x"), vals[b].alias("y")) for j, (a, b) in enumerate(pairs)])))
-    g = long.groupBy("pair").agg(F.regr_count("y", "x").alias("n"), safe_corr(F.col("x"), F.col("y")).alias("r"))
-    names = spark.createDataFrame([(j, a, b) for j, (a, b) in enumerate(pairs)], "pair int, a string, b string")
-    j = names.join(g, "pair", "left").select(
-        "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.when(F.col("n") >= 2, F.when(F.col("a") == F.col("b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(
-            F.col("r"))).alias("correlation"))
-    mirrored = j.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "correlation")
-    return j.unionByName(mirrored).select(F.col("a").alias("column_a"), F.col("b").alias("column_b"), "n",
-                                          "correlation")
+    columns = list(columns)
+    k = len(columns)
+    values = written_stage(df.select(*(as_double(df, c).alias(f"c{i}") for i, c in enumerate(columns))), "numbers")
+    means = np.array([x or 0.0 for x in values.agg(*(F.avg(c) for c in values.columns)).first()])
+    parts = values.mapInPandas(lambda batches: _moments(batches, means), ", ".join(
+        f"{c} array<double>" for c in (*"nsqp", "low", "high")))
+    merged = parts.select(F.posexplode(F.arrays_zip(*parts.columns))).select("pos", "col.*").groupBy("pos").agg(
+        *(F.sum(c).alias(c) for c in "nsqp"), F.min("low").alias("low"), F.max("high").alias("high"))
+    # One row for each pair of columns, whatever the size of the table.
+    found = merged.toPandas().set_index("pos").reindex(range(k * k)).fillna(0)
+    n, s, q, p, low, high = (found[c].to_numpy().reshape(k, k) for c in (*"nsqp", "low", "high"))
+    with np.errstate(all="ignore"):
+        spread = np.sqrt(q - s * s / n)
+        r = (p - s * s.T / n) / (spread * spread.T)
+    varies = low < high
+    rows = [(a, b, int(n[i, j]), None if not (varies[i, j] and varies[j, i]) else 1.0 if i == j else float(np.clip(r[i, j], -1, 1)))
+            for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, n long, correlation double")
 
 
 def top_k_frequent(df: DataFrame, column: str, k: int, sentinels: bool = True) -> DataFrame:

@@ -69,8 +69,12 @@ def _remaining(columns: Sequence[str]) -> list[str]:
 
 
 # The same order as SQL text, for the reference queries.
-LEG_ORDER_SQL = ", ".join([f"{c} DESC NULLS LAST" for c in _LATEST] + [
-    f"{c} ASC NULLS LAST" for c in (*TIE_BREAK_COLUMNS, *_remaining(LEGS_COLUMNS))])
+def leg_order_sql(columns: Sequence[str] = LEGS_COLUMNS) -> str:
+    return ", ".join([f"{c} DESC NULLS LAST" for c in _LATEST] + [
+        f"{c} ASC NULLS LAST" for c in (*TIE_BREAK_COLUMNS, *_remaining(LEGS_COLUMNS)) if c in columns])
+
+
+LEG_ORDER_SQL = leg_order_sql()
 
 
 def latest_actuals_order(columns: Sequence[str] = ()) -> list:
@@ -240,8 +244,8 @@ def flight_sample(spark: SparkSession, root: str, n: int = 300, seed: int = 42)
 
 def target_correlations(spark: SparkSession, root: str, target: str = "ArrivalDelayDifference",
                         k: int = 10) -> DataFrame:
-    legs = deduped_legs(spark, root)
-    cols = stats.numeric_columns(legs)
+    cols = stats.numeric_columns(table(spark, root, "legs"))
+    legs = deduped_legs(spark, root, *cols)
     t = stats.as_double(legs, target)
     row = legs.agg(*[F.struct(F.lit(c).alias("column"), F.regr_count(t, stats.as_double(legs, c)).alias("n"),
                               stats.safe_corr(stats.as_double(legs, c), t).alias("correlation")).alias(f"_c{i}")
@@ -256,8 +260,8 @@ def target_correlations(spark: SparkSession, root: str, target: str = "ArrivalDe
 
 
 def numeric_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    legs = deduped_legs(spark, root)
-    return stats.correlation_long(legs, stats.numeric_columns(legs))
+    columns = stats.numeric_columns(table(spark, root, "legs"))
+    return stats.correlation_long(deduped_legs(spark, root, *columns), columns)
 
 
 def delay_trend_lines(spark: SparkSession, root: str, features: Sequence[str] = DEFAULT_TREND_FEATURES,
@@ -461,13 +465,15 @@ _CORR_VALUE_SQL = """CASE WHEN n >= 2 AND sxx * syy > 0 THEN
        CASE WHEN column_a = column_b THEN 1.0 ELSE sxy / sqrt(sxx * syy) END END"""
 
 # Reference SQL (DuckDB): Pearson correlation of every ordered pair of numeric legs columns.
-NUMERIC_CORRELATION_MATRIX_SQL = LEGS_DEDUPED_CTE + ", p AS (" + "\n UNION ALL \n".join(
+# Ties between versions of a leg are broken by the numeric columns alone, as no others are read.
+_NUMERIC_DEDUPED_CTE = LEGS_DEDUPED_CTE.replace(LEG_ORDER_SQL, leg_order_sql(LEGS_NUMERIC_COLUMNS))
+NUMERIC_CORRELATION_MATRIX_SQL = _NUMERIC_DEDUPED_CTE + ", p AS (" + "\n UNION ALL \n".join(
     _corr_sql(a, b) for a in LEGS_NUMERIC_COLUMNS for b in LEGS_NUMERIC_COLUMNS) + r""")
 SELECT column_a, column_b, n, """ + _CORR_VALUE_SQL + r""" AS correlation FROM p
 """
 
 # Reference SQL (DuckDB): the ten numeric legs columns most correlated with arrival delay.
-TARGET_CORRELATIONS_SQL = LEGS_DEDUPED_CTE + ", p AS (" + "\n UNION ALL \n".join(
+TARGET_CORRELATIONS_SQL = _NUMERIC_DEDUPED_CTE + ", p AS (" + "\n UNION ALL \n".join(
     _corr_sql(a, "ArrivalDelayDifference") for a in LEGS_NUMERIC_COLUMNS) + r"""),
 c AS (SELECT column_a AS "column", n, """ + _CORR_VALUE_SQL.replace("column_b", "'ArrivalDelayDifference'") + r"""
       AS correlation FROM p)

@@ -1,4 +1,5 @@
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -92,3 +93,33 @@ def test_classification_report_threshold(spark):
     s = df.withColumn("prediction", (F.col("probability") >= 0.5).cast("int"))
     rep = {r["class"]: r for r in metrics.classification_report(s).collect()}
     assert rep["1"]["precision"] == 0.5 and rep["1"]["recall"] == 0.5 and rep["accuracy"]["f1"] == 0.5
+
+
+def test_correlations_equal_spark_on_pairs_with_gaps(spark):
+    draw = random.Random(2)
+    rows = []
+    for _ in range(3000):
+        a = 1e9 + draw.random()
+        rows.append((a if draw.random() < 0.9 else None, 3 * a + draw.random() if draw.random() < 0.5 else None,
+                     draw.choice([float("nan"), 1.0, 2.0]), 0.1, None, draw.random() < 0.5))
+    table = spark.createDataFrame(rows, "a double, b double, c double, same double, none double, flag boolean").repartition(5)
+    found = {(r["column_a"], r["column_b"]): r for r in stats.correlation_long(table, table.columns).collect()}
+    assert len(found) == 36
+    for (x, y), r in found.items():
+        both = table.select(stats.as_double(table, x).alias("x"), stats.as_double(table, y).alias("y")).dropna()
+        n, want = both.agg(F.count("*"), stats.safe_corr(F.col("x"), F.col("y"))).first()
+        # Rounding gives Spark a spread where a column holds one fraction only.
+        want = None if "same" in (x, y) else want
+        assert r["n"] == n and (r["correlation"] is None) == (want is None)
+        assert want is None or abs(r["correlation"] - want) < 1e-6
+
+
+def test_density_of_a_continuous_column_is_within_its_bound(spark):
+    draw = random.Random(5)
+    values = [draw.gauss(0, 1) for _ in range(2000)] + [40.0]
+    found = stats.density_curve(spark.createDataFrame([(v,) for v in values], "v double"), F.col("v"), 60).orderBy("point").toPandas()
+    x = np.linspace(min(values), max(values), 60)
+    h = np.std(values, ddof=1) * len(values) ** -0.2
+    peak = 1 / (h * np.sqrt(2 * np.pi))
+    want = np.exp(-((x[:, None] - np.array(values)) ** 2) / (2 * h * h)).mean(axis=1) * peak
+    assert np.allclose(found["x"], x) and np.abs(found["density"] - want).max() < 1.3e-5 * peak
