@@ -3,7 +3,7 @@
 import pytest
 
 from comparison import assert_frames_equal, duck
-from tarmac.plans import congestion, extracts, forecasts, legs, models, observations, weather_features, weather_quality
+from tarmac.plans import congestion, extracts, forecasts, legs, models, observations, profiles, weather_features, weather_quality
 
 CASES = [
     (observations.archive_station_ranges, observations.ARCHIVE_STATION_RANGES_SQL, ["station"]),
@@ -92,6 +92,10 @@ SOURCE_CASES = [
     (observations.archive_observation_match_t30, observations.archive_match_sql(30), ["flight_key_id"]),
     (weather_features.delay_by_wind_and_traffic, weather_features.DELAY_BY_WIND_AND_TRAFFIC_SQL, ["wind_category"]),
     (weather_quality.observation_source_divergence, weather_quality.OBSERVATION_SOURCE_DIVERGENCE_SQL, ["icao"]),
+    (forecasts.latest_forecast_match, forecasts.LATEST_FORECAST_MATCH_SQL, ["flight_key_id"]),
+    (forecasts.forecast_feature_projection, forecasts.FORECAST_FEATURE_PROJECTION_SQL, ["rowkey"]),
+    (profiles.flight_profile, profiles.FLIGHT_PROFILE_SQL, ["attribute", "value"]),
+    (profiles.fuel_plan_deviation, profiles.FUEL_PLAN_DEVIATION_SQL, ["aircraft_type"]),
     (extracts.hub_flight_extract, extracts.HUB_FLIGHT_EXTRACT_SQL, list(extracts.HUB_EXTRACT_COLUMNS)),
 ]
 
