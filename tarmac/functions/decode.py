@@ -79,10 +79,17 @@ def wind(words: Column) -> dict[str, Column]:
     }
 
 
+def mile_distance(text: Column) -> Column:
+    """Metres of a visibility in statute miles: whole (10SM), fractional (1/2SM, 1 1/2SM) or a bound (P6SM, M1/4SM)."""
+    pattern = r"(?:^|\s)(?:(\d{1,2}) (?=\d+/))?[PM]?(\d{1,2})(?:/(\d{1,2}))?SM(?:\s|$)"
+    whole, top, bottom = (_num(text, pattern, i) for i in (1, 2, 3))
+    return (F.coalesce(whole, F.lit(0.0)) + F.try_divide(top, F.coalesce(bottom, F.lit(1.0)))) * F.lit(M_PER_SM)
+
+
 def visibility(words: Column) -> dict[str, Column]:
     cavok = F.array_contains(words, "CAVOK")
     metres = _num(_first(words, r"^\d{4}(NDV)?$"), r"^(\d{4})")
-    sm = _num(_first(words, r"^\d+SM$"), r"^(\d+)SM$") * F.lit(M_PER_SM)
+    sm = mile_distance(F.array_join(words, " "))
     dist = F.when(cavok, F.lit(10000.0)).otherwise(
         F.when(metres == 9999, F.lit(10000.0)).otherwise(F.coalesce(metres, sm)))
     return {"visibility_distance": dist, "visibility_cavok": cavok}
@@ -210,8 +217,8 @@ def decode_taf_at(report: Column, at: Column) -> dict[str, Column]:
 
     wind_speed = last_value(r"\b(\d{3}|VRB)(\d{2,3})(G\d{2,3})?KT\b", 2)
     vis_text = F.when(F.size(live) > 0, F.try_element_at(F.filter(F.transform(live, lambda g: F.when(
-        g.rlike(r"\bCAVOK\b"), F.lit("10000")).otherwise(F.nullif(F.regexp_extract(g, r"\s(\d{4})(\s|$)", 1), F.lit(
-            "")))), lambda x: x.isNotNull()), F.lit(-1)))
+        g.rlike(r"\bCAVOK\b"), F.lit("10000")).otherwise(F.coalesce(
+            F.nullif(F.regexp_extract(g, r"\s(\d{4})(\s|$)", 1), F.lit("")), mile_distance(g).cast("string")))), lambda x: x.isNotNull()), F.lit(-1)))
     vis = F.when(vis_text == "9999", F.lit(10000.0)).otherwise(vis_text.cast("double"))
     layers = F.filter(F.transform(live, lambda g: F.when(g.rlike(r"\b(CAVOK|NSC|SKC|NCD|CLR)\b"), F.lit("none")).otherwise(
         F.nullif(F.regexp_extract(g, r"\b(FEW|SCT|BKN|OVC)(\d{3})", 2), F.lit("")))), lambda x: x.isNotNull())

@@ -33,7 +33,7 @@ def test_metar_wind_visibility_clouds_temperature(spark):
     assert not any(a[k] for k in ("precipitation", "obscuration", "thunderstorms", "fog", "showers"))
 
     assert b["wind_speed"] == pytest.approx(8 * 1.943844) and b["wind_compass"] == "NE"
-    assert b["visibility_distance"] is None  # fractional statute miles are not read
+    assert b["visibility_distance"] == pytest.approx(1609.34 / 2)
     assert (b["clouds_height"], b["clouds_vertical_visibility"], b["clouds"]) == (None, 200.0, True)
     assert (b["temperature_temperature"], b["temperature_dewpoint"]) == (-2.0, -5.0)
     assert b["pressure"] == pytest.approx(29.92 * 33.8639)
@@ -83,3 +83,11 @@ def test_from_group_replaces_earlier_conditions(spark):
     at = lambda hour: df.select(*[v.alias(k) for k, v in decode_taf_at(F.col("r"), F.to_timestamp(F.lit(f"2025-03-01 {hour}:00:00"))).items()]).first()
     assert tuple(at(10)) == (10.0, 3000.0, 500.0)
     assert tuple(at(16)) == (8.0, 10000.0, None)
+
+
+@pytest.mark.parametrize("group,miles", [("10SM", 10), ("P6SM", 6), ("1/2SM", 0.5), ("1 1/2SM", 1.5), ("M1/4SM", 0.25), ("", None)])
+def test_visibility_in_miles(spark, group, miles):
+    at = F.lit(dt.datetime(2025, 3, 1, 13, 0))
+    report, forecast = F.lit(f"KABC 011051Z 05008KT {group} FEW020"), F.lit(f"TAF KABC 011100Z 0112/0218 24010KT {group} SCT030")
+    found = spark.range(1).select(decode_metar(report)["visibility_distance"], decode_taf_at(forecast, at)["visibility_distance"]).first()
+    assert list(found) == [None, None] if miles is None else list(found) == pytest.approx([miles * 1609.34] * 2)
