@@ -34,6 +34,9 @@ COMMENTS = frozenset("comment comments disqus".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements of an article's own text, whatever their class says.
+QUOTES = frozenset("blockquote figcaption pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(("article", "main"))
 #: Text in an article element counts so many times when parts of a page are weighed.
 ARTICLE_WEIGHT = 4
@@ -43,23 +46,24 @@ _CUT_TAG = re.compile(r"<[A-Za-z/!?][^<>]*$")
 
 
 class _Lines(HTMLParser):
-    """Collects [region, text parts, number of tags, doubtful elements around it] per line."""
+    """Collects [region, text parts, number of tags, doubtful elements around it, whether a heading] per line."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[list] = [[0, [], 1, ()]]
+        self.lines: list[list] = [[0, [], 1, (), False]]
         self.left_out, self.depth = "", 0
         self.regions, self.region, self.articles = [(0, "", False)], 0, set()
         # Open doubtful elements as [tag, open elements of that tag, number, regions open before it].
         self.doubtful: list[list] = []
         self.comments: list[bool] = []
 
-    def _new_line(self) -> None:
+    def _new_line(self, tag: str = "") -> None:
         if self.lines[-1][1]:
-            self.lines.append([self.regions[-1][0], [], 0, ()])
+            self.lines.append([self.regions[-1][0], [], 0, (), False])
         self.lines[-1][0] = self.regions[-1][0]
         self.lines[-1][2] += 1
         self.lines[-1][3] = tuple(x[2] for x in self.doubtful)
+        self.lines[-1][4] = tag in HEADINGS
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         within = self.regions[-1][2]
@@ -74,6 +78,8 @@ class _Lines(HTMLParser):
             self.lines[-1][2] += 1
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         named = OTHER & set(re.split(r"[^a-z]+", marks)) if marks and tag not in ("html", "body") else frozenset()
+        if within and (tag in INLINE or tag in QUOTES):
+            named = frozenset()
         hidden = any(k == "hidden" for k, _ in attrs)
         for x in self.doubtful:
             x[1] += tag == x[0]
@@ -91,7 +97,7 @@ class _Lines(HTMLParser):
                 if tag in ARTICLE:
                     self.articles.add(self.regions[-1][0])
             if tag not in INLINE:
-                self._new_line()
+                self._new_line(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self.left_out:
@@ -140,9 +146,10 @@ def _threshold(values: np.ndarray) -> float:
 
 
 def _reaching(lines: list[tuple], sigma: float) -> np.ndarray:
-    """Which lines are in the upper cluster of smoothed ratios."""
-    near = _smoothed(np.array([len(text) / max(tags, 1) for _, text, tags, _ in lines]), sigma)
-    return near >= _threshold(near)
+    """Which lines are in the upper cluster of ratios, smoothed or their own: a lone paragraph has short neighbours."""
+    ratios = np.array([len(text) / max(tags, 1) for _, text, tags, *_ in lines])
+    near = _smoothed(ratios, sigma)
+    return (near >= _threshold(near)) | (ratios >= _threshold(ratios))
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:
@@ -150,7 +157,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser = _Lines()
     parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
-    lines = [(region, " ".join("".join(parts).split()), tags, around) for region, parts, tags, around in parser.lines]
+    lines = [(region, " ".join("".join(parts).split()), *more) for region, parts, *more in parser.lines]
     lines = [x for x in lines if x[1]]
     if not lines:
         return ""
@@ -162,7 +169,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
 
     if parser.comments:
         held, weight = [0] * len(parser.comments), weights()
-        for (_, _, _, around), w in zip(lines, weight, strict=True):
+        for (_, _, _, around, _), w in zip(lines, weight, strict=True):
             for x in around:
                 held[x] += w
         # Comments are the article only where there is nothing else.
@@ -175,7 +182,12 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if 2 * sum(w for w, inside in zip(weight, in_article, strict=True) if inside) > sum(weight):
         lines = [x for x, inside in zip(lines, in_article, strict=True) if inside]
     content = {x[0] for x, reaches in zip(lines, _reaching(lines, sigma), strict=True) if reaches}
-    return " ".join(x[1] for x in lines if x[0] in content)
+    chosen = [i for i, x in enumerate(lines) if x[0] in content]
+    # Short sections between content belong to it, and so do the headings right above.
+    first, last = chosen[0], chosen[-1]
+    while first and lines[first - 1][4]:
+        first -= 1
+    return " ".join(x[1] for x in lines[first: last + 1])
 
 
 def extracted(pages: DataFrame) -> DataFrame:
