@@ -38,9 +38,11 @@ def _ordered(value: Column) -> Column:
     return F.coalesce(value.cast("long"), F.lit(0)) * _TIES + F.pmod("hash", F.lit(_TIES))
 
 
-def _prefix(text: Column) -> Column:
-    """A number that sorts like the first six bytes of ``text``."""
-    return F.conv(F.substring(F.rpad(F.hex(F.encode(text, "UTF-8")), 12, "0"), 1, 12), 16, 10)
+def _with_rank(rows: DataFrame, column: str) -> DataFrame:
+    """Replace the values of a column by their places in sorted order from 1; null stays null."""
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    ranked = values.select(column, F.row_number().over(Window.orderBy(column)).alias("rank"))
+    return rows.join(ranked, column, "left").drop(column).withColumnRenamed("rank", column)
 
 
 def _of_node(values: dict[int, int], shards: int) -> Column:
@@ -101,9 +103,9 @@ def shards_of(docs: DataFrame, shards: int = 40) -> DataFrame:
                        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
     # Equal rows get different hashes, or a large group of them could not be cut.
     hashed = rows.withColumn("hash", F.xxhash64("doc_id", "text_crc32", F.monotonically_increasing_id()))
-    values = {"by_source": _prefix(F.col("source")), "by_lang": _prefix(F.col("lang")),
-              "by_length": F.log("size") * 2**40}
-    rows = written_stage(hashed.select("doc_id", "size", "text_crc32", "hash", F.lit(0).alias("leaf"),
+    values = {"by_source": F.col("source"), "by_lang": F.col("lang"), "by_length": F.log("size") * 2**40}
+    ranked = _with_rank(_with_rank(written_stage(hashed, "documents"), "source"), "lang")
+    rows = written_stage(ranked.select("doc_id", "size", "text_crc32", "hash", F.lit(0).alias("leaf"),
                                        *[_ordered(values[d]).alias(d) for d in DIMENSIONS]), "shard-rows")
     nodes = {0: shards}
     while max(nodes.values()) > 1:
