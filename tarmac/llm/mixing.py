@@ -100,8 +100,7 @@ def copies(docs: DataFrame, size=None) -> DataFrame:
     seed = F.xxhash64("doc_id", "text")
     sized = written_stage(docs.select("doc_id", "source", size.cast("long").alias("size"), seed.alias("hash")), "sizes")
     targets = source_targets(sized)
-    joined = sized.alias("d").join(F.broadcast(targets).alias("t") if targets.count() < 100_000 else targets.alias("t"),
-                                   F.col("d.source").eqNullSafe(F.col("t.source")))
+    joined = sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     whole = F.floor(rate + 1e-12)
     rows = joined.select(
@@ -125,17 +124,19 @@ def copies(docs: DataFrame, size=None) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it, with their columns unchanged."""
+    """The rows of ``docs``, each as often as the mix takes it, with their columns unchanged.
+
+    Null texts and texts without words are never taken. Equal rows share the
+    copies of all of them.
+    """
     # Equal rows may be taken different numbers of times, so their copies are summed and shared out among them.
-    key = F.xxhash64("doc_id", "text")
-    taken = copies(docs).groupBy("hash", "source").agg(F.sum("copies").alias("_all"), F.count("*").alias("_rows"))
-    named = docs.select(*[F.col(f"`{c}`") for c in docs.columns], key.alias("_key"))
-    joined = named.join(taken.select(F.col("hash").alias("_hash"), F.col("source").alias("_source"), "_all", "_rows"),
-                        (F.col("_key") == F.col("_hash")) & F.col("source").eqNullSafe(F.col("_source")))
-    alone = joined.filter("_rows = 1").withColumn("_n", F.col("_all"))
-    nth = F.row_number().over(Window.partitionBy("_key", "_source").orderBy("_key"))
-    twins = joined.filter("_rows > 1").withColumn("_i", nth).withColumn(
-        "_n", F.floor(F.col("_all") * F.col("_i") / F.col("_rows")) - F.floor(F.col("_all") * (F.col("_i") - 1) / F.col("_rows")))
-    every = alone.unionByName(twins.drop("_i")).filter("_n > 0")
-    repeated = every.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n").cast("long"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    taken = copies(docs).groupBy("hash", F.col("source").alias("of")).agg(F.sum("copies").alias("all"), F.count("*").alias("rows"))
+    # The row is packed, so that its columns may have any names.
+    packed = docs.select(F.struct(F.col("*")).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), F.col("source").alias("from"))
+    joined = packed.join(taken, (F.col("key") == F.col("hash")) & F.col("from").eqNullSafe(F.col("of")))
+    alone = joined.filter("rows = 1").select("doc", F.col("all").alias("n"))
+    nth = F.row_number().over(Window.partitionBy("key", "of").orderBy("key"))
+    twins = joined.filter("rows > 1").withColumn("i", nth).select(
+        "doc", (F.floor(F.col("all") * F.col("i") / F.col("rows")) - F.floor(F.col("all") * (F.col("i") - 1) / F.col("rows"))).alias("n"))
+    every = alone.unionByName(twins).filter("n > 0")
+    return every.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n").cast("long")))).select("doc.*")

@@ -184,9 +184,14 @@ def judge(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()) -> Data
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns unchanged."""
+    """The rows of ``docs`` that pass, with their columns unchanged.
+
+    Null texts and those under fifty words go; a null language is one of its
+    own; repeated rows all stay or all go.
+    """
     labelled_docs = docs.select("doc_id", "text", "lang").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     cutoffs = certified_cutoffs(_labelled(measured(labelled_docs), labels), limits)
     m = F.col("measures")
-    kept = measured(docs).filter(~base_failed(m) & ~rejected(m, F.col("lang"), cutoffs))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    # The row is packed, so that its columns may have any names.
+    packed = docs.select(F.struct(F.col("*")).alias("doc"), "text", "lang")
+    return measured(packed).filter(~base_failed(m) & ~rejected(m, F.col("lang"), cutoffs)).select("doc.*")
