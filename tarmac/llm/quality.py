@@ -1,18 +1,18 @@
 """Quality rules whose cutoffs carry a guarantee on wrongly rejected documents.
 
 A rule rejects a document when one of its signals (symbols per word, share of
-capitals, ...) reaches a cutoff. Cutoffs are chosen from labelled documents,
-separately per language. For each rule the cutoffs are tested from lenient to
-strict: a cutoff is certified when the number of good documents it rejects is
-so low that, were its true rate of false rejection at or over the limit, that
-number or fewer would occur with a probability of at most the allowed error
-(the exact binomial tail). Testing stops at the first cutoff that fails, so
-the cutoffs of one rule need no correction among themselves; the allowed error
-is divided by the number of rules and languages tested, and the limit by the
-number of rules. With the stated confidence, then, no language loses more than
-``max_false_rejection`` of its good documents to the rules together.
-
-Where labels are too few to certify anything, the rule is off for that language.
+capitals, ...) reaches a cutoff. The rules tighten together, step by step, and
+labelled documents decide separately per language how far. Steps are tested
+from lenient to strict: a step is certified when the number of good documents
+it rejects is so low that, were its true rate of false rejection at or over the
+limit, that number or fewer would occur with a probability of at most the
+allowed error (the exact binomial tail). Testing stops at the first step that
+fails, so the steps need no correction among themselves; the allowed error is
+divided by the number of languages. With the stated confidence, then, no
+language loses more than ``max_false_rejection`` of its good documents.
+
+Where labels are too few to certify anything (about 220 good documents with
+five languages), the rules are off for that language.
 """
 
 from __future__ import annotations
@@ -29,13 +29,14 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
 
-#: Cutoffs of each rule from lenient to strict; a signal at or over the cutoff rejects.
+#: Cutoffs of each rule, one a step, from lenient to strict; a signal at or over the cutoff rejects.
 CUTOFFS = {
-    "symbols_per_word": (4.0, 3.0, 2.0, 1.5, 1.0, 0.75, 0.5, 0.35, 0.25, 0.15, 0.1),
-    "capitals_per_char": (0.95, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1),
-    "dup_line_share": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1),
-    "repeat_word_share": (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1),
+    "symbols_per_word": (4.0, 2.0, 1.0, 0.75, 0.5, 0.35, 0.2, 0.1),
+    "capitals_per_char": (0.95, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2),
+    "dup_line_share": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2),
+    "repeat_word_share": (0.5, 0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15),
 }
+STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -117,52 +118,46 @@ def _tail(n: Column, k: Column, rate: float) -> Column:
     return F.when(k >= n * rate, F.lit(1.0)).otherwise(summed)
 
 
-def certified_cutoffs(labelled: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """(stratum, rule, cutoff) for each rule that is on, from rows with ``measures``, ``lang`` and ``quality``.
+def first_step(measures: Column) -> Column:
+    """The most lenient step at which a rule rejects, from 0 on; ``STEPS`` if none does."""
+    def below(value: Column, cutoffs: tuple[float, ...]) -> Column:
+        return F.size(F.filter(F.array(*map(F.lit, cutoffs)), lambda cutoff: value < cutoff))
+
+    return F.least(*(below(value, CUTOFFS[rule]) for rule, value in _signals(measures).items()))
 
-    Among the certified cutoffs of a rule the one that best separates bad from
-    good documents is taken, the most lenient one of equals.
-    """
-    def reached(rule: str, value: Column) -> Column:
-        at_or_over = F.filter(F.array(*map(F.lit, CUTOFFS[rule])), lambda cutoff: value >= cutoff)
-        return F.struct(F.lit(rule).alias("rule"), F.size(at_or_over).alias("reached"))
 
-    rules = F.array(*[reached(rule, value) for rule, value in _signals(F.col("measures")).items()])
+def certified_steps(labelled: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """(stratum, step) for each language whose rules are on, from rows with ``measures``, ``lang`` and ``quality``.
+
+    Among the certified steps the one that best separates bad from good
+    documents is taken, the most lenient one of equals.
+    """
     judged = labelled.filter(F.col("quality").isNotNull() & ~base_failed(F.col("measures")))
-    counted = (judged.select("lang", "quality", F.explode(rules).alias("r"))
-               .groupBy(F.col("lang").alias("stratum"), F.col("r.rule").alias("rule"), F.col("r.reached").alias("reached"))
-               .agg(F.sum(F.when(F.col("quality") == 1, 1).otherwise(0)).alias("good"),
-                    F.sum(F.when(F.col("quality") == 1, 0).otherwise(1)).alias("bad")))
-    # One row per cutoff, also for those that no labelled document falls between.
-    ladder = F.create_map(*[x for rule, c in CUTOFFS.items() for x in (F.lit(rule), F.array(*map(F.lit, c)))])
-    grouped = counted.groupBy("stratum", "rule").agg(
-        F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"),
-        F.collect_list(F.struct("reached", "good", "bad")).alias("bins"))
-    # A document that reaches r cutoffs reaches the last r of the list, the strictest.
-    over = lambda what: F.aggregate(F.col("bins"), F.lit(0).cast("long"),
-                                    lambda acc, b: acc + F.when(b["reached"] + F.col("step") >= F.col("n_cutoffs"), b[what]).otherwise(0))
-    steps = (grouped.select("*", F.posexplode(ladder[F.col("rule")]).alias("step", "cutoff"),
-                             F.size(ladder[F.col("rule")]).alias("n_cutoffs"))
-             .select("stratum", "rule", "step", "cutoff", "n_good", "n_bad",
-                     over("good").alias("good_lost"), over("bad").alias("bad_caught")))
-    tests = F.size(F.collect_set(F.coalesce("stratum", F.lit(""))).over(Window.partitionBy("rule"))) * len(CUTOFFS)
-    p_value = _tail(F.col("n_good"), F.col("good_lost"), limits.max_false_rejection / len(CUTOFFS))
-    in_order = Window.partitionBy("stratum", "rule").orderBy("step")
+    good, bad = F.col("quality") == 1, F.col("quality") != 1
+    counted = judged.groupBy(F.col("lang").alias("stratum"), first_step(F.col("measures")).alias("from")).agg(
+        F.count_if(good).alias("good"), F.count_if(bad).alias("bad"))
+    # A step rejects the documents that an earlier step rejects, too.
+    steps = counted.select("*", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))).alias("step"))
+    hit = F.col("from") <= F.col("step")
+    steps = steps.groupBy("stratum", "step").agg(
+        F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"), F.sum(F.when(hit, F.col("good")).otherwise(0)).alias("good_lost"),
+        F.sum(F.when(hit, F.col("bad")).otherwise(0)).alias("bad_caught"))
+    tests = F.count("*").over(Window.partitionBy("step"))
+    p_value = _tail(F.col("n_good"), F.col("good_lost"), limits.max_false_rejection)
+    in_order = Window.partitionBy("stratum").orderBy("step")
     passed = steps.withColumn("failed", (p_value > limits.error / tests).cast("int")).withColumn(
         "certified", F.max("failed").over(in_order) == 0)
     gain = F.coalesce(F.try_divide("bad_caught", "n_bad"), F.lit(0.0)) - F.try_divide("good_lost", "n_good")
-    best = passed.filter("certified and bad_caught > 0").groupBy("stratum", "rule").agg(
-        F.max_by("cutoff", F.struct(gain, -F.col("step"))).alias("cutoff"))
-    return best
+    return passed.filter("certified and bad_caught > 0").groupBy("stratum").agg(
+        F.max_by("step", F.struct(gain, -F.col("step"))).alias("step"))
 
 
-def rejected(measures: Column, lang: Column, cutoffs: DataFrame) -> Column:
-    """Whether a rule rejects; the cutoffs (languages times rules) become literals of the expression."""
-    hit = F.lit(False)
-    signals = _signals(measures)
-    for row in cutoffs.collect():
-        hit = hit | (lang.eqNullSafe(F.lit(row["stratum"])) & (signals[row["rule"]] >= row["cutoff"]))
-    return hit
+def rejected(measures: Column, lang: Column, steps: DataFrame) -> Column:
+    """Whether a rule rejects; the step of each language becomes a literal of the expression."""
+    allowed = F.lit(-1)
+    for row in steps.collect():
+        allowed = F.when(lang.eqNullSafe(F.lit(row["stratum"])), row["step"]).otherwise(allowed)
+    return first_step(measures) <= allowed
 
 
 def _labelled(measured_docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -177,10 +172,10 @@ def judge(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()) -> Data
     stratum of its own; repeated rows are judged alike and all returned.
     """
     found = written_stage(measured(docs.select("doc_id", "text", "lang")).drop("text"), "measures")
-    cutoffs = certified_cutoffs(_labelled(found, labels), limits)
+    steps = certified_steps(_labelled(found, labels), limits)
     m = F.col("measures")
     return found.select("doc_id", *[m[c].alias(c) for c in MEASURES], base_failed(m).alias("base_failed"),
-                        (~base_failed(m) & ~rejected(m, F.col("lang"), cutoffs)).alias("kept"))
+                        (~base_failed(m) & ~rejected(m, F.col("lang"), steps)).alias("kept"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -190,8 +185,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()) ->
     own; repeated rows all stay or all go.
     """
     labelled_docs = docs.select("doc_id", "text", "lang").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = certified_cutoffs(_labelled(measured(labelled_docs), labels), limits)
+    steps = certified_steps(_labelled(measured(labelled_docs), labels), limits)
     m = F.col("measures")
     # The row is packed, so that its columns may have any names.
     packed = docs.select(F.struct(F.col("*")).alias("doc"), "text", "lang")
-    return measured(packed).filter(~base_failed(m) & ~rejected(m, F.col("lang"), cutoffs)).select("doc.*")
+    return measured(packed).filter(~base_failed(m) & ~rejected(m, F.col("lang"), steps)).select("doc.*")
