@@ -182,11 +182,12 @@ def keep_good(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()) ->
     """The rows of ``docs`` that pass, with their columns unchanged.
 
     Null texts and those under fifty words go; a null language is one of its
-    own; repeated rows all stay or all go.
+    own; repeated rows all stay or all go. Rows are written with their measures
+    first, so that every text is measured once, for the labels and the verdict.
     """
-    labelled_docs = docs.select("doc_id", "text", "lang").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    steps = certified_steps(_labelled(measured(labelled_docs), labels), limits)
-    m = F.col("measures")
     # The row is packed, so that its columns may have any names.
-    packed = docs.select(F.struct(F.col("*")).alias("doc"), "text", "lang")
-    return measured(packed).filter(~base_failed(m) & ~rejected(m, F.col("lang"), steps)).select("doc.*")
+    packed = docs.select(F.struct(F.col("*")).alias("doc"), "text")
+    found = written_stage(measured(packed).drop("text"), "measured-documents")
+    steps = certified_steps(_labelled(found.select("doc.doc_id", "doc.lang", "measures"), labels), limits)
+    m = F.col("measures")
+    return found.filter(~base_failed(m) & ~rejected(m, F.col("doc.lang"), steps)).select("doc.*")

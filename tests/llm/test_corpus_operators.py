@@ -35,6 +35,15 @@ def test_quality_rules_catch_symbols_and_keep_good_documents(spark, documents):
     assert kept == set(range(2000))
 
 
+def test_good_documents_are_measured_in_one_pass(spark, documents, capsys):
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    kept = quality.keep_good(documents((1, " ".join(_words(60, 1))), *ODD), labels)
+    kept.explain(extended=True)
+    # The verdict reads written measures: hashing words again for each rule and cutoff would take most of the time.
+    assert "hash" not in capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].lower()
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_near_duplicates_link_copies_only(documents):
     base = _words(100, 1)
     close, far = [*base[:50], "new", *base[51:]], [x if i % 4 else "new" for i, x in enumerate(base)]
