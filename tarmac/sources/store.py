@@ -64,12 +64,16 @@ def refresh_station_store(spark: SparkSession, ranges: DataFrame, archive: DataF
     if todo.limit(1).count() > 0:
         parsed = archive.select("station", parse_archive_valid("valid").alias("valid"), "metar").where(
             F.col("valid").isNotNull())
-        # Only rows inside a range to load are deduplicated, so the shuffle carries those rows alone.
-        rows = parsed.join(todo, "station", "inner").where(
+        # One row a station: small enough to send to every task, so no task holds all rows of a station.
+        rows = parsed.join(F.broadcast(todo), "station", "inner").where(
             (F.col("valid") >= F.col("range_start")) & (F.col("valid") < F.col("range_end")))
         run_id = uuid.uuid4().hex
+        # Copies share a station and day, so one exchange serves both the distinct rows and one file a folder. Each task
+        # moves its own files into place: nobody reads them before the manifest names their run.
         (rows.select("station", F.lit(run_id).alias("run_id"), F.to_date("valid").alias("date"), "valid", "metar")
-         .distinct().write.mode("append").partitionBy("station", "run_id", "date").parquet(f"{store}/rows"))
+         .repartition("station", "date").distinct()
+         .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+         .partitionBy("station", "run_id", "date").parquet(f"{store}/rows"))
         todo.select("station", "range_start", "range_end", "range_id", F.lit(run_id).alias("run_id"),
                     F.current_timestamp().alias("written_at")).write.mode("append").parquet(f"{store}/_runs")
     return read_station_store(spark, store)

@@ -1,3 +1,4 @@
+import datetime as dt
 import tempfile
 
 import pytest
@@ -17,6 +18,27 @@ def test_station_store_rerun_and_force_give_same_rows(spark, sf001):
     assert len(set(first)) == len(first)
 
 
+def test_the_days_of_a_station_are_written_by_several_tasks_in_one_file_each(spark, tmp_path):
+    # Made-up reports: three stations, ten days, 24 reports a day, each of them twice.
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    times = [start + dt.timedelta(hours=h) for h in range(240)]
+    archive = spark.createDataFrame([(s, f"{t:%Y-%m-%d %H:%M}", f"{s} {t:%d%H}") for s in ("EAAA", "EBBB", "ECCC") for t in times] * 2,
+                                    "station string, valid string, metar string")
+    ranges = spark.createDataFrame([(s, start, start + dt.timedelta(days=10), "r") for s in ("EAAA", "EBBB", "ECCC")],
+                                   "station string, range_start timestamp, range_end timestamp, range_id string")
+    # Small shuffles are left in many tasks, as large ones are.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = store.refresh_station_store(spark, ranges, archive, str(tmp_path))
+        assert rows.count() == 3 * 240 == rows.distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = list(tmp_path.glob("rows/station=*/run_id=*/date=*/*.parquet"))
+    assert len(files) == len({f.parent for f in files}) == 30
+    # The names begin with the number of the task.
+    assert len({f.name.split("-")[1] for f in files if "station=EAAA" in str(f)}) > 1
+
+
 def _counts(spark, base):
     return (sorted(map(tuple, archive_ingest.clean_rows(spark, base).select("station", "valid", "metar").collect())),
             sorted(map(str, archive_ingest.quarantined_rows(spark, base).collect())))
