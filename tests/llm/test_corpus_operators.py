@@ -104,6 +104,21 @@ def test_repeated_bytes_equal_brute_force_on_variants_and_periodic_text(document
         seen.update(strings)
 
 
+def test_runs_end_with_the_columns_that_repeat_from_row_to_row(spark):
+    parts = spark.createDataFrame([(7, 100, "".join(_words(60, 5)).encode())], "doc_id long, start long, bytes binary")
+    runs = substrings._runs(parts, 50, 8)
+    assert runs.columns == ["rank", "content", "start", "n", "doc_id"]
+    assert {r["doc_id"] for r in runs.collect()} == {7} and min(r["start"] for r in runs.collect()) == 100
+
+
+def test_repeated_bytes_in_rows_with_one_id_and_without_id(documents):
+    passage, other = "".join(_words(30, 6)), "".join(_words(30, 7))
+    docs = documents((3, other + passage), (3, other + passage), (2, passage), (2, passage + other), (None, passage), *ODD)
+    rows = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode(), r["n_removed"]) for r in substrings.drop_repeats(docs).collect())
+    assert rows == sorted([(3, "", len(other + passage))] * 2 + [(2, passage, 0), (2, passage + other, 0), (0, passage, 0)]
+                          + [(i or 0, text or "", 0) for i, text in ODD])
+
+
 def test_shared_lines_stay_in_the_largest_document(documents):
     notice = "This notice stands below every single page of it"
     docs = documents(*[(i, f"{i}\n  {notice.upper() if i % 2 else notice}") for i in range(1, 7)], *ODD)
