Fill empty traffic bins from the counts instead of joining a full grid

Symptom: traffic_per_bin costs far more than its legs call for, as every empty bin of every airport is shuffled and sorted.
Evidence: Over 445,250 legs one task made a grid of 8.5 million rows and wrote 70 of the query's 86 MB of shuffle, to join 434,243 counts to it.
Fix: Each non-empty bin now brings the empty bins up to the next one. Only counts are shuffled, by airport, over as many partitions as the session sets.
Effect: at 1 GB of input CPU 614 -> 413 s, shuffle 0.90 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 763 -> 105 MB; at 6 GB of input CPU 2045 -> 1142 s, shuffle 5.38 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.49 GB, longest task 148 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 588 -> 403 s, shuffle 0.90 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 46 -> 5 s, peak JVM execution memory of a task 763 -> 105 MB.

@@ -36,11 +36,14 @@ def counts_per_bin(legs: DataFrame, seconds: int = BIN_SECONDS) -> DataFrame:
 
 def densify(counts: DataFrame, directions: Sequence[str] = ("arrival", "departure")) -> DataFrame:
     """Every bin of each airport's span (first to last non-empty bin over all directions), zero-filled."""
-    spans = counts.groupBy("airport").agg(F.min("bin").alias("_lo"), F.max("bin").alias("_hi"))
-    grid = spans.select("airport", F.explode(F.sequence("_lo", "_hi")).alias("bin")).withColumn(
-        "direction", F.explode(F.array(*[F.lit(d) for d in directions])))
-    return grid.join(counts, ["airport", "direction", "bin"], "left").select(
-        "airport", "direction", "bin", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    busy = counts.groupBy("airport", "bin").agg(
+        *[F.sum(F.when(F.col("direction") == d, F.col("n"))).alias(d) for d in directions])
+    # Each non-empty bin brings the empty ones up to the next, so the grid is neither shuffled nor joined.
+    following = F.lead("bin").over(Window.partitionBy("airport").orderBy("bin"))
+    bins = busy.withColumn("_last", F.coalesce(following - 1, "bin")).withColumn("_bin", F.explode(F.sequence("bin", "_last")))
+    filled = bins.select("airport", F.col("_bin").alias("bin"), *[
+        F.coalesce(F.when(F.col("_bin") == F.col("bin"), F.col(d)), F.lit(0)).cast("long").alias(d) for d in directions])
+    return filled.unpivot(["airport", "bin"], list(directions), "direction", "n").select("airport", "direction", "bin", "n")
 
 
 def with_bin_start(df: DataFrame, seconds: int = BIN_SECONDS) -> DataFrame:

@@ -42,7 +42,10 @@ FOREST_FEATURES = (
 
 def traffic_per_bin(spark: SparkSession, root: str) -> DataFrame:
     """Movements per airport, direction and bin over each airport's busy span, zero-filled."""
-    dense = traffic.densify(traffic.counts_per_bin(table(spark, root, "legs")))
+    counts = traffic.counts_per_bin(table(spark, root, "legs"))
+    # Few counts become many bins: with a number given, Spark does not merge their small partitions into one task.
+    counts = counts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "airport")
+    dense = traffic.densify(counts)
     return traffic.with_bin_start(dense).select("airport", "direction", "bin_start", "n")
 
 

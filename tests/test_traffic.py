@@ -31,6 +31,30 @@ def test_densify_spans_both_directions(spark):
     assert len(d) == 8 and sum(r["n"] for r in d) == 3
 
 
+def test_densify_fills_gaps_without_a_join(spark):
+    counts = spark.createDataFrame([("A", "arrival", 10, 1), ("A", "departure", 10, 4), ("A", "departure", 13, 2), ("B", "arrival", 5, 3),
+                                    ("B", "arrival", 6, 1)], "airport string, direction string, bin long, n long")
+    dense = traffic.densify(counts)
+    assert "Join" not in dense._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, dense.collect())) == [
+        *[("A", "arrival", b, n) for b, n in zip(range(10, 14), (1, 0, 0, 0))],
+        *[("A", "departure", b, n) for b, n in zip(range(10, 14), (4, 0, 0, 2))],
+        ("B", "arrival", 5, 3), ("B", "arrival", 6, 1), ("B", "departure", 5, 0), ("B", "departure", 6, 0)]
+    # Departures count towards the span even where only arrivals are asked for.
+    assert sorted(r["bin"] for r in traffic.densify(counts, ("arrival",)).where("airport = 'A'").collect()) == [10, 11, 12, 13]
+
+
+def test_dense_counts_of_odd_legs(spark):
+    at = T("2025-01-01 10:00:00")
+    legs = spark.createDataFrame([("a", "X", "Y", at, at), ("a", "X", "Y", at, at), (None, "X", "Y", at, at), ("b", None, "Y", at, None),
+                                  ("c", "X", None, None, at)],
+                                 "FlightLegUtcId string, ActualArrivalAirport string, DepartureAirport string, SIBT timestamp, SOBT timestamp")
+    dense = traffic.densify(traffic.counts_per_bin(legs))
+    assert sorted((r["airport"], r["direction"], r["n"]) for r in dense.collect()) == [
+        ("X", "arrival", 1), ("X", "departure", 0), ("Y", "arrival", 0), ("Y", "departure", 1)]
+    assert traffic.densify(traffic.counts_per_bin(legs.limit(0))).count() == 0
+
+
 def test_spacing_example(spark):
     df = spark.createDataFrame([("a", T("2025-01-01 10:00:00")), ("b", T("2025-01-01 10:00:00")),
                                 ("c", T("2025-01-01 10:05:00")), ("d", T("2025-01-01 14:00:00")),
