@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from tarmac import config
@@ -46,7 +47,9 @@ def _read_manifest(spark: SparkSession, store: str) -> DataFrame:
     path = f"{store}/_runs"
     if path_exists(spark, path):
         return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-    return spark.createDataFrame([], MANIFEST_SCHEMA)
+    # The optimizer sees that this is empty and drops the joins with it; rows from Python would need a worker in each task.
+    return spark.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(MANIFEST_SCHEMA)]).where(F.lit(False))
 
 
 def current_ranges(manifest: DataFrame) -> DataFrame:

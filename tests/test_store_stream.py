@@ -4,6 +4,7 @@ import tempfile
 import pytest
 
 from comparison import assert_frames_equal, duck
+from pyspark.sql import functions as F
 
 from tarmac.sources import store
 from tarmac.streaming import archive_ingest
@@ -99,3 +100,11 @@ def test_stream_ingest_equals_reference_sql(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     got = archive_ingest.archive_stream_ingest(spark, root, out=tempfile.mkdtemp(prefix="stream-")).toPandas()
     assert_frames_equal(got, duck(root, archive_ingest.ARCHIVE_STREAM_INGEST_SQL), ["station", "valid", "metar"])
+
+
+def test_a_new_store_has_an_empty_manifest_that_needs_no_join(spark, tmp_path):
+    manifest = store._read_manifest(spark, str(tmp_path))
+    assert [f"{n} {t}" for n, t in manifest.dtypes] == store.MANIFEST_SCHEMA.split(", ") and manifest.count() == 0
+    ranges = spark.range(3).select(F.col("id").cast("string").alias("station"))
+    todo = ranges.join(store.current_ranges(manifest), "station", "left_anti")
+    assert "Join" not in todo._jdf.queryExecution().optimizedPlan().toString() and todo.count() == 3
